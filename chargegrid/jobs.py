@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.config import DEFAULT_CALENDAR, SupplyOptions
+from chargegrid.operators.materialize import materialize
 from chargegrid.operators.timeseries import month_spine as _spine
 from chargegrid.plans import connectors as conn
 from chargegrid.plans import demand as dem
-from chargegrid.plans import marts, rate, regions, staging, supply, vehicles
+from chargegrid.plans import analytics, checks, feeds, marts, rate, regions, staging, supply, vehicles
 from chargegrid.sources.feeds import read_demand_assumptions, read_feeds, table_path
 
 
@@ -24,9 +25,18 @@ class Build:
         self.spark = spark
         self.data_dir = data_dir
         self.feeds = read_feeds(spark, data_dir)
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, make) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = materialize(make())
+        return self._memo[name]
 
     def stations(self) -> DataFrame:
-        return staging.stage_charging_stations(self.feeds.stations)
+        """Staged stations, parsed from JSON once and checkpointed: the
+        connectors, the region assignment, the supply joins and the demand
+        period all read them."""
+        return self._once("stations", lambda: staging.stage_charging_stations(self.feeds.stations))
 
     def vehicles(self) -> DataFrame:
         return staging.stage_vehicle_register(self.feeds.vehicles)
@@ -38,7 +48,10 @@ class Build:
         return conn.explode_connector_groups(self.stations(), power_scale)
 
     def assignments(self) -> DataFrame:
-        return regions.assign_station_regions(self.stations(), self.boundaries())
+        return self._once(
+            "assignments",
+            lambda: regions.assign_station_regions(self.stations(), self.boundaries()),
+        )
 
     def evs(self) -> DataFrame:
         return vehicles.select_evs(self.vehicles())
@@ -219,3 +232,270 @@ def fct_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region-months of the comparison, highest ratio first."""
     b = Build(spark, data_dir)
     return marts.fct_mismatch(b.rate(), b.boundaries(), b.spine())
+
+
+# Feed management
+
+
+def _current_stations(b: Build) -> DataFrame:
+    return b._once("current_stations", lambda: feeds.current_stations(feeds.station_versions(b.feeds.stations)))
+
+
+def _current_vehicles(b: Build) -> DataFrame:
+    return feeds.current_vehicles(feeds.vehicle_versions(b.feeds.vehicles))
+
+
+def upsert_vehicle_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current register: the latest record of each vehicle id."""
+    return _current_vehicles(Build(spark, data_dir))
+
+
+def upsert_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current station table: the latest readable record of each station id."""
+    return _current_stations(Build(spark, data_dir))
+
+
+def quarantine_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station feed records that cannot feed supply, with reasons."""
+    return feeds.quarantine_station_records(Build(spark, data_dir).feeds.stations)
+
+
+def vehicle_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle ids found in more than one register row."""
+    return feeds.vehicle_duplicate_report(Build(spark, data_dir).feeds.vehicles)
+
+
+def registration_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late register records land after registration, per load month."""
+    return feeds.registration_lateness_profile(spark, Build(spark, data_dir).feeds.vehicles)
+
+
+def connector_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connector groups whose status changed between feed records."""
+    return feeds.connector_status_changes(Build(spark, data_dir).feeds.stations)
+
+
+# Reports on current tables
+
+
+def _current_groups(b: Build) -> DataFrame:
+    return conn.explode_connector_groups(_current_stations(b))
+
+
+def _current_assignments(b: Build) -> DataFrame:
+    return b._once(
+        "current_assignments",
+        lambda: regions.assign_station_regions(_current_stations(b), b.boundaries()),
+    )
+
+
+def median_operative_power_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and extremes of operative power per region."""
+    b = Build(spark, data_dir)
+    return analytics.median_operative_power_by_region(_current_groups(b), _current_assignments(b))
+
+
+def approx_power_percentiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate power percentiles per region."""
+    b = Build(spark, data_dir)
+    return analytics.approx_power_percentiles_by_region(_current_groups(b), _current_assignments(b))
+
+
+def approx_distinct_models_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct make/model pairs per region."""
+    return analytics.approx_distinct_models_by_region(_current_vehicles(Build(spark, data_dir)))
+
+
+def approx_distinct_vehicles_by_load_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct vehicle ids per load month."""
+    b = Build(spark, data_dir)
+    return analytics.approx_distinct_vehicles_by_load_month(spark, feeds.vehicle_versions(b.feeds.vehicles))
+
+
+def station_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations and operative groups per tenth-of-a-degree cell."""
+    b = Build(spark, data_dir)
+    return analytics.station_density_grid(_current_stations(b), _current_groups(b))
+
+
+def ev_share_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EV share of new registrations per region and month."""
+    return analytics.ev_share_by_region_month(_current_vehicles(Build(spark, data_dir)))
+
+
+def fleet_mix_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles by region, registration year and motive power."""
+    return analytics.fleet_mix_by_region_year(_current_vehicles(Build(spark, data_dir)))
+
+
+def ev_model_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten EV models per registration year."""
+    return analytics.ev_model_popularity(_current_vehicles(Build(spark, data_dir)))
+
+
+def operator_connector_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations and operative capacity per operator."""
+    b = Build(spark, data_dir)
+    return analytics.operator_connector_share(_current_stations(b), _current_groups(b))
+
+
+def connector_type_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connector groups and connectors per region and type."""
+    b = Build(spark, data_dir)
+    return analytics.connector_type_mix_by_region(_current_groups(b), _current_assignments(b))
+
+
+def station_openings_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New stations per region and year with a running total."""
+    b = Build(spark, data_dir)
+    return analytics.station_openings_by_region_year(_current_stations(b), _current_assignments(b))
+
+
+# Reports on the comparison
+
+
+def top_undersupplied_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five regions furthest short of demand per month."""
+    return analytics.top_undersupplied_regions(Build(spark, data_dir).rate())
+
+
+def regions_without_operative_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions with demand but no supply in the latest compared month."""
+    return analytics.regions_without_operative_supply(Build(spark, data_dir).rate())
+
+
+def yearly_supply_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly, per-region and overall supply and demand totals."""
+    return analytics.yearly_supply_demand_rollup(Build(spark, data_dir).rate())
+
+
+def ev_growth_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month growth of the EV fleet per region."""
+    return analytics.ev_growth_month_over_month(Build(spark, data_dir).demand())
+
+
+def evs_per_operative_connector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative EVs per operative connector group per region-month."""
+    b = Build(spark, data_dir)
+    d, s = b.demand(), b.supply()
+    r = rate.supply_demand_rate(b.boundaries(), d, s)
+    return analytics.evs_per_operative_connector(r, d, s)
+
+
+# Data checks
+
+
+def _checks(b: Build, which: str) -> DataFrame:
+    if which == "stations":
+        return checks.station_checks(b.stations())
+    if which == "vehicles":
+        return checks.vehicle_checks(b.vehicles())
+    if which == "connectors":
+        return checks.connector_checks(b.connectors())
+    if which == "flags":
+        return checks.status_flag_checks(conn.connector_status_flags(b.connectors()))
+    if which == "assignments":
+        return checks.region_assignment_checks(
+            b.assignments(), staging.stage_region_boundaries(b.feeds.boundaries)
+        )
+    if which == "evs":
+        return checks.ev_checks(b.evs())
+    if which == "spine":
+        return checks.spine_checks(b.spine())
+    if which == "supply":
+        return checks.supply_checks(b.supply())
+    if which == "demand":
+        return checks.demand_checks(b.demand())
+    if which == "rate":
+        return checks.rate_checks(b.rate())
+    if which == "dim_connector":
+        return checks.dim_connector_checks(marts.dim_connector(b.connectors(), b.assignments()))
+    if which == "dim_ev":
+        return checks.dim_ev_checks(marts.dim_ev(b.evs()))
+    raise ValueError(which)
+
+
+CHECKED_MODELS = [
+    "stations",
+    "vehicles",
+    "connectors",
+    "flags",
+    "assignments",
+    "evs",
+    "spine",
+    "supply",
+    "demand",
+    "rate",
+    "dim_connector",
+    "dim_ev",
+]
+
+
+def station_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the staged stations."""
+    return _checks(Build(spark, data_dir), "stations")
+
+
+def vehicle_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the staged register."""
+    return _checks(Build(spark, data_dir), "vehicles")
+
+
+def connector_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the connector groups."""
+    return _checks(Build(spark, data_dir), "connectors")
+
+
+def status_flag_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the status flags."""
+    return _checks(Build(spark, data_dir), "flags")
+
+
+def region_assignment_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the station-to-region rows."""
+    return _checks(Build(spark, data_dir), "assignments")
+
+
+def ev_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the selected EVs."""
+    return _checks(Build(spark, data_dir), "evs")
+
+
+def spine_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the month calendar."""
+    return _checks(Build(spark, data_dir), "spine")
+
+
+def supply_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the monthly supply."""
+    return _checks(Build(spark, data_dir), "supply")
+
+
+def demand_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the monthly demand."""
+    return _checks(Build(spark, data_dir), "demand")
+
+
+def rate_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the comparison."""
+    return _checks(Build(spark, data_dir), "rate")
+
+
+def dim_connector_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the connector dimension."""
+    return _checks(Build(spark, data_dir), "dim_connector")
+
+
+def dim_ev_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the EV dimension."""
+    return _checks(Build(spark, data_dir), "dim_ev")
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared check of the build in one table, with ``passed``."""
+    b = Build(spark, data_dir)
+    parts = [_checks(b, m) for m in CHECKED_MODELS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return checks.with_passed(out)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chargegrid.config import ASSUMPTION_TYPES, DEMAND_MONTH_CAP, Assumptions
 from chargegrid.functions import div_round_half_up
 from chargegrid.operators.timeseries import month_sequence, overlap_bounds, running_sum
-from chargegrid.plans.vehicles import select_evs
+from chargegrid.plans.vehicles import ev_type
 
 DEMAND_COLUMNS = [
     "tla_name",
@@ -46,8 +46,27 @@ def assumption_literals(a: Assumptions) -> dict[str, Column]:
     return {n: F.lit(getattr(a, n)).cast(t) for n, t in ASSUMPTION_TYPES.items()}
 
 
+def registration_counts(vehicles: DataFrame) -> DataFrame:
+    """Vehicles per (region, registration month, EV type) over all staged
+    register rows (``ev_type`` NULL for other powers).
+
+    This one partial aggregate is the only pass over the register; its size
+    is bounded by regions x months x 3 whatever the number of vehicles, and
+    it is checkpointed because both the period bounds and the counts read it.
+    """
+    from chargegrid.operators.materialize import materialize
+
+    return materialize(
+        vehicles.groupBy(
+            F.col("district_name").alias("tla_name"),
+            F.col("first_registration_month_date").alias("month"),
+            ev_type(F.col("motive_power")).alias("ev_type"),
+        ).agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def demand_period(
-    vehicles: DataFrame, stations: DataFrame, month_cap: int = DEMAND_MONTH_CAP
+    registrations: DataFrame, stations: DataFrame, month_cap: int = DEMAND_MONTH_CAP
 ) -> tuple[Column, Column]:
     """Scalar bounds of the demand period: the overlap of the stations' first
     operational months and the registration months of all vehicles, cut to
@@ -58,11 +77,8 @@ def demand_period(
             F.max("first_operational_month").alias("hi"),
         )
     ).scalar()
-    v = vehicles.agg(
-        F.struct(
-            F.min("first_registration_month_date").alias("lo"),
-            F.max("first_registration_month_date").alias("hi"),
-        )
+    v = registrations.agg(
+        F.struct(F.min("month").alias("lo"), F.max("month").alias("hi"))
     ).scalar()
     start, end = overlap_bounds(s["lo"], s["hi"], v["lo"], v["hi"])
     return start, F.least(end, F.add_months(start, month_cap - 1))
@@ -73,25 +89,31 @@ def demand_counts(
 ) -> DataFrame:
     """New and cumulative BEV / PHEV counts per (region of an EV, period month).
 
-    Every region that has an EV with a month gets the full period, even when
-    all its EVs fall after it.
+    EVs need a region and a month.  Every such region gets the full period,
+    even when all its EVs fall after it; EVs before the period form an
+    opening balance on its first month.
     """
-    evs = select_evs(vehicles).where(
-        F.col("tla_name").isNotNull() & F.col("first_registration_month_date").isNotNull()
+    reg = registration_counts(vehicles)
+    evs = reg.where(
+        F.col("ev_type").isNotNull() & F.col("tla_name").isNotNull() & F.col("month").isNotNull()
     )
-    start, end = demand_period(vehicles, stations, month_cap)
-    m = F.col("first_registration_month_date")
+    start, end = demand_period(reg, stations, month_cap)
+    m = F.col("month")
     bev = F.col("ev_type") == "BEV"
     phev = F.col("ev_type") == "PHEV"
+
+    def total(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(0))
+
     counted = (
         evs.where(m <= end)
         .withColumn("month_date", F.greatest(m, start))
         .groupBy("tla_name", "month_date")
         .agg(
-            F.count_if(bev).alias("bev"),
-            F.count_if(phev).alias("phev"),
-            F.count_if(bev & (m >= start)).alias("new_bev"),
-            F.count_if(phev & (m >= start)).alias("new_phev"),
+            total(bev).alias("bev"),
+            total(phev).alias("phev"),
+            total(bev & (m >= start)).alias("new_bev"),
+            total(phev & (m >= start)).alias("new_phev"),
         )
     )
     grid = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.functions import div_round_half_up
+from chargegrid.operators.materialize import materialize
 from chargegrid.operators.timeseries import overlap_bounds
 
 RATE_COLUMNS = [
@@ -20,7 +21,10 @@ RATE_COLUMNS = [
 
 
 def _keyed(series: DataFrame, value: str, keys: list[str]) -> DataFrame:
-    return (
+    """The series keyed by ``upper(trim(tla_name))`` and month, NULL values as
+    0 and summed; checkpointed since the month bounds, the month list and
+    the final join all read it (it holds at most regions x months rows)."""
+    return materialize(
         series.where(F.col("tla_name").isNotNull() & F.col("month_date").isNotNull())
         .select(
             *keys,

@@ -133,8 +133,9 @@ def stage_charging_stations(raw: DataFrame) -> DataFrame:
     return parse_station_feed(raw).select(*STATION_COLUMNS)
 
 
-def parse_vehicle_feed(raw: DataFrame) -> DataFrame:
-    """Staged vehicle columns plus ``loaded_at``."""
+def parse_vehicle_feed(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Staged vehicle columns plus ``loaded_at`` (and, with ``keep_raw``, the
+    raw text columns prefixed ``raw_``)."""
     year = F.col("first_nz_registration_year").try_cast("bigint")
     month = F.col("first_nz_registration_month").try_cast("bigint")
     return raw.select(
@@ -149,6 +150,11 @@ def parse_vehicle_feed(raw: DataFrame) -> DataFrame:
         F.col("vehicle_usage"),
         month_from_parts(year, month).alias("first_registration_month_date"),
         F.col("loaded_at"),
+        *(
+            [F.col(c).alias(f"raw_{c}") for c in raw.columns if c != "loaded_at"]
+            if keep_raw
+            else []
+        ),
     )
 
 
