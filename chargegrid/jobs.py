@@ -7,14 +7,18 @@ all the logic lives in the plans and operators.
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.config import DEFAULT_CALENDAR, SupplyOptions
+from chargegrid.config import DEFAULT_CALENDAR, Assumptions, SupplyOptions
 from chargegrid.operators.materialize import materialize
 from chargegrid.operators.timeseries import month_spine as _spine
 from chargegrid.plans import connectors as conn
 from chargegrid.plans import demand as dem
-from chargegrid.plans import analytics, checks, feeds, marts, rate, regions, staging, supply, vehicles
+from chargegrid.plans import analytics, build, checks, feeds, marts, rate, regions, staging, supply, vehicles
+from chargegrid.session import shared_dir
 from chargegrid.sources.feeds import read_demand_assumptions, read_feeds, table_path
 
 
@@ -499,3 +503,45 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return checks.with_passed(out)
+
+
+# Whole build
+
+
+def _mart_root(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/{name}"
+
+
+def build_charging_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole build and return the published mismatch fact."""
+    feeds_ = read_feeds(spark, data_dir)
+    return build.build_charging_mart(spark, feeds_, _mart_root(spark, "charging_mart")).fact
+
+
+# An alternative set of demand assumptions: larger batteries, longer monthly
+# distance, a little less public charging.
+ALTERNATIVE_ASSUMPTIONS = Assumptions(
+    bev_battery_capacity_kwh=Decimal("75.00"),
+    phev_capacity_factor=Decimal("0.4500"),
+    monthly_distance_km=Decimal("1000.00"),
+    range_per_charge_km=Decimal("450.00"),
+    charging_efficiency=Decimal("0.8800"),
+    public_charging_share=Decimal("0.8000"),
+)
+
+
+def rebuild_with_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparison rebuilt under the alternative assumptions."""
+    feeds_ = read_feeds(spark, data_dir)
+    return build.rebuild_with_assumptions(
+        spark, feeds_, _mart_root(spark, "charging_mart_alternative"), ALTERNATIVE_ASSUMPTIONS
+    )
+
+
+# Load time used by the as-of demand query: the end of June 2022, UTC.
+DEMAND_CUTOFF = dt.datetime(2022, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
+
+
+def demand_as_of_load_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand as it stood at ``DEMAND_CUTOFF`` (records loaded by then)."""
+    return dem.demand_as_of(read_feeds(spark, data_dir), DEMAND_CUTOFF)

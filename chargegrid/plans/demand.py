@@ -230,3 +230,14 @@ def scenario_demand(
     a = {n: F.col(f"s.{n}").cast(t) for n, t in ASSUMPTION_TYPES.items()}
     priced = price_demand(per.withColumn("scenario_id", F.col("s.scenario_id")), a)
     return priced.select("scenario_id", *DEMAND_COLUMNS)
+
+
+def demand_as_of(feeds, cutoff, assumptions: Assumptions = Assumptions()) -> DataFrame:
+    """``monthly_demand`` on only the register and station rows loaded at or
+    before ``cutoff`` (a timezone-aware datetime)."""
+    from chargegrid.plans.staging import stage_charging_stations, stage_vehicle_register
+
+    t = F.lit(cutoff).cast("timestamp")
+    vehicles = stage_vehicle_register(feeds.vehicles.where(F.col("loaded_at") <= t))
+    stations = stage_charging_stations(feeds.stations.where(F.col("loaded_at") <= t))
+    return monthly_demand(vehicles, stations, assumptions)
