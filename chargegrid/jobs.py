@@ -19,6 +19,7 @@ from chargegrid.plans import connectors as conn
 from chargegrid.plans import demand as dem
 from chargegrid.plans import analytics, build, checks, feeds, marts, rate, regions, staging, supply, vehicles
 from chargegrid.session import shared_dir
+from chargegrid.streaming import feeds as streams
 from chargegrid.sources.feeds import read_demand_assumptions, read_feeds, table_path
 
 
@@ -545,3 +546,26 @@ DEMAND_CUTOFF = dt.datetime(2022, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 def demand_as_of_load_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand as it stood at ``DEMAND_CUTOFF`` (records loaded by then)."""
     return dem.demand_as_of(read_feeds(spark, data_dir), DEMAND_CUTOFF)
+
+
+# Streams
+
+
+def stream_vehicle_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EV counts per region and month maintained from the register stream."""
+    source = table_path(data_dir, "motor_vehicle_raw")
+    return streams.stream_vehicle_register(spark, source, streams.job_root(spark, "vehicle_register", source))
+
+
+def stream_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current station table maintained from the station stream."""
+    source = table_path(data_dir, "charging_station")
+    return streams.stream_station_feed(spark, source, streams.job_root(spark, "station_feed", source))
+
+
+def stream_registrations_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EV registrations per region and month from the register stream, late records dropped."""
+    source = table_path(data_dir, "motor_vehicle_raw")
+    return streams.stream_registrations_with_watermark(
+        spark, source, streams.job_root(spark, "registration_windows", source)
+    )

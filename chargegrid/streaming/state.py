@@ -1,0 +1,43 @@
+"""Per-batch versioned state tables for ``foreachBatch`` jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chargegrid.sources.publish import _fs
+
+
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    fs, base, jvm = _fs(spark, root)
+    if not fs.exists(base):
+        return []
+    out = []
+    for s in fs.listStatus(base):
+        name = s.getPath().getName()
+        if s.isDirectory() and name.startswith("batch="):
+            done = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")
+            if fs.exists(done):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def previous_state(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
+    """The state committed by the latest batch before ``batch_id`` (empty
+    with ``schema`` when there is none)."""
+    earlier = [b for b in _batches(spark, root) if b < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/batch={earlier[-1]}")
+
+
+def write_state(df: DataFrame, root: str, batch_id: int) -> None:
+    """Commit the state of ``batch_id`` (a replay overwrites its own version)."""
+    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+
+
+def current_state(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest committed state."""
+    done = _batches(spark, root)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/batch={done[-1]}")
