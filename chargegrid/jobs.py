@@ -11,8 +11,10 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargegrid.config import DEFAULT_CALENDAR, Assumptions, SupplyOptions
+from chargegrid.operators import proximity
 from chargegrid.operators.materialize import materialize
 from chargegrid.operators.timeseries import month_spine as _spine
 from chargegrid.plans import connectors as conn
@@ -569,3 +571,22 @@ def stream_registrations_with_watermark(spark: SparkSession, data_dir: str) -> D
     return streams.stream_registrations_with_watermark(
         spark, source, streams.job_root(spark, "registration_windows", source)
     )
+
+
+# Proximity
+
+
+def nearest_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current station's nearest other station and the distance (km)."""
+    st = _current_stations(Build(spark, data_dir))
+    return proximity.nearest_neighbour(st, "station_id", "point_lat", "point_lon").select(
+        "station_id", F.col("nearest_id").alias("nearest_station_id"), "distance_km"
+    )
+
+
+def charging_hub_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stations grouped into hubs of stations within 0.01 degree."""
+    st = _current_stations(Build(spark, data_dir))
+    return proximity.close_components(st, "station_id", "point_lon", "point_lat").select(
+        "station_id", F.col("component_id").alias("hub_id"), F.col("component_size").alias("hub_size")
+    )
