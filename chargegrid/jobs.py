@@ -19,10 +19,11 @@ from chargegrid.operators.materialize import materialize
 from chargegrid.operators.timeseries import month_spine as _spine
 from chargegrid.plans import connectors as conn
 from chargegrid.plans import demand as dem
-from chargegrid.plans import analytics, build, checks, feeds, marts, rate, regions, staging, supply, vehicles
+from chargegrid.plans import analytics, build, checks, feeds, marts, models, rate, regions, staging, supply, vehicles
 from chargegrid.session import shared_dir
 from chargegrid.streaming import feeds as streams
 from chargegrid.sources.feeds import read_demand_assumptions, read_feeds, table_path
+from chargegrid.sources.publish import publish_table
 
 
 class Build:
@@ -590,3 +591,34 @@ def charging_hub_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.close_components(st, "station_id", "point_lon", "point_lat").select(
         "station_id", F.col("component_id").alias("hub_id"), F.col("component_size").alias("hub_size")
     )
+
+
+# Models
+
+
+def connector_status_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted status of connector groups with Unknown status; the held-out
+    accuracy is published beside the predictions."""
+    b = Build(spark, data_dir)
+    st = _current_stations(b)
+    result = models.connector_status_imputation(conn.explode_connector_groups(st), st, _current_assignments(b))
+    publish_table(result.accuracy, _mart_root(spark, "model_reports"), "connector_status_imputation_accuracy")
+    return result.predictions
+
+
+def motive_power_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted motive power of current vehicles where it is missing; the
+    held-out accuracy is published beside the predictions."""
+    result = models.motive_power_imputation(_current_vehicles(Build(spark, data_dir)))
+    publish_table(result.accuracy, _mart_root(spark, "model_reports"), "motive_power_imputation_accuracy")
+    return result.predictions
+
+
+def station_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stations clustered into service areas."""
+    return models.station_clusters_kmeans(_current_stations(Build(spark, data_dir)))
+
+
+def ev_registration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month forecast of new EV registrations per region."""
+    return models.ev_registration_forecast(_current_vehicles(Build(spark, data_dir)))
