@@ -17,22 +17,11 @@ def latest_per_key(
     df: DataFrame, key: str, order: list[str], payload: list[str] | None = None
 ) -> DataFrame:
     """One row per non-NULL ``key``: the row greatest by ``order`` (compared
-    left to right, NULL lowest).  Returns ``key`` plus ``payload`` columns
-    (default: all other columns)."""
-    payload = payload or [c for c in df.columns if c != key]
-    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
-    fields += [F.col(c).alias(c) for c in payload]
+    left to right, NULL lowest).  Returns ``key``, the ``order`` columns and
+    the ``payload`` columns (default: all other columns)."""
+    if payload is None:
+        payload = [c for c in df.columns if c != key]
+    extra = [c for c in payload if c not in order]
+    fields = [F.col(c).alias(c) for c in order] + [F.col(c).alias(c) for c in extra]
     best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*fields)).alias("b"))
-    return best.select(key, *[F.col(f"b.{c}").alias(c) for c in payload])
-
-
-def merge_latest(
-    current: DataFrame | None, updates: DataFrame, key: str, order: list[str]
-) -> DataFrame:
-    """Merge ``updates`` into ``current`` keeping the latest row per key.
-
-    Merging the same rows again, or merging in any split of batches, gives
-    the same result because the choice depends only on the row values.
-    """
-    rows = updates if current is None else current.unionByName(updates)
-    return latest_per_key(rows, key, order, [c for c in rows.columns if c != key])
+    return best.select(key, *[F.col(f"b.{c}").alias(c) for c in [*order, *extra]])

@@ -9,12 +9,21 @@ executor does not force a recomputation either.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from chargegrid.session import shared_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` into the shared checkpoint folder."""
+    """Eagerly checkpoint ``df`` into the shared checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so the upstream
+    plan runs once rather than once for the action and again for the write.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -47,10 +47,17 @@ def vehicle_versions(raw: DataFrame) -> DataFrame:
 def current_vehicles(versions: DataFrame) -> DataFrame:
     """Latest record per vehicle id: greatest ``loaded_at``, then greatest raw
     values compared column by column as text (NULL lowest).  Rows without a
-    readable id are left out (see ``vehicle_quarantine``)."""
+    readable id are left out (see ``vehicle_quarantine``).
+
+    Only the raw row travels through the shuffle (it is also the tie-break
+    key); the kept row is staged again after the reduction.
+    """
     order = ["loaded_at", *[f"raw_{c}" for c in VEHICLE_RAW_TEXT]]
-    payload = [c for c in CURRENT_VEHICLE_COLUMNS if c != "vehicle_id"]
-    return latest_per_key(versions, "vehicle_id", order, payload).select(*CURRENT_VEHICLE_COLUMNS)
+    kept = latest_per_key(versions, "vehicle_id", order, [])
+    raw = kept.select(
+        *[F.col(f"raw_{c}").alias(c) for c in VEHICLE_RAW_TEXT], "loaded_at"
+    )
+    return parse_vehicle_feed(raw).select(*CURRENT_VEHICLE_COLUMNS)
 
 
 def merge_vehicles(current: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
