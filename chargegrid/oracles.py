@@ -13,4 +13,8 @@ _HERE = Path(__file__).parent
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw feed views."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("plans/sql/*.sql"))}
+    from chargegrid.plans.reference_sql import REFERENCE_SQL
+
+    out = {p.stem: p.read_text() for p in sorted(_HERE.glob("plans/sql/*.sql"))}
+    out.update(REFERENCE_SQL)
+    return out

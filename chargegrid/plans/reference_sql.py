@@ -1,0 +1,407 @@
+"""Reference SQL (DuckDB) for the models that involve regions, supply and
+the comparison.
+
+These restate each query as the plain relational definition — range joins
+of rows to months, a pairwise point-in-polygon test of every station against
+every boundary edge — so tests can check the distributed rewrites against
+an independent formulation.  The raw feeds are views named after the feeds.
+Fragments below are common table expressions; each query constant is one
+complete statement.
+"""
+
+from __future__ import annotations
+
+_NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
+_PT = rf"{_NUM}\s+{_NUM}"
+_RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
+_POLY = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)"
+_MULTI = rf"\(\s*{_POLY}(?:\s*,\s*{_POLY})*\s*\)"
+
+# Staged vehicles: lenient casts, rolled-over registration months.
+VEHICLES = r"""
+vehicle_parts AS (
+    SELECT
+        TRY_CAST(TRY_CAST(trim(objectid) AS DECIMAL(38, 0)) AS BIGINT) AS vehicle_id,
+        upper(nullif(trim(tla), '')) AS district_name,
+        upper(nullif(trim(motive_power), '')) AS motive_power,
+        TRY_CAST(trim(first_nz_registration_year) AS BIGINT) AS y,
+        TRY_CAST(trim(first_nz_registration_month) AS BIGINT) AS m,
+        make AS vehicle_make, model AS vehicle_model, vehicle_type, vehicle_usage, loaded_at
+    FROM motor_vehicle_raw
+), vehicles AS (
+    SELECT *,
+        CASE WHEN y >= 1 AND floor((y * 12 + m - 1) / 12.0) BETWEEN 1 AND 9999
+             THEN make_date(CAST(floor((y * 12 + m - 1) / 12.0) AS BIGINT),
+                            CAST((y * 12 + m - 1) - 12 * floor((y * 12 + m - 1) / 12.0) + 1 AS BIGINT), 1)
+        END AS first_registration_month_date
+    FROM vehicle_parts
+)"""
+
+# Staged stations (with a row number so repeated rows stay apart).
+STATIONS = r"""
+station_json AS (
+    SELECT row_number() OVER () AS station_row, loaded_at, station_cols,
+           CASE WHEN json_valid(station_cols) AND json_type(station_cols) = 'OBJECT' THEN station_cols END AS s
+    FROM charging_station
+), station_fields AS (
+    SELECT station_row, loaded_at, station_cols, s IS NOT NULL AS json_ok,
+        TRY_CAST(TRY_CAST(json_extract_string(s, '$.OBJECTID') AS DECIMAL(38, 0)) AS BIGINT) AS station_id,
+        TRY_CAST(nullif(trim(json_extract_string(s, '$.latitude')), '') AS DECIMAL(10, 6)) AS latitude,
+        TRY_CAST(nullif(trim(json_extract_string(s, '$.longitude')), '') AS DECIMAL(10, 6)) AS longitude_raw,
+        nullif(trim(json_extract_string(s, '$.dateFirstOperational')), '') AS d,
+        nullif(trim(json_extract_string(s, '$.OPERATOR')), '') AS station_operator,
+        upper(trim(json_extract_string(s, '$.GlobalID'))) AS station_global_id,
+        TRY_CAST(TRY_CAST(json_extract_string(s, '$.numberOfConnectors') AS DECIMAL(38, 0)) AS BIGINT) AS connector_count,
+        nullif(trim(json_extract_string(s, '$.connectorsList')), '') AS connector_list_raw
+    FROM station_json
+), station_typed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+             THEN CAST(try_strptime(d, '%d/%m/%Y') AS DATE) END AS first_operation_date,
+        CASE WHEN station_id = 160478 AND longitude_raw = 76.088402
+             THEN CAST(176.088402 AS DECIMAL(10, 6)) ELSE longitude_raw END AS longitude
+    FROM station_fields
+), stations AS (
+    SELECT *,
+        CAST(date_trunc('month', first_operation_date) AS DATE) AS first_operational_month,
+        CASE WHEN latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 THEN longitude END AS point_lon,
+        CASE WHEN latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 THEN latitude END AS point_lat
+    FROM station_typed
+)"""
+
+# Connector groups of a station table called {src}; power kept to {scale} places.
+CONNECTORS = r"""
+{name}_split AS (
+    SELECT station_id, first_operational_month, string_split(connector_list_raw, '}},{{') AS parts
+    FROM {src} WHERE connector_list_raw IS NOT NULL
+), {name}_groups AS (
+    SELECT station_id, first_operational_month, pos, trim(trim(parts[pos]), '{{}}') AS connector_raw
+    FROM {name}_split, unnest(range(1, len(parts) + 1)) AS t(pos)
+), {name} AS (
+    SELECT
+        CAST(station_id AS VARCHAR) || '-' || CAST(pos AS VARCHAR) AS connector_config_id,
+        station_id, first_operational_month, CAST(pos AS INTEGER) AS connector_group_number, connector_raw,
+        nullif(trim(split_part(connector_raw, ',', 1)), '') AS current_type,
+        {power} AS power_kw,
+        nullif(trim(split_part(connector_raw, ',', 3)), '') AS connector_type,
+        upper(nullif(trim(replace(lower(split_part(connector_raw, ',', 4)), 'status:', '')), '')) AS connector_status,
+        TRY_CAST(TRY_CAST(trim(replace(lower(trim(split_part(connector_raw, ',', 5))), 'count:', '')) AS DECIMAL(38, 0)) AS BIGINT) AS connector_count
+    FROM {name}_groups
+)"""
+
+_POWER_TEXT = "trim(replace(lower(trim(split_part(connector_raw, ',', 2))), 'kw', ''))"
+POWER_WHOLE = f"TRY_CAST(TRY_CAST({_POWER_TEXT} AS DECIMAL(38, 0)) AS BIGINT)"
+POWER_CENTS = f"TRY_CAST(TRY_CAST({_POWER_TEXT} AS DECIMAL(38, 2)) AS DECIMAL(10, 2))"
+
+
+def connectors(name: str = "connectors", src: str = "stations", power: str = POWER_WHOLE) -> str:
+    return CONNECTORS.format(name=name, src=src, power=power)
+
+
+# Staged boundary rows, their shapes as points, and the validity flag.
+REGIONS = (
+    r"""
+region_rows AS (
+    SELECT row_number() OVER () AS region_row,
+        nullif(trim(tla_code), '') AS tla_code,
+        nullif(trim(tla_name), '') AS tla_name,
+        nullif(trim(tla_name_ascii), '') AS tla_name_ascii,
+        upper(nullif(trim(tla_name_ascii), '')) AS tla_name_key,
+        TRY_CAST(TRY_CAST(boundary_year AS DECIMAL(38, 0)) AS INTEGER) AS boundary_year,
+        nullif(trim(boundary_wkt), '') AS boundary_wkt
+    FROM tla_boundaries_raw
+), region_polys AS (
+    SELECT region_row,
+        CASE WHEN regexp_full_match(boundary_wkt, '(?i)\s*(?:POLYGON\s*"""
+    + _POLY
+    + r"""|MULTIPOLYGON\s*"""
+    + _MULTI
+    + r""")\s*')
+             THEN regexp_extract_all(boundary_wkt, '\(\s*(\([^()]*\)(?:\s*,\s*\([^()]*\))*)\s*\)', 1) END AS polys
+    FROM region_rows
+), region_rings AS (
+    SELECT region_row, p AS poly, regexp_extract_all(polys[p], '\(([^()]*)\)', 1) AS rings
+    FROM region_polys, unnest(range(1, len(polys) + 1)) AS t(p)
+    WHERE polys IS NOT NULL
+), region_ring_points AS (
+    SELECT region_row, poly, r AS ring, string_split(rings[r], ',') AS pts
+    FROM region_rings, unnest(range(1, len(rings) + 1)) AS t(r)
+), region_points AS (
+    SELECT region_row, poly, ring, i, len(pts) AS n,
+        TRY_CAST(string_split_regex(trim(pts[i]), '\s+')[1] AS DECIMAL(12, 9)) AS x,
+        TRY_CAST(string_split_regex(trim(pts[i]), '\s+')[2] AS DECIMAL(12, 9)) AS y
+    FROM region_ring_points, unnest(range(1, len(pts) + 1)) AS t(i)
+), region_ring_ok AS (
+    SELECT region_row, poly, ring,
+        count(*) >= 4
+        AND bool_and(x IS NOT NULL AND y IS NOT NULL AND x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90)
+        AND max(CASE WHEN i = 1 THEN x END) = max(CASE WHEN i = n THEN x END)
+        AND max(CASE WHEN i = 1 THEN y END) = max(CASE WHEN i = n THEN y END) AS ok
+    FROM region_points GROUP BY region_row, poly, ring
+), region_valid AS (
+    SELECT r.region_row, coalesce(bool_and(k.ok), FALSE) AND count(k.ok) > 0 AS is_valid_tla_geography
+    FROM region_rows r LEFT JOIN region_ring_ok k ON r.region_row = k.region_row
+    GROUP BY r.region_row
+), regions AS (
+    SELECT r.*, v.is_valid_tla_geography
+    FROM region_rows r JOIN region_valid v ON r.region_row = v.region_row
+), region_edges AS (
+    SELECT a.region_row, a.poly, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+    FROM region_points a
+    JOIN region_points b ON a.region_row = b.region_row AND a.poly = b.poly AND a.ring = b.ring AND b.i = a.i + 1
+    JOIN regions g ON g.region_row = a.region_row AND g.is_valid_tla_geography
+)"""
+)
+
+# Every staged station row against every valid boundary row it is covered by.
+ASSIGNMENTS = r"""
+station_points AS (
+    SELECT DISTINCT point_lon AS px, point_lat AS py FROM stations WHERE point_lon IS NOT NULL
+), edge_tests AS (
+    SELECT p.px, p.py, e.region_row, e.poly,
+        (e.x2 - e.x1) * (p.py - e.y1) - (e.y2 - e.y1) * (p.px - e.x1) AS c,
+        e.x1, e.y1, e.x2, e.y2
+    FROM station_points p, region_edges e
+), covered AS (
+    SELECT px, py, region_row
+    FROM edge_tests
+    GROUP BY px, py, region_row, poly
+    HAVING count(*) FILTER (WHERE (y1 > py) <> (y2 > py) AND c <> 0 AND (c > 0) = (y2 > y1)) % 2 = 1
+        OR bool_or(c = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2) AND py BETWEEN least(y1, y2) AND greatest(y1, y2))
+), covered_rows AS (
+    SELECT DISTINCT px, py, region_row FROM covered
+), assignments AS (
+    SELECT s.station_id, s.station_global_id, s.point_lon, s.point_lat,
+        g.tla_code, g.tla_name, g.tla_name_ascii, g.tla_name_key, g.boundary_year,
+        CASE WHEN g.tla_code IS NOT NULL THEN 'MATCHED' ELSE 'UNMATCHED' END AS mapping_status
+    FROM stations s
+    LEFT JOIN covered_rows c ON c.px = s.point_lon AND c.py = s.point_lat
+    LEFT JOIN regions g ON g.region_row = c.region_row
+)"""
+
+SPINE = r"""
+spine AS (
+    SELECT CAST(DATE '2015-10-01' + to_months(CAST(i AS INTEGER)) AS DATE) AS month_date,
+           day(last_day(CAST(DATE '2015-10-01' + to_months(CAST(i AS INTEGER)) AS DATE))) AS day_in_month
+    FROM range(98) t(i)
+)"""
+
+# Monthly supply as the literal range join of connector rows to months.
+SUPPLY = r"""
+{name}_base AS (
+    SELECT c.station_id, c.connector_status, CAST(c.power_kw AS DECIMAL(10, 2)) AS power_kw,
+        {weight} AS w, s.first_operational_month, coalesce(a.{region}, 'UNMATCHED') AS tla_name
+    FROM {conn} c
+    LEFT JOIN stations s ON c.station_id = s.station_id
+    LEFT JOIN assignments a ON c.station_id = a.station_id
+), {name} AS (
+    SELECT m.month_date, b.tla_name,
+        count(DISTINCT b.station_id) AS station_count,
+        CAST(sum(CASE WHEN b.connector_status = 'OPERATIVE' THEN b.w ELSE 0 END) AS BIGINT) AS active_connector_count,
+        CAST(sum(CASE WHEN b.connector_status = 'OPERATIVE' THEN b.power_kw * 8 * m.day_in_month * b.w ELSE 0 END)
+             AS DECIMAL(24, 2)) AS monthly_theoretical_output_kwh
+    FROM {name}_base b JOIN spine m ON b.first_operational_month <= m.month_date
+    GROUP BY m.month_date, b.tla_name
+)"""
+
+
+def supply(name="supply", region="tla_name", weight="1", conn="connectors") -> str:
+    return SUPPLY.format(name=name, region=region, weight=weight, conn=conn)
+
+
+# Monthly demand with default assumptions, as the literal range join.
+DEMAND = r"""
+evs AS (
+    SELECT district_name AS tla_name, first_registration_month_date AS month,
+        CASE motive_power WHEN 'ELECTRIC' THEN 'BEV' ELSE 'PHEV' END AS ev_type
+    FROM vehicles
+    WHERE motive_power IN ('ELECTRIC', 'PLUGIN PETROL HYBRID')
+      AND district_name IS NOT NULL AND first_registration_month_date IS NOT NULL
+), demand_bounds AS (
+    SELECT
+        CASE WHEN s.lo IS NOT NULL AND v.lo IS NOT NULL THEN greatest(s.lo, v.lo) END AS start_month,
+        CASE WHEN s.lo IS NOT NULL AND v.lo IS NOT NULL THEN least(s.hi, v.hi) END AS end_month
+    FROM (SELECT min(first_operational_month) AS lo, max(first_operational_month) AS hi FROM stations) s,
+         (SELECT min(first_registration_month_date) AS lo, max(first_registration_month_date) AS hi FROM vehicles) v
+), demand_months AS (
+    SELECT CAST(start_month + to_months(CAST(i AS INTEGER)) AS DATE) AS month_date
+    FROM demand_bounds, range(240) t(i)
+    WHERE start_month + to_months(CAST(i AS INTEGER)) <= end_month
+), demand_counts AS (
+    SELECT g.tla_name, g.month_date,
+        count(e.month) FILTER (WHERE e.month = g.month_date AND e.ev_type = 'BEV') AS new_bev,
+        count(e.month) FILTER (WHERE e.month = g.month_date AND e.ev_type = 'PHEV') AS new_phev,
+        count(e.month) FILTER (WHERE e.ev_type = 'BEV') AS cum_bev,
+        count(e.month) FILTER (WHERE e.ev_type = 'PHEV') AS cum_phev
+    FROM (SELECT r.tla_name, m.month_date FROM (SELECT DISTINCT tla_name FROM evs) r, demand_months m) g
+    LEFT JOIN evs e ON e.tla_name = g.tla_name AND e.month <= g.month_date
+    GROUP BY g.tla_name, g.month_date
+), demand AS (
+    -- kWh per BEV = 61.30 * (800 / 400) / 0.90 * 1.0; a PHEV half of it.
+    -- Exact cents = (bev * 10000 + phev * 5000) * 6130 * 80000 * 10000 * 100
+    --               / (40000 * 9000 * 1000000), rounded half up.
+    SELECT tla_name, month_date,
+        CAST(new_bev AS INTEGER) AS new_bev_count, CAST(new_phev AS INTEGER) AS new_phev_count,
+        CAST(cum_bev AS INTEGER) AS cumulative_bev_count, CAST(cum_phev AS INTEGER) AS cumulative_phev_count,
+        CAST(cum_bev + cum_phev * 0.5 AS DECIMAL(20, 4)) AS cumulative_bev_equivalent_count,
+        CAST(CAST(((CAST(new_bev AS HUGEINT) * 10000 + CAST(new_phev AS HUGEINT) * 5000) * 490400000000000
+                   + 180000000000000) // 360000000000000 AS DECIMAL(38, 0)) / 100 AS DECIMAL(24, 2)) AS new_ev_demand_kwh,
+        CAST(CAST(((CAST(cum_bev AS HUGEINT) * 10000 + CAST(cum_phev AS HUGEINT) * 5000) * 490400000000000
+                   + 180000000000000) // 360000000000000 AS DECIMAL(38, 0)) / 100 AS DECIMAL(24, 2)) AS estimated_ev_demand_kwh
+    FROM demand_counts
+)"""
+
+# The comparison of a demand and a supply table called {d} and {s}.
+RATE = r"""
+{name}_regions AS (
+    SELECT DISTINCT upper(trim(tla_name_key)) AS tla_name FROM regions WHERE tla_name_key IS NOT NULL
+), {name}_d AS (
+    SELECT upper(trim(tla_name)) AS tla_name, month_date,
+        CAST(sum(coalesce(estimated_ev_demand_kwh, 0)) AS DECIMAL(24, 2)) AS v
+    FROM {d} WHERE tla_name IS NOT NULL AND month_date IS NOT NULL GROUP BY 1, 2
+), {name}_s AS (
+    SELECT upper(trim(tla_name)) AS tla_name, month_date,
+        CAST(sum(coalesce(monthly_theoretical_output_kwh, 0)) AS DECIMAL(24, 2)) AS v
+    FROM {s} WHERE tla_name IS NOT NULL AND month_date IS NOT NULL GROUP BY 1, 2
+), {name}_bounds AS (
+    SELECT CASE WHEN d.lo IS NOT NULL AND s.lo IS NOT NULL THEN greatest(d.lo, s.lo) END AS lo,
+           CASE WHEN d.lo IS NOT NULL AND s.lo IS NOT NULL THEN least(d.hi, s.hi) END AS hi
+    FROM (SELECT min(month_date) lo, max(month_date) hi FROM {name}_d) d,
+         (SELECT min(month_date) lo, max(month_date) hi FROM {name}_s) s
+), {name}_months AS (
+    SELECT DISTINCT month_date FROM (SELECT month_date FROM {name}_d UNION ALL SELECT month_date FROM {name}_s) u, {name}_bounds b
+    WHERE u.month_date BETWEEN b.lo AND b.hi
+), {name}_joined AS (
+    SELECT r.tla_name, m.month_date, coalesce(d.v, 0) AS dem, coalesce(s.v, 0) AS sup
+    FROM {name}_regions r CROSS JOIN {name}_months m
+    LEFT JOIN {name}_d d ON d.tla_name = r.tla_name AND d.month_date = m.month_date
+    LEFT JOIN {name}_s s ON s.tla_name = r.tla_name AND s.month_date = m.month_date
+), {name} AS (
+    SELECT md5(tla_name || '|' || strftime(month_date, '%Y-%m-%d')) AS rate_sk, tla_name, month_date,
+        CAST(dem AS DECIMAL(24, 2)) AS estimated_ev_demand_kwh,
+        CAST(sup AS DECIMAL(24, 2)) AS monthly_theoretical_output_kwh,
+        CAST(sup - dem AS DECIMAL(25, 2)) AS supply_demand_gap_kwh,
+        CASE WHEN dem > 0 THEN CAST(
+            (CAST(sup * 100 AS HUGEINT) * 1000000 * 2 + CAST(dem * 100 AS HUGEINT))
+            // (2 * CAST(dem * 100 AS HUGEINT)) AS DECIMAL(38, 0)) / 1000000 END AS r
+    FROM {name}_joined
+)"""
+
+
+def rate(name="rate", d="demand", s="supply") -> str:
+    return RATE.format(name=name, d=d, s=s)
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes)
+
+
+_RATE_SELECT = """
+SELECT rate_sk, tla_name, month_date, estimated_ev_demand_kwh, monthly_theoretical_output_kwh,
+    supply_demand_gap_kwh, CAST(r AS DECIMAL(18, 6)) AS connector_output_to_ev_input_rate
+FROM {name}"""
+
+_BASE = (VEHICLES, STATIONS, REGIONS)
+
+STAGE_REGION_BOUNDARIES_SQL = _with(REGIONS) + """
+SELECT tla_code, tla_name, tla_name_ascii, tla_name_key, boundary_year, boundary_wkt, is_valid_tla_geography
+FROM regions"""
+
+ASSIGN_STATION_REGIONS_SQL = _with(STATIONS, REGIONS, ASSIGNMENTS) + """
+SELECT * FROM assignments"""
+
+MATCHED_STATIONS_SQL = _with(STATIONS, REGIONS, ASSIGNMENTS) + """
+SELECT * FROM assignments WHERE mapping_status = 'MATCHED'"""
+
+MONTHLY_SUPPLY_SQL = _with(STATIONS, REGIONS, ASSIGNMENTS, connectors(), SPINE, supply()) + """
+SELECT * FROM supply"""
+
+MONTHLY_SUPPLY_BY_ASCII_KEY_SQL = _with(
+    STATIONS, REGIONS, ASSIGNMENTS, connectors(), SPINE, supply(region="tla_name_key")
+) + """
+SELECT * FROM supply"""
+
+MONTHLY_SUPPLY_WEIGHTED_BY_COUNT_SQL = _with(
+    STATIONS, REGIONS, ASSIGNMENTS, connectors(), SPINE, supply(weight="coalesce(c.connector_count, 1)")
+) + """
+SELECT * FROM supply"""
+
+MONTHLY_SUPPLY_FRACTIONAL_POWER_SQL = _with(
+    STATIONS, REGIONS, ASSIGNMENTS, connectors(power=POWER_CENTS), SPINE, supply()
+) + """
+SELECT * FROM supply"""
+
+SUPPLY_DEMAND_RATE_SQL = _with(
+    *_BASE, ASSIGNMENTS, connectors(), SPINE, supply(), DEMAND, rate()
+) + _RATE_SELECT.format(name="rate")
+
+SUPPLY_DEMAND_RATE_BY_ASCII_KEY_SQL = _with(
+    *_BASE, ASSIGNMENTS, connectors(), SPINE, supply(region="tla_name_key"), DEMAND, rate()
+) + _RATE_SELECT.format(name="rate")
+
+FCT_MISMATCH_SQL = _with(*_BASE, ASSIGNMENTS, connectors(), SPINE, supply(), DEMAND, rate()) + """
+SELECT t.rate_sk, t.tla_name, t.month_date, CAST(t.r AS DECIMAL(18, 6)) AS connector_output_to_ev_input_rate,
+    g.tla_name AS tla_display_name, m.month_date AS calendar_month_date
+FROM rate t
+LEFT JOIN regions g ON g.tla_name_key = t.tla_name
+LEFT JOIN spine m ON m.month_date = t.month_date"""
+
+DIM_CONNECTOR_SQL = _with(STATIONS, REGIONS, ASSIGNMENTS, connectors()) + """
+SELECT md5(c.connector_config_id) AS connector_key, c.*, a.station_global_id, a.tla_name_key
+FROM connectors c LEFT JOIN assignments a ON c.station_id = a.station_id"""
+
+DUPLICATE_REGION_MATCHES_SQL = _with(STATIONS, REGIONS, ASSIGNMENTS) + """
+SELECT station_id,
+    min(struct_pack(lon := point_lon, lat := point_lat)).lon AS point_lon,
+    min(struct_pack(lon := point_lon, lat := point_lat)).lat AS point_lat,
+    count(*) AS match_count,
+    list_sort(list_distinct(list(tla_name_key) FILTER (WHERE tla_name_key IS NOT NULL))) AS region_keys
+FROM assignments
+WHERE tla_name IS NOT NULL AND station_id IS NOT NULL
+GROUP BY station_id
+HAVING count(*) >= 2"""
+
+TOP_UNDERSUPPLIED_REGIONS_SQL = _with(*_BASE, ASSIGNMENTS, connectors(), SPINE, supply(), DEMAND, rate()) + """
+SELECT month_date, rank, tla_name, estimated_ev_demand_kwh, monthly_theoretical_output_kwh, supply_demand_gap_kwh
+FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY month_date ORDER BY supply_demand_gap_kwh, tla_name) AS INTEGER) AS rank
+    FROM rate
+) WHERE rank <= 5"""
+
+REGIONS_WITHOUT_OPERATIVE_SUPPLY_SQL = _with(*_BASE, ASSIGNMENTS, connectors(), SPINE, supply(), DEMAND, rate()) + """
+SELECT tla_name, month_date, estimated_ev_demand_kwh
+FROM rate
+WHERE month_date = (SELECT max(month_date) FROM rate)
+  AND estimated_ev_demand_kwh > 0 AND monthly_theoretical_output_kwh = 0"""
+
+EVS_PER_OPERATIVE_CONNECTOR_SQL = _with(*_BASE, ASSIGNMENTS, connectors(), SPINE, supply(), DEMAND, rate()) + """
+SELECT r.tla_name, r.month_date,
+    CAST(coalesce(d.f, 0) AS BIGINT) AS ev_fleet,
+    CAST(coalesce(s.g, 0) AS BIGINT) AS operative_groups,
+    CASE WHEN coalesce(s.g, 0) <> 0 THEN coalesce(d.f, 0) / s.g END AS evs_per_group
+FROM rate r
+LEFT JOIN (SELECT upper(trim(tla_name)) AS tla_name, month_date,
+                  sum(cumulative_bev_count + cumulative_phev_count) AS f
+           FROM demand GROUP BY 1, 2) d
+    ON d.tla_name = r.tla_name AND d.month_date = r.month_date
+LEFT JOIN (SELECT upper(trim(tla_name)) AS tla_name, month_date, sum(active_connector_count) AS g
+           FROM supply GROUP BY 1, 2) s
+    ON s.tla_name = r.tla_name AND s.month_date = r.month_date"""
+
+REFERENCE_SQL = {
+    "stage_region_boundaries": STAGE_REGION_BOUNDARIES_SQL,
+    "assign_station_regions": ASSIGN_STATION_REGIONS_SQL,
+    "matched_stations": MATCHED_STATIONS_SQL,
+    "monthly_supply": MONTHLY_SUPPLY_SQL,
+    "monthly_supply_by_ascii_key": MONTHLY_SUPPLY_BY_ASCII_KEY_SQL,
+    "monthly_supply_weighted_by_count": MONTHLY_SUPPLY_WEIGHTED_BY_COUNT_SQL,
+    "monthly_supply_fractional_power": MONTHLY_SUPPLY_FRACTIONAL_POWER_SQL,
+    "supply_demand_rate": SUPPLY_DEMAND_RATE_SQL,
+    "supply_demand_rate_by_ascii_key": SUPPLY_DEMAND_RATE_BY_ASCII_KEY_SQL,
+    "fct_mismatch": FCT_MISMATCH_SQL,
+    "dim_connector": DIM_CONNECTOR_SQL,
+    "duplicate_region_matches": DUPLICATE_REGION_MATCHES_SQL,
+    "top_undersupplied_regions": TOP_UNDERSUPPLIED_REGIONS_SQL,
+    "regions_without_operative_supply": REGIONS_WITHOUT_OPERATIVE_SUPPLY_SQL,
+    "evs_per_operative_connector": EVS_PER_OPERATIVE_CONNECTOR_SQL,
+}
