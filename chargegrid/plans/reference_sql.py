@@ -26,7 +26,9 @@ vehicle_parts AS (
         upper(nullif(trim(motive_power), '')) AS motive_power,
         TRY_CAST(trim(first_nz_registration_year) AS BIGINT) AS y,
         TRY_CAST(trim(first_nz_registration_month) AS BIGINT) AS m,
-        make AS vehicle_make, model AS vehicle_model, vehicle_type, vehicle_usage, loaded_at
+        make AS vehicle_make, model AS vehicle_model, vehicle_type, vehicle_usage, loaded_at,
+        objectid AS raw_objectid, tla AS raw_tla, motive_power AS raw_motive_power,
+        first_nz_registration_year AS raw_year, first_nz_registration_month AS raw_month
     FROM motor_vehicle_raw
 ), vehicles AS (
     SELECT *,
@@ -405,3 +407,157 @@ REFERENCE_SQL = {
     "regions_without_operative_supply": REGIONS_WITHOUT_OPERATIVE_SUPPLY_SQL,
     "evs_per_operative_connector": EVS_PER_OPERATIVE_CONNECTOR_SQL,
 }
+
+
+# Latest record per vehicle id and per station id.
+CURRENT_VEHICLES = r"""
+current_vehicles AS (
+    SELECT * FROM (
+        SELECT v.*, row_number() OVER (
+            PARTITION BY vehicle_id
+            ORDER BY loaded_at DESC, raw_objectid DESC NULLS LAST, raw_tla DESC NULLS LAST,
+                raw_motive_power DESC NULLS LAST, raw_year DESC NULLS LAST, raw_month DESC NULLS LAST,
+                vehicle_make DESC NULLS LAST, vehicle_model DESC NULLS LAST,
+                vehicle_type DESC NULLS LAST, vehicle_usage DESC NULLS LAST) AS rn
+        FROM vehicles v WHERE vehicle_id IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+CURRENT_STATIONS = r"""
+current_stations AS (
+    SELECT * FROM (
+        SELECT s.*, row_number() OVER (PARTITION BY station_id ORDER BY loaded_at DESC, station_cols DESC) AS rn
+        FROM stations s WHERE json_ok AND station_id IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+_VEHICLE_OUT = """vehicle_id, district_name, motive_power, y AS first_registration_year, m AS first_registration_month,
+    vehicle_make, vehicle_model, vehicle_type, vehicle_usage, first_registration_month_date"""
+
+UPSERT_VEHICLE_REGISTER_SQL = _with(VEHICLES, CURRENT_VEHICLES) + f"""
+SELECT {_VEHICLE_OUT}, loaded_at FROM current_vehicles"""
+
+UPSERT_STATION_FEED_SQL = _with(STATIONS, CURRENT_STATIONS) + """
+SELECT station_id, station_global_id, first_operation_date, first_operational_month, longitude, latitude,
+    point_lon, point_lat, station_operator, connector_count, connector_list_raw, loaded_at
+FROM current_stations"""
+
+QUARANTINE_STATION_RECORDS_SQL = _with(STATIONS) + """
+SELECT station_id, reason, station_cols, loaded_at FROM (
+    SELECT station_id, 'bad_json' AS reason, station_cols, loaded_at FROM stations WHERE NOT json_ok
+    UNION ALL SELECT station_id, 'no_station_id', station_cols, loaded_at FROM stations WHERE json_ok AND station_id IS NULL
+    UNION ALL SELECT station_id, 'no_point', station_cols, loaded_at FROM stations WHERE json_ok AND point_lon IS NULL
+    UNION ALL SELECT station_id, 'no_first_date', station_cols, loaded_at FROM stations WHERE json_ok AND first_operation_date IS NULL
+    UNION ALL SELECT station_id, 'no_connector_list', station_cols, loaded_at FROM stations WHERE json_ok AND connector_list_raw IS NULL
+    UNION ALL SELECT station_id, 'unsplit_groups', station_cols, loaded_at FROM stations
+        WHERE json_ok AND contains(connector_list_raw, '}, {')
+)"""
+
+VEHICLE_DUPLICATE_REPORT_SQL = _with(VEHICLES) + """
+SELECT vehicle_id, count(*) AS row_count,
+    count(DISTINCT struct_pack(a := raw_objectid, b := raw_tla, c := raw_motive_power, d := raw_year,
+        e := raw_month, f := vehicle_make, g := vehicle_model, h := vehicle_type, i := vehicle_usage)) AS version_count,
+    min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM vehicles WHERE vehicle_id IS NOT NULL
+GROUP BY vehicle_id HAVING count(*) >= 2"""
+
+REGISTRATION_LATENESS_PROFILE_SQL = _with(VEHICLES) + """
+SELECT CAST(date_trunc('month', CAST(loaded_at AS DATE)) AS DATE) AS load_month,
+    CASE WHEN first_registration_month_date IS NULL THEN 'unknown'
+         WHEN CAST(loaded_at AS DATE) - first_registration_month_date < 0 THEN 'negative'
+         WHEN CAST(loaded_at AS DATE) - first_registration_month_date <= 31 THEN '0-31'
+         WHEN CAST(loaded_at AS DATE) - first_registration_month_date <= 365 THEN '32-365'
+         WHEN CAST(loaded_at AS DATE) - first_registration_month_date <= 1825 THEN '366-1825'
+         ELSE 'over 1825' END AS bucket,
+    count(*) AS row_count,
+    count(*) FILTER (WHERE motive_power IN ('ELECTRIC', 'PLUGIN PETROL HYBRID')) AS ev_row_count
+FROM vehicles GROUP BY 1, 2"""
+
+UNPARSED_CONNECTOR_GROUPS_SQL = _with(STATIONS, connectors()) + """
+SELECT connector_config_id, station_id, connector_raw,
+    list_filter([CASE WHEN current_type IS NULL THEN 'current_type' END,
+                 CASE WHEN power_kw IS NULL THEN 'power_kw' END,
+                 CASE WHEN connector_type IS NULL THEN 'connector_type' END,
+                 CASE WHEN connector_status IS NULL THEN 'connector_status' END,
+                 CASE WHEN connector_count IS NULL THEN 'connector_count' END], lambda x: x IS NOT NULL) AS missing_fields
+FROM connectors
+WHERE current_type IS NULL OR power_kw IS NULL OR connector_type IS NULL
+   OR connector_status IS NULL OR connector_count IS NULL"""
+
+UNMATCHED_VEHICLE_REGIONS_SQL = _with(VEHICLES, REGIONS) + """
+SELECT district_name, count(*) AS vehicle_count,
+    count(*) FILTER (WHERE motive_power IN ('ELECTRIC', 'PLUGIN PETROL HYBRID')) AS ev_count
+FROM vehicles
+WHERE district_name IS NULL
+   OR district_name NOT IN (SELECT upper(trim(tla_name_key)) FROM regions WHERE tla_name_key IS NOT NULL)
+GROUP BY district_name"""
+
+EV_SHARE_BY_REGION_MONTH_SQL = _with(VEHICLES, CURRENT_VEHICLES) + """
+SELECT upper(trim(district_name)) AS tla_name, first_registration_month_date AS month_date,
+    count(*) AS vehicle_count,
+    count(*) FILTER (WHERE motive_power IN ('ELECTRIC', 'PLUGIN PETROL HYBRID')) AS ev_count,
+    count(*) FILTER (WHERE motive_power = 'ELECTRIC') AS bev_count,
+    count(*) FILTER (WHERE motive_power IN ('ELECTRIC', 'PLUGIN PETROL HYBRID')) / count(*) AS ev_share
+FROM current_vehicles
+WHERE district_name IS NOT NULL AND first_registration_month_date IS NOT NULL
+GROUP BY 1, 2"""
+
+FLEET_MIX_BY_REGION_YEAR_SQL = _with(VEHICLES, CURRENT_VEHICLES) + """
+SELECT district_name, CAST(year(first_registration_month_date) AS INTEGER) AS registration_year, motive_power,
+    count(*) AS vehicle_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY district_name, year(first_registration_month_date)) AS share_of_region_year
+FROM current_vehicles
+GROUP BY district_name, year(first_registration_month_date), motive_power"""
+
+EV_MODEL_POPULARITY_SQL = _with(VEHICLES, CURRENT_VEHICLES) + """
+SELECT registration_year, rank, make, model, ev_count, bev_count FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY registration_year ORDER BY ev_count DESC, make, model) AS INTEGER) AS rank
+    FROM (
+        SELECT CAST(year(first_registration_month_date) AS INTEGER) AS registration_year,
+            trim(vehicle_make) AS make, trim(vehicle_model) AS model,
+            count(*) AS ev_count, count(*) FILTER (WHERE motive_power = 'ELECTRIC') AS bev_count
+        FROM current_vehicles
+        WHERE motive_power IN ('ELECTRIC', 'PLUGIN PETROL HYBRID') AND first_registration_month_date IS NOT NULL
+          AND coalesce(trim(vehicle_make), '') <> '' AND coalesce(trim(vehicle_model), '') <> ''
+        GROUP BY 1, 2, 3
+    )
+) WHERE rank <= 10"""
+
+OPERATOR_CONNECTOR_SHARE_SQL = _with(STATIONS, CURRENT_STATIONS, connectors(src="current_stations")) + """
+SELECT coalesce(upper(trim(s.station_operator)), 'UNKNOWN') AS operator_key,
+    count(*) AS station_count,
+    CAST(coalesce(sum(o.n), 0) AS BIGINT) AS operative_group_count,
+    CAST(coalesce(sum(o.kw), 0) AS BIGINT) AS operative_kw,
+    count(*) / (SELECT count(*) FROM current_stations) AS station_share
+FROM current_stations s
+LEFT JOIN (SELECT station_id, count(*) AS n, sum(power_kw) AS kw FROM connectors
+           WHERE connector_status = 'OPERATIVE' GROUP BY station_id) o ON o.station_id = s.station_id
+GROUP BY 1"""
+
+STATION_DENSITY_GRID_SQL = _with(STATIONS, CURRENT_STATIONS, connectors(src="current_stations")) + """
+SELECT CAST(floor(point_lon * 10) / 10 AS DECIMAL(5, 1)) AS cell_lon,
+    CAST(floor(point_lat * 10) / 10 AS DECIMAL(5, 1)) AS cell_lat,
+    count(*) AS station_count,
+    CAST(coalesce(sum(o.n), 0) AS BIGINT) AS operative_groups
+FROM current_stations s
+LEFT JOIN (SELECT station_id, count(*) AS n FROM connectors WHERE connector_status = 'OPERATIVE' GROUP BY station_id) o
+    ON o.station_id = s.station_id
+WHERE point_lon IS NOT NULL AND point_lat IS NOT NULL
+GROUP BY 1, 2"""
+
+REFERENCE_SQL.update(
+    {
+        "upsert_vehicle_register": UPSERT_VEHICLE_REGISTER_SQL,
+        "upsert_station_feed": UPSERT_STATION_FEED_SQL,
+        "quarantine_station_records": QUARANTINE_STATION_RECORDS_SQL,
+        "vehicle_duplicate_report": VEHICLE_DUPLICATE_REPORT_SQL,
+        "registration_lateness_profile": REGISTRATION_LATENESS_PROFILE_SQL,
+        "unparsed_connector_groups": UNPARSED_CONNECTOR_GROUPS_SQL,
+        "unmatched_vehicle_regions": UNMATCHED_VEHICLE_REGIONS_SQL,
+        "ev_share_by_region_month": EV_SHARE_BY_REGION_MONTH_SQL,
+        "fleet_mix_by_region_year": FLEET_MIX_BY_REGION_YEAR_SQL,
+        "ev_model_popularity": EV_MODEL_POPULARITY_SQL,
+        "operator_connector_share": OPERATOR_CONNECTOR_SHARE_SQL,
+        "station_density_grid": STATION_DENSITY_GRID_SQL,
+    }
+)
