@@ -561,3 +561,345 @@ REFERENCE_SQL.update(
         "station_density_grid": STATION_DENSITY_GRID_SQL,
     }
 )
+
+
+# Demand priced under the assumption rows of a CTE called ``params``
+# (scenario_id, cap, fac, dist, rng, eff, share).
+DEMAND_PRICED = r"""
+demand_priced AS (
+    SELECT p.scenario_id, c.tla_name, c.month_date,
+        c.new_bev, c.new_phev, c.cum_bev, c.cum_phev, p.cap, p.fac, p.dist, p.rng, p.eff, p.share,
+        (CAST(c.cum_bev AS HUGEINT) * 10000 + CAST(c.cum_phev AS HUGEINT) * CAST(p.fac * 10000 AS HUGEINT))
+            * CAST(p.cap * 100 AS HUGEINT) * CAST(p.dist * 100 AS HUGEINT) * CAST(p.share * 10000 AS HUGEINT) * 100 AS est_num,
+        (CAST(c.new_bev AS HUGEINT) * 10000 + CAST(c.new_phev AS HUGEINT) * CAST(p.fac * 10000 AS HUGEINT))
+            * CAST(p.cap * 100 AS HUGEINT) * CAST(p.dist * 100 AS HUGEINT) * CAST(p.share * 10000 AS HUGEINT) * 100 AS new_num,
+        CAST(p.rng * 100 AS HUGEINT) * CAST(p.eff * 10000 AS HUGEINT) * 1000000 AS den
+    FROM demand_counts c, params p
+), scenario_demand AS (
+    SELECT scenario_id, tla_name, month_date,
+        CAST(new_bev AS INTEGER) AS new_bev_count, CAST(new_phev AS INTEGER) AS new_phev_count,
+        CAST(cum_bev AS INTEGER) AS cumulative_bev_count, CAST(cum_phev AS INTEGER) AS cumulative_phev_count,
+        CAST(cum_bev + cum_phev * fac AS DECIMAL(20, 4)) AS cumulative_bev_equivalent_count,
+        CASE WHEN den = 0 THEN
+                 CASE WHEN cum_bev + cum_phev > 0 AND new_bev + new_phev = cum_bev + cum_phev THEN NULL
+                      ELSE CAST(0 AS DECIMAL(24, 2)) END
+             ELSE CAST(CAST((2 * new_num + den) // (2 * den) AS DECIMAL(38, 0)) / 100 AS DECIMAL(24, 2)) END AS new_ev_demand_kwh,
+        CASE WHEN den = 0 THEN CAST(0 AS DECIMAL(24, 2))
+             ELSE CAST(CAST((2 * est_num + den) // (2 * den) AS DECIMAL(38, 0)) / 100 AS DECIMAL(24, 2)) END AS estimated_ev_demand_kwh,
+        CAST(cap AS DECIMAL(10, 2)) AS assumed_bev_battery_capacity_kwh,
+        CAST(fac AS DECIMAL(10, 4)) AS assumed_phev_capacity_factor,
+        CAST(dist AS DECIMAL(10, 2)) AS assumed_monthly_distance_km,
+        CAST(rng AS DECIMAL(10, 2)) AS assumed_range_per_charge_km,
+        CAST(eff AS DECIMAL(10, 4)) AS assumed_charging_efficiency,
+        CAST(share AS DECIMAL(10, 4)) AS assumed_public_charging_share
+    FROM demand_priced
+)"""
+
+SCENARIO_PARAMS = r"""
+params AS (
+    SELECT scenario_id, bev_battery_capacity_kwh AS cap, phev_capacity_factor AS fac,
+        monthly_distance_km AS dist, range_per_charge_km AS rng, charging_efficiency AS eff,
+        public_charging_share AS share
+    FROM demand_assumptions
+)"""
+
+
+def fixed_params(cap, fac, dist, rng, eff, share) -> str:
+    return f"""
+params AS (
+    SELECT CAST(0 AS BIGINT) AS scenario_id, CAST({cap} AS DECIMAL(10, 2)) AS cap, CAST({fac} AS DECIMAL(10, 4)) AS fac,
+        CAST({dist} AS DECIMAL(10, 2)) AS dist, CAST({rng} AS DECIMAL(10, 2)) AS rng,
+        CAST({eff} AS DECIMAL(10, 4)) AS eff, CAST({share} AS DECIMAL(10, 4)) AS share
+)"""
+
+
+_DEMAND_COLS = """tla_name, month_date, new_bev_count, new_phev_count, cumulative_bev_count, cumulative_phev_count,
+    cumulative_bev_equivalent_count, new_ev_demand_kwh, estimated_ev_demand_kwh,
+    assumed_bev_battery_capacity_kwh, assumed_phev_capacity_factor, assumed_monthly_distance_km,
+    assumed_range_per_charge_km, assumed_charging_efficiency, assumed_public_charging_share"""
+
+SCENARIO_DEMAND_SQL = _with(VEHICLES, STATIONS, DEMAND, SCENARIO_PARAMS, DEMAND_PRICED) + f"""
+SELECT scenario_id, {_DEMAND_COLS} FROM scenario_demand"""
+
+_CUTOFF = "TIMESTAMPTZ '2022-06-30 23:59:59+00'"
+
+DEMAND_AS_OF_LOAD_CUTOFF_SQL = _with(
+    VEHICLES.replace("FROM motor_vehicle_raw", f"FROM motor_vehicle_raw WHERE loaded_at <= {_CUTOFF}"),
+    STATIONS.replace("FROM charging_station", f"FROM charging_station WHERE loaded_at <= {_CUTOFF}"),
+    DEMAND,
+    fixed_params("61.30", "0.5", "800", "400", "0.90", "1.0"),
+    DEMAND_PRICED,
+) + f"""
+SELECT {_DEMAND_COLS} FROM scenario_demand"""
+
+_RATE_INPUTS = (*_BASE, ASSIGNMENTS, connectors(), SPINE, supply(), DEMAND)
+
+SCENARIO_SUPPLY_DEMAND_RATE_SQL = _with(*_RATE_INPUTS, SCENARIO_PARAMS, DEMAND_PRICED) + "," + r"""
+sc_regions AS (
+    SELECT DISTINCT upper(trim(tla_name_key)) AS tla_name FROM regions WHERE tla_name_key IS NOT NULL
+), sc_d AS (
+    SELECT scenario_id, upper(trim(tla_name)) AS tla_name, month_date,
+        CAST(sum(coalesce(estimated_ev_demand_kwh, 0)) AS DECIMAL(24, 2)) AS v
+    FROM scenario_demand WHERE tla_name IS NOT NULL AND month_date IS NOT NULL GROUP BY 1, 2, 3
+), sc_s AS (
+    SELECT upper(trim(tla_name)) AS tla_name, month_date,
+        CAST(sum(coalesce(monthly_theoretical_output_kwh, 0)) AS DECIMAL(24, 2)) AS v
+    FROM supply WHERE tla_name IS NOT NULL AND month_date IS NOT NULL GROUP BY 1, 2
+), sc_bounds AS (
+    SELECT d.scenario_id,
+        CASE WHEN d.lo IS NOT NULL AND s.lo IS NOT NULL THEN greatest(d.lo, s.lo) END AS lo,
+        CASE WHEN d.lo IS NOT NULL AND s.lo IS NOT NULL THEN least(d.hi, s.hi) END AS hi
+    FROM (SELECT scenario_id, min(month_date) lo, max(month_date) hi FROM sc_d GROUP BY 1) d,
+         (SELECT min(month_date) lo, max(month_date) hi FROM sc_s) s
+), sc_months AS (
+    SELECT DISTINCT b.scenario_id, u.month_date
+    FROM (SELECT scenario_id, month_date FROM sc_d
+          UNION ALL SELECT p.scenario_id, s.month_date FROM sc_s s, params p) u
+    JOIN sc_bounds b ON b.scenario_id = u.scenario_id AND u.month_date BETWEEN b.lo AND b.hi
+), sc_joined AS (
+    SELECT m.scenario_id, r.tla_name, m.month_date, coalesce(d.v, 0) AS dem, coalesce(s.v, 0) AS sup
+    FROM sc_regions r CROSS JOIN sc_months m
+    LEFT JOIN sc_d d ON d.scenario_id = m.scenario_id AND d.tla_name = r.tla_name AND d.month_date = m.month_date
+    LEFT JOIN sc_s s ON s.tla_name = r.tla_name AND s.month_date = m.month_date
+)
+SELECT scenario_id, md5(tla_name || '|' || strftime(month_date, '%Y-%m-%d')) AS rate_sk, tla_name, month_date,
+    CAST(dem AS DECIMAL(24, 2)) AS estimated_ev_demand_kwh,
+    CAST(sup AS DECIMAL(24, 2)) AS monthly_theoretical_output_kwh,
+    CAST(sup - dem AS DECIMAL(25, 2)) AS supply_demand_gap_kwh,
+    CASE WHEN dem > 0 THEN CAST(CAST(
+        (CAST(sup * 100 AS HUGEINT) * 1000000 * 2 + CAST(dem * 100 AS HUGEINT)) // (2 * CAST(dem * 100 AS HUGEINT))
+        AS DECIMAL(38, 0)) / 1000000 AS DECIMAL(18, 6)) END AS connector_output_to_ev_input_rate
+FROM sc_joined"""
+
+REBUILD_WITH_ASSUMPTIONS_SQL = _with(
+    *_RATE_INPUTS,
+    fixed_params("75.00", "0.4500", "1000.00", "450.00", "0.8800", "0.8000"),
+    DEMAND_PRICED,
+    rate(name="alt_rate", d="scenario_demand"),
+) + _RATE_SELECT.format(name="alt_rate")
+
+DIM_EV_COLS = """vehicle_id, ev_type, upper(trim(tla_name)) AS tla_name, first_registration_month_date,
+    CAST(year(first_registration_month_date) AS INTEGER) AS first_registration_year,
+    CAST(month(first_registration_month_date) AS INTEGER) AS first_registration_month,
+    CAST(p.cap AS DECIMAL(10, 2)) AS assumed_bev_battery_capacity_kwh,
+    CAST(p.fac AS DECIMAL(10, 4)) AS assumed_phev_capacity_factor,
+    CAST(p.dist AS DECIMAL(10, 2)) AS assumed_monthly_distance_km,
+    CAST(p.rng AS DECIMAL(10, 2)) AS assumed_range_per_charge_km,
+    CAST(CASE WHEN ev_type = 'PHEV' THEN p.fac ELSE 1 END AS DECIMAL(10, 4)) AS vehicle_capacity_factor,
+    CAST(CASE WHEN ev_type = 'PHEV' THEN p.cap * p.fac ELSE p.cap END AS DECIMAL(10, 2)) AS assumed_battery_capacity_kwh"""
+
+SELECTED_EVS = r"""
+selected_evs AS (
+    SELECT vehicle_id, district_name AS tla_name, first_registration_month_date, motive_power,
+        CASE motive_power WHEN 'ELECTRIC' THEN 'BEV' ELSE 'PHEV' END AS ev_type
+    FROM vehicles WHERE motive_power IN ('ELECTRIC', 'PLUGIN PETROL HYBRID')
+)"""
+
+DIM_EV_SQL = _with(VEHICLES, SELECTED_EVS, fixed_params("61.30", "0.5", "800", "400", "0.90", "1.0")) + f"""
+SELECT {DIM_EV_COLS} FROM selected_evs, params p WHERE vehicle_id IS NOT NULL"""
+
+SCENARIO_DIM_EV_SQL = _with(VEHICLES, SELECTED_EVS, SCENARIO_PARAMS) + f"""
+SELECT p.scenario_id, {DIM_EV_COLS} FROM selected_evs, params p WHERE vehicle_id IS NOT NULL"""
+
+EV_GROWTH_MONTH_OVER_MONTH_SQL = _with(VEHICLES, STATIONS, DEMAND) + """
+SELECT d.tla_name, d.month_date,
+    CAST(d.cumulative_bev_count + d.cumulative_phev_count AS BIGINT) AS ev_fleet,
+    CAST(p.cumulative_bev_count + p.cumulative_phev_count AS BIGINT) AS previous_fleet,
+    CAST(d.new_bev_count + d.new_phev_count AS BIGINT) AS new_evs,
+    CASE WHEN p.cumulative_bev_count + p.cumulative_phev_count <> 0 THEN
+        ((d.cumulative_bev_count + d.cumulative_phev_count) - (p.cumulative_bev_count + p.cumulative_phev_count))
+        / (p.cumulative_bev_count + p.cumulative_phev_count) END AS growth
+FROM demand d
+LEFT JOIN demand p ON p.tla_name = d.tla_name AND p.month_date = CAST(d.month_date - INTERVAL 1 MONTH AS DATE)"""
+
+YEARLY_SUPPLY_DEMAND_ROLLUP_SQL = _with(*_RATE_INPUTS, rate()) + """
+SELECT level, tla_name, year, month_rows, demand_kwh, supply_kwh,
+    CASE WHEN demand_kwh > 0 THEN CAST(CAST(
+        (CAST(supply_kwh * 100 AS HUGEINT) * 1000000 * 2 + CAST(demand_kwh * 100 AS HUGEINT))
+        // (2 * CAST(demand_kwh * 100 AS HUGEINT)) AS DECIMAL(38, 0)) / 1000000 AS DECIMAL(18, 6)) END AS ratio
+FROM (
+    SELECT CASE WHEN grouping(tla_name) = 1 THEN 'all' WHEN grouping(year(month_date)) = 1 THEN 'region' ELSE 'region_year' END AS level,
+        tla_name, CAST(year(month_date) AS INTEGER) AS year, count(*) AS month_rows,
+        CAST(sum(estimated_ev_demand_kwh) AS DECIMAL(30, 2)) AS demand_kwh,
+        CAST(sum(monthly_theoretical_output_kwh) AS DECIMAL(30, 2)) AS supply_kwh
+    FROM rate
+    GROUP BY ROLLUP (tla_name, year(month_date))
+) WHERE month_rows > 0"""
+
+REFERENCE_SQL.update(
+    {
+        "scenario_demand": SCENARIO_DEMAND_SQL,
+        "demand_as_of_load_cutoff": DEMAND_AS_OF_LOAD_CUTOFF_SQL,
+        "scenario_supply_demand_rate": SCENARIO_SUPPLY_DEMAND_RATE_SQL,
+        "rebuild_with_assumptions": REBUILD_WITH_ASSUMPTIONS_SQL,
+        "dim_ev": DIM_EV_SQL,
+        "scenario_dim_ev": SCENARIO_DIM_EV_SQL,
+        "ev_growth_month_over_month": EV_GROWTH_MONTH_OVER_MONTH_SQL,
+        "yearly_supply_demand_rollup": YEARLY_SUPPLY_DEMAND_ROLLUP_SQL,
+        "build_charging_mart": FCT_MISMATCH_SQL,
+        "stream_station_feed": UPSERT_STATION_FEED_SQL,
+    }
+)
+
+
+def _check_rows(model: str, table: str, rules: list[tuple]) -> str:
+    """One SELECT per declared check of ``table`` (a CTE name), unioned."""
+    parts = []
+    for rule in rules:
+        col, kind = rule[0], rule[1]
+        head = f"SELECT '{model}' AS model, '{col}' AS column_name, '{kind}' AS rule, "
+        if kind == "not_null":
+            parts.append(head + f"CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) AS failures FROM {table}")
+        elif kind == "unique":
+            parts.append(
+                head + f"CAST((SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
+                f"GROUP BY {col} HAVING count(*) > 1)) AS BIGINT) AS failures"
+            )
+        elif kind == "accepted_values":
+            values = ", ".join(repr(v) if isinstance(v, str) else str(v) for v in rule[2])
+            parts.append(
+                head + f"CAST(count(DISTINCT {col}) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN ({values})) "
+                f"AS BIGINT) AS failures FROM {table}"
+            )
+        else:
+            parent, pcol = rule[2], rule[3]
+            parts.append(
+                head + f"CAST(count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN "
+                f"(SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS BIGINT) AS failures FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _nn(*cols):
+    return [(c, "not_null") for c in cols]
+
+
+def _uq(*cols):
+    return [(c, "unique") for c in cols]
+
+
+_FLAGS = r"""
+flags AS (
+    SELECT connector_config_id, first_operational_month,
+        CASE WHEN connector_status = 'OPERATIVE' THEN 1 ELSE 0 END AS active_connector,
+        CASE WHEN connector_status = 'INOPERATIVE' THEN 1 ELSE 0 END AS negative_connector,
+        CASE WHEN connector_status = 'UNKNOWN' THEN 1 ELSE 0 END AS unknown_status
+    FROM connectors
+)"""
+
+_DIM_CONNECTOR = r"""
+dim_connector AS (
+    SELECT md5(c.connector_config_id) AS connector_key, c.*, a.station_global_id, a.tla_name_key
+    FROM connectors c LEFT JOIN assignments a ON c.station_id = a.station_id
+)"""
+
+_DIM_EV = (
+    r"""
+dim_ev AS (
+    SELECT """
+    + DIM_EV_COLS
+    + r"""
+    FROM selected_evs, (SELECT CAST(61.30 AS DECIMAL(10, 2)) AS cap, CAST(0.5 AS DECIMAL(10, 4)) AS fac,
+        CAST(800 AS DECIMAL(10, 2)) AS dist, CAST(400 AS DECIMAL(10, 2)) AS rng) p
+    WHERE vehicle_id IS NOT NULL
+)"""
+)
+
+_FULL_SPINE = r"""
+full_spine AS (
+    SELECT month_date, last_day(month_date) AS month_end_date,
+        year(month_date) * 100 + month(month_date) AS month_key,
+        year(month_date) AS year_number, month(month_date) AS month_number
+    FROM spine
+)"""
+
+_DEMAND_OUT = r"""
+demand_out AS (
+    SELECT *, CAST(61.30 AS DECIMAL(10, 2)) AS assumed_bev_battery_capacity_kwh,
+        CAST(0.5 AS DECIMAL(10, 4)) AS assumed_phev_capacity_factor,
+        CAST(800 AS DECIMAL(10, 2)) AS assumed_monthly_distance_km,
+        CAST(400 AS DECIMAL(10, 2)) AS assumed_range_per_charge_km,
+        CAST(0.90 AS DECIMAL(10, 4)) AS assumed_charging_efficiency,
+        CAST(1.0 AS DECIMAL(10, 4)) AS assumed_public_charging_share
+    FROM demand
+)"""
+
+_ALL_INPUTS = (
+    *_RATE_INPUTS, rate(), _FLAGS, _DIM_CONNECTOR, SELECTED_EVS, _DIM_EV, _FULL_SPINE, _DEMAND_OUT
+)
+
+CHECKS = {
+    "station_quality_checks": (
+        "stage_charging_stations", "stations",
+        _nn("station_id", "latitude", "longitude", "first_operation_date", "station_global_id",
+            "first_operational_month", "point_lon") + _uq("station_id", "station_global_id"),
+    ),
+    "vehicle_quality_checks": ("stage_vehicle_register", "vehicles", _nn("vehicle_id") + _uq("vehicle_id")),
+    "connector_quality_checks": (
+        "explode_connector_groups", "connectors",
+        _nn("connector_config_id", "station_id", "first_operational_month", "connector_group_number",
+            "connector_raw", "current_type", "power_kw", "connector_type", "connector_status",
+            "connector_count") + _uq("connector_config_id"),
+    ),
+    "status_flag_quality_checks": (
+        "connector_status_flags", "flags",
+        _nn("connector_config_id", "first_operational_month", "active_connector", "negative_connector",
+            "unknown_status") + _uq("connector_config_id")
+        + [(c, "accepted_values", [0, 1]) for c in ("active_connector", "negative_connector", "unknown_status")],
+    ),
+    "region_assignment_quality_checks": (
+        "assign_station_regions", "assignments",
+        _nn("station_id", "station_global_id", "mapping_status") + _uq("station_id", "station_global_id")
+        + [("mapping_status", "accepted_values", ["MATCHED", "UNMATCHED"]),
+           ("tla_code", "relationships", "regions", "tla_code")],
+    ),
+    "ev_quality_checks": (
+        "select_evs", "selected_evs",
+        _nn("vehicle_id", "first_registration_month_date", "ev_type") + _uq("vehicle_id")
+        + [("motive_power", "accepted_values", ["ELECTRIC", "PLUGIN PETROL HYBRID"]),
+           ("ev_type", "accepted_values", ["BEV", "PHEV"])],
+    ),
+    "spine_quality_checks": (
+        "month_spine", "full_spine",
+        _nn("month_date", "month_end_date", "month_key", "year_number", "month_number")
+        + _uq("month_date", "month_end_date", "month_key")
+        + [("month_number", "accepted_values", list(range(1, 13)))],
+    ),
+    "supply_quality_checks": (
+        "monthly_supply", "supply",
+        _nn("tla_name", "month_date", "station_count", "active_connector_count", "monthly_theoretical_output_kwh"),
+    ),
+    "demand_quality_checks": (
+        "monthly_demand", "demand_out",
+        _nn("tla_name", "month_date", "new_bev_count", "new_phev_count", "cumulative_bev_count",
+            "cumulative_phev_count", "cumulative_bev_equivalent_count", "new_ev_demand_kwh",
+            "estimated_ev_demand_kwh", "assumed_bev_battery_capacity_kwh", "assumed_phev_capacity_factor",
+            "assumed_monthly_distance_km", "assumed_range_per_charge_km", "assumed_charging_efficiency",
+            "assumed_public_charging_share"),
+    ),
+    "rate_quality_checks": ("supply_demand_rate", "rate", _nn("rate_sk", "tla_name", "month_date") + _uq("rate_sk")),
+    "dim_connector_quality_checks": (
+        "dim_connector", "dim_connector",
+        _nn("connector_key", "connector_config_id", "station_id") + _uq("connector_key", "connector_config_id"),
+    ),
+    "dim_ev_quality_checks": (
+        "dim_ev", "dim_ev",
+        _nn("vehicle_id", "ev_type", "first_registration_month_date", "first_registration_year",
+            "first_registration_month", "assumed_bev_battery_capacity_kwh", "assumed_phev_capacity_factor",
+            "assumed_monthly_distance_km", "assumed_range_per_charge_km", "vehicle_capacity_factor",
+            "assumed_battery_capacity_kwh") + _uq("vehicle_id") + [("ev_type", "accepted_values", ["BEV", "PHEV"])],
+    ),
+}
+
+for _name, (_model, _table, _rules) in CHECKS.items():
+    if _name == "spine_quality_checks":
+        continue
+    REFERENCE_SQL[_name] = _with(*_ALL_INPUTS) + "\n" + _check_rows(_model, _table, _rules)
+
+DATA_QUALITY_REPORT_SQL = (
+    _with(*_ALL_INPUTS)
+    + "\nSELECT *, failures = 0 AS passed FROM (\n"
+    + "\nUNION ALL\n".join(_check_rows(m, t, r) for m, t, r in CHECKS.values())
+    + "\n)"
+)
+REFERENCE_SQL["data_quality_report"] = DATA_QUALITY_REPORT_SQL
