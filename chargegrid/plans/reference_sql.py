@@ -903,3 +903,92 @@ DATA_QUALITY_REPORT_SQL = (
     + "\n)"
 )
 REFERENCE_SQL["data_quality_report"] = DATA_QUALITY_REPORT_SQL
+
+
+# Region assignment of the current station table.
+CURRENT_ASSIGNMENTS = (
+    ASSIGNMENTS.replace("FROM stations", "FROM current_stations")
+    .replace("station_points", "cur_points")
+    .replace("edge_tests", "cur_edge_tests")
+    .replace("covered_rows", "cur_covered_rows")
+    .replace("covered AS", "cur_covered AS")
+    .replace("FROM covered", "FROM cur_covered")
+    .replace("assignments AS", "cur_assignments AS")
+)
+
+_CURRENT_GEO = (STATIONS, CURRENT_STATIONS, REGIONS, CURRENT_ASSIGNMENTS, connectors(src="current_stations"))
+
+MEDIAN_OPERATIVE_POWER_BY_REGION_SQL = _with(*_CURRENT_GEO) + """
+SELECT coalesce(a.tla_name_key, 'UNMATCHED') AS region, count(*) AS value_count,
+    min(c.power_kw) AS min_kw, CAST(median(c.power_kw) AS DOUBLE) AS median_kw, max(c.power_kw) AS max_kw
+FROM connectors c LEFT JOIN cur_assignments a ON a.station_id = c.station_id
+WHERE c.connector_status = 'OPERATIVE' AND c.power_kw IS NOT NULL
+GROUP BY 1"""
+
+CONNECTOR_TYPE_MIX_BY_REGION_SQL = _with(*_CURRENT_GEO) + """
+SELECT coalesce(a.tla_name_key, 'UNMATCHED') AS region, c.current_type, c.connector_type,
+    count(*) AS group_count, CAST(sum(coalesce(c.connector_count, 1)) AS BIGINT) AS connector_total
+FROM connectors c LEFT JOIN cur_assignments a ON a.station_id = c.station_id
+GROUP BY 1, 2, 3"""
+
+STATION_OPENINGS_BY_REGION_YEAR_SQL = _with(*_CURRENT_GEO) + """
+SELECT region, opening_year, new_stations,
+    CAST(sum(new_stations) OVER (PARTITION BY region ORDER BY opening_year) AS BIGINT) AS stations_to_date
+FROM (
+    SELECT coalesce(a.tla_name_key, 'UNMATCHED') AS region, CAST(year(s.first_operation_date) AS INTEGER) AS opening_year,
+        count(DISTINCT s.station_id) AS new_stations
+    FROM current_stations s LEFT JOIN cur_assignments a ON a.station_id = s.station_id
+    WHERE s.first_operation_date IS NOT NULL
+    GROUP BY 1, 2
+)"""
+
+NEAREST_STATION_DISTANCE_SQL = _with(STATIONS, CURRENT_STATIONS) + """
+SELECT station_id, nearest_station_id, distance_km FROM (
+    SELECT a.station_id, b.station_id AS nearest_station_id,
+        2 * 6371.0088 * asin(least(1.0, sqrt(
+            pow(sin((radians(CAST(b.point_lat AS DOUBLE)) - radians(CAST(a.point_lat AS DOUBLE))) / 2), 2)
+            + cos(radians(CAST(a.point_lat AS DOUBLE))) * cos(radians(CAST(b.point_lat AS DOUBLE)))
+              * pow(sin((radians(CAST(b.point_lon AS DOUBLE)) - radians(CAST(a.point_lon AS DOUBLE))) / 2), 2)))) AS distance_km
+    FROM current_stations a JOIN current_stations b ON a.station_id <> b.station_id
+    WHERE a.point_lon IS NOT NULL AND b.point_lon IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY a.station_id ORDER BY distance_km, b.station_id) = 1
+)"""
+
+CONNECTOR_STATUS_CHANGES_SQL = _with(
+    STATIONS.replace("FROM charging_station", "FROM (SELECT DISTINCT station_cols, loaded_at FROM charging_station)")
+) + r""",
+ordered AS (
+    SELECT station_id, loaded_at, connector_list_raw,
+        row_number() OVER (PARTITION BY station_id ORDER BY loaded_at, station_cols) AS rec
+    FROM stations WHERE station_id IS NOT NULL
+), parts AS (
+    SELECT *, string_split(connector_list_raw, '},{') AS p FROM ordered WHERE connector_list_raw IS NOT NULL
+), g AS (
+    SELECT station_id, loaded_at, rec, pos,
+        upper(nullif(trim(replace(lower(split_part(trim(trim(p[pos]), '{}'), ',', 4)), 'status:', '')), '')) AS status
+    FROM parts, unnest(range(1, len(p) + 1)) AS t(pos)
+)
+SELECT c.station_id, CAST(c.pos AS INTEGER) AS connector_group_number, c.loaded_at,
+    p.loaded_at AS previous_loaded_at, p.status AS previous_status, c.status AS new_status
+FROM g c JOIN g p ON p.station_id = c.station_id AND p.rec = c.rec - 1 AND p.pos = c.pos
+WHERE c.status IS DISTINCT FROM p.status"""
+
+STREAM_VEHICLE_REGISTER_SQL = _with(VEHICLES, CURRENT_VEHICLES) + """
+SELECT district_name AS tla_name, first_registration_month_date AS month_date,
+    count(*) FILTER (WHERE motive_power = 'ELECTRIC') AS bev_count,
+    count(*) FILTER (WHERE motive_power = 'PLUGIN PETROL HYBRID') AS phev_count
+FROM current_vehicles
+WHERE motive_power IN ('ELECTRIC', 'PLUGIN PETROL HYBRID')
+  AND district_name IS NOT NULL AND first_registration_month_date IS NOT NULL
+GROUP BY 1, 2"""
+
+REFERENCE_SQL.update(
+    {
+        "median_operative_power_by_region": MEDIAN_OPERATIVE_POWER_BY_REGION_SQL,
+        "connector_type_mix_by_region": CONNECTOR_TYPE_MIX_BY_REGION_SQL,
+        "station_openings_by_region_year": STATION_OPENINGS_BY_REGION_YEAR_SQL,
+        "nearest_station_distance": NEAREST_STATION_DISTANCE_SQL,
+        "connector_status_changes": CONNECTOR_STATUS_CHANGES_SQL,
+        "stream_vehicle_register": STREAM_VEHICLE_REGISTER_SQL,
+    }
+)
