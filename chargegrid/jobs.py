@@ -55,6 +55,10 @@ class Build:
     def connectors(self, power_scale: int = 0) -> DataFrame:
         return conn.explode_connector_groups(self.stations(), power_scale)
 
+    def connector_table(self) -> DataFrame:
+        """Connector groups, checkpointed for queries that read them several times."""
+        return self._once("connectors", lambda: self.connectors())
+
     def assignments(self) -> DataFrame:
         return self._once(
             "assignments",
@@ -68,15 +72,21 @@ class Build:
         return _spine(self.spark, DEFAULT_CALENDAR.start, DEFAULT_CALENDAR.end)
 
     def supply(self, options: SupplyOptions = SupplyOptions()) -> DataFrame:
-        return supply.monthly_supply(
-            self.connectors(options.power_scale), self.stations(), self.assignments(), options
+        return self._once(
+            f"supply-{options}",
+            lambda: supply.monthly_supply(
+                self.connectors(options.power_scale), self.stations(), self.assignments(), options
+            ),
         )
 
     def demand(self) -> DataFrame:
-        return dem.monthly_demand(self.vehicles(), self.stations())
+        return self._once("demand", lambda: dem.monthly_demand(self.vehicles(), self.stations()))
 
     def rate(self, options: SupplyOptions = SupplyOptions()) -> DataFrame:
-        return rate.supply_demand_rate(self.boundaries(), self.demand(), self.supply(options))
+        return self._once(
+            f"rate-{options}",
+            lambda: rate.supply_demand_rate(self.boundaries(), self.demand(), self.supply(options)),
+        )
 
     def scenarios(self) -> DataFrame:
         return read_demand_assumptions(self.spark, table_path(self.data_dir, "demand_assumptions"))
@@ -385,9 +395,7 @@ def ev_growth_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def evs_per_operative_connector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative EVs per operative connector group per region-month."""
     b = Build(spark, data_dir)
-    d, s = b.demand(), b.supply()
-    r = rate.supply_demand_rate(b.boundaries(), d, s)
-    return analytics.evs_per_operative_connector(r, d, s)
+    return analytics.evs_per_operative_connector(b.rate(), b.demand(), b.supply())
 
 
 # Data checks
@@ -399,9 +407,9 @@ def _checks(b: Build, which: str) -> DataFrame:
     if which == "vehicles":
         return checks.vehicle_checks(b.vehicles())
     if which == "connectors":
-        return checks.connector_checks(b.connectors())
+        return checks.connector_checks(b.connector_table())
     if which == "flags":
-        return checks.status_flag_checks(conn.connector_status_flags(b.connectors()))
+        return checks.status_flag_checks(conn.connector_status_flags(b.connector_table()))
     if which == "assignments":
         return checks.region_assignment_checks(
             b.assignments(), staging.stage_region_boundaries(b.feeds.boundaries)
@@ -417,7 +425,7 @@ def _checks(b: Build, which: str) -> DataFrame:
     if which == "rate":
         return checks.rate_checks(b.rate())
     if which == "dim_connector":
-        return checks.dim_connector_checks(marts.dim_connector(b.connectors(), b.assignments()))
+        return checks.dim_connector_checks(marts.dim_connector(b.connector_table(), b.assignments()))
     if which == "dim_ev":
         return checks.dim_ev_checks(marts.dim_ev(b.evs()))
     raise ValueError(which)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.config import DEFAULT_CALENDAR, Calendar, SupplyOptions
+from chargegrid.operators.materialize import materialize
 from chargegrid.operators.timeseries import month_sequence, running_sum
 
 SUPPLY_COLUMNS = [
@@ -74,7 +75,10 @@ def monthly_supply(
         .agg(F.count(F.lit(1)).alias("n_region_rows"))
     )
     start, end = F.lit(calendar.start), F.lit(calendar.end)
-    joined = (
+    # One row per (station, region, first month) with its weight: small (it
+    # grows with distinct stations, not with feed rows) and read three times
+    # below, so it is checkpointed once.
+    joined = materialize(
         per_station.join(station_months, "station_id")
         .join(station_regions, "station_id", "left")
         .where(F.col("first_operational_month") <= end)
