@@ -49,6 +49,10 @@ class Build:
     def vehicles(self) -> DataFrame:
         return staging.stage_vehicle_register(self.feeds.vehicles)
 
+    def vehicles_with_load(self) -> DataFrame:
+        """Staged register rows keeping ``loaded_at``."""
+        return staging.parse_vehicle_feed(self.feeds.vehicles)
+
     def boundaries(self) -> DataFrame:
         return staging.parse_region_boundaries(self.feeds.boundaries)
 
