@@ -1,4 +1,4 @@
-"""Reference SQL of the queries that plain SQL can state, for DuckDB.
+"""Plain SQL restatements of the queries that SQL can state, for DuckDB.
 
 Each ``.sql`` file lies beside the model it checks and is named after the
 query it computes; the tables are views named after the raw feeds.
@@ -11,10 +11,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def plain_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw feed views."""
-    from chargegrid.plans.reference_sql import REFERENCE_SQL
+    from chargegrid.plans.plain_sql import PLAIN_SQL
 
     out = {p.stem: p.read_text() for p in sorted(_HERE.glob("plans/sql/*.sql"))}
-    out.update(REFERENCE_SQL)
+    out.update(PLAIN_SQL)
     return out

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the models that involve regions, supply and
+"""Plain SQL (DuckDB) for the models that involve regions, supply and
 the comparison.
 
 These restate each query as the plain relational definition — range joins
@@ -390,7 +390,7 @@ LEFT JOIN (SELECT upper(trim(tla_name)) AS tla_name, month_date, sum(active_conn
            FROM supply GROUP BY 1, 2) s
     ON s.tla_name = r.tla_name AND s.month_date = r.month_date"""
 
-REFERENCE_SQL = {
+PLAIN_SQL = {
     "stage_region_boundaries": STAGE_REGION_BOUNDARIES_SQL,
     "assign_station_regions": ASSIGN_STATION_REGIONS_SQL,
     "matched_stations": MATCHED_STATIONS_SQL,
@@ -545,7 +545,7 @@ LEFT JOIN (SELECT station_id, count(*) AS n FROM connectors WHERE connector_stat
 WHERE point_lon IS NOT NULL AND point_lat IS NOT NULL
 GROUP BY 1, 2"""
 
-REFERENCE_SQL.update(
+PLAIN_SQL.update(
     {
         "upsert_vehicle_register": UPSERT_VEHICLE_REGISTER_SQL,
         "upsert_station_feed": UPSERT_STATION_FEED_SQL,
@@ -726,7 +726,7 @@ FROM (
     GROUP BY ROLLUP (tla_name, year(month_date))
 ) WHERE month_rows > 0"""
 
-REFERENCE_SQL.update(
+PLAIN_SQL.update(
     {
         "scenario_demand": SCENARIO_DEMAND_SQL,
         "demand_as_of_load_cutoff": DEMAND_AS_OF_LOAD_CUTOFF_SQL,
@@ -894,7 +894,7 @@ CHECKS = {
 for _name, (_model, _table, _rules) in CHECKS.items():
     if _name == "spine_quality_checks":
         continue
-    REFERENCE_SQL[_name] = _with(*_ALL_INPUTS) + "\n" + _check_rows(_model, _table, _rules)
+    PLAIN_SQL[_name] = _with(*_ALL_INPUTS) + "\n" + _check_rows(_model, _table, _rules)
 
 DATA_QUALITY_REPORT_SQL = (
     _with(*_ALL_INPUTS)
@@ -902,7 +902,7 @@ DATA_QUALITY_REPORT_SQL = (
     + "\nUNION ALL\n".join(_check_rows(m, t, r) for m, t, r in CHECKS.values())
     + "\n)"
 )
-REFERENCE_SQL["data_quality_report"] = DATA_QUALITY_REPORT_SQL
+PLAIN_SQL["data_quality_report"] = DATA_QUALITY_REPORT_SQL
 
 
 # Region assignment of the current station table.
@@ -982,7 +982,7 @@ WHERE motive_power IN ('ELECTRIC', 'PLUGIN PETROL HYBRID')
   AND district_name IS NOT NULL AND first_registration_month_date IS NOT NULL
 GROUP BY 1, 2"""
 
-REFERENCE_SQL.update(
+PLAIN_SQL.update(
     {
         "median_operative_power_by_region": MEDIAN_OPERATIVE_POWER_BY_REGION_SQL,
         "connector_type_mix_by_region": CONNECTOR_TYPE_MIX_BY_REGION_SQL,

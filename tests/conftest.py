@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from chargegrid.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from chargegrid.session import local_session
+
     s = local_session(cores="4", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     yield s
