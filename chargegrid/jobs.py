@@ -95,6 +95,28 @@ class Build:
     def scenarios(self) -> DataFrame:
         return read_demand_assumptions(self.spark, table_path(self.data_dir, "demand_assumptions"))
 
+    def current_stations(self) -> DataFrame:
+        """Latest readable record of every station id (checkpointed)."""
+        return self._once(
+            "current_stations",
+            lambda: feeds.current_stations(feeds.station_versions(self.feeds.stations)),
+        )
+
+    def current_vehicles(self) -> DataFrame:
+        """Latest record of every vehicle id."""
+        return feeds.current_vehicles(feeds.vehicle_versions(self.feeds.vehicles))
+
+    def current_groups(self) -> DataFrame:
+        """Connector groups of the current stations."""
+        return conn.explode_connector_groups(self.current_stations())
+
+    def current_assignments(self) -> DataFrame:
+        """Region assignment of the current stations (checkpointed)."""
+        return self._once(
+            "current_assignments",
+            lambda: regions.assign_station_regions(self.current_stations(), self.boundaries()),
+        )
+
 
 # Staging
 
@@ -259,22 +281,18 @@ def fct_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feed management
 
 
-def _current_stations(b: Build) -> DataFrame:
-    return b._once("current_stations", lambda: feeds.current_stations(feeds.station_versions(b.feeds.stations)))
 
 
-def _current_vehicles(b: Build) -> DataFrame:
-    return feeds.current_vehicles(feeds.vehicle_versions(b.feeds.vehicles))
 
 
 def upsert_vehicle_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current register: the latest record of each vehicle id."""
-    return _current_vehicles(Build(spark, data_dir))
+    return Build(spark, data_dir).current_vehicles()
 
 
 def upsert_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current station table: the latest readable record of each station id."""
-    return _current_stations(Build(spark, data_dir))
+    return Build(spark, data_dir).current_stations()
 
 
 def quarantine_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,32 +318,25 @@ def connector_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports on current tables
 
 
-def _current_groups(b: Build) -> DataFrame:
-    return conn.explode_connector_groups(_current_stations(b))
 
 
-def _current_assignments(b: Build) -> DataFrame:
-    return b._once(
-        "current_assignments",
-        lambda: regions.assign_station_regions(_current_stations(b), b.boundaries()),
-    )
 
 
 def median_operative_power_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and extremes of operative power per region."""
     b = Build(spark, data_dir)
-    return analytics.median_operative_power_by_region(_current_groups(b), _current_assignments(b))
+    return analytics.median_operative_power_by_region(b.current_groups(), b.current_assignments())
 
 
 def approx_power_percentiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate power percentiles per region."""
     b = Build(spark, data_dir)
-    return analytics.approx_power_percentiles_by_region(_current_groups(b), _current_assignments(b))
+    return analytics.approx_power_percentiles_by_region(b.current_groups(), b.current_assignments())
 
 
 def approx_distinct_models_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct make/model pairs per region."""
-    return analytics.approx_distinct_models_by_region(_current_vehicles(Build(spark, data_dir)))
+    return analytics.approx_distinct_models_by_region(Build(spark, data_dir).current_vehicles())
 
 
 def approx_distinct_vehicles_by_load_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,40 +348,40 @@ def approx_distinct_vehicles_by_load_month(spark: SparkSession, data_dir: str) -
 def station_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations and operative groups per tenth-of-a-degree cell."""
     b = Build(spark, data_dir)
-    return analytics.station_density_grid(_current_stations(b), _current_groups(b))
+    return analytics.station_density_grid(b.current_stations(), b.current_groups())
 
 
 def ev_share_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """EV share of new registrations per region and month."""
-    return analytics.ev_share_by_region_month(_current_vehicles(Build(spark, data_dir)))
+    return analytics.ev_share_by_region_month(Build(spark, data_dir).current_vehicles())
 
 
 def fleet_mix_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles by region, registration year and motive power."""
-    return analytics.fleet_mix_by_region_year(_current_vehicles(Build(spark, data_dir)))
+    return analytics.fleet_mix_by_region_year(Build(spark, data_dir).current_vehicles())
 
 
 def ev_model_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten EV models per registration year."""
-    return analytics.ev_model_popularity(_current_vehicles(Build(spark, data_dir)))
+    return analytics.ev_model_popularity(Build(spark, data_dir).current_vehicles())
 
 
 def operator_connector_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations and operative capacity per operator."""
     b = Build(spark, data_dir)
-    return analytics.operator_connector_share(_current_stations(b), _current_groups(b))
+    return analytics.operator_connector_share(b.current_stations(), b.current_groups())
 
 
 def connector_type_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connector groups and connectors per region and type."""
     b = Build(spark, data_dir)
-    return analytics.connector_type_mix_by_region(_current_groups(b), _current_assignments(b))
+    return analytics.connector_type_mix_by_region(b.current_groups(), b.current_assignments())
 
 
 def station_openings_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """New stations per region and year with a running total."""
     b = Build(spark, data_dir)
-    return analytics.station_openings_by_region_year(_current_stations(b), _current_assignments(b))
+    return analytics.station_openings_by_region_year(b.current_stations(), b.current_assignments())
 
 
 # Reports on the comparison
@@ -591,7 +602,7 @@ def stream_registrations_with_watermark(spark: SparkSession, data_dir: str) -> D
 
 def nearest_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current station's nearest other station and the distance (km)."""
-    st = _current_stations(Build(spark, data_dir))
+    st = Build(spark, data_dir).current_stations()
     return proximity.nearest_neighbour(st, "station_id", "point_lat", "point_lon").select(
         "station_id", F.col("nearest_id").alias("nearest_station_id"), "distance_km"
     )
@@ -599,7 +610,7 @@ def nearest_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charging_hub_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stations grouped into hubs of stations within 0.01 degree."""
-    st = _current_stations(Build(spark, data_dir))
+    st = Build(spark, data_dir).current_stations()
     return proximity.close_components(st, "station_id", "point_lon", "point_lat").select(
         "station_id", F.col("component_id").alias("hub_id"), F.col("component_size").alias("hub_size")
     )
@@ -612,8 +623,8 @@ def connector_status_imputation(spark: SparkSession, data_dir: str) -> DataFrame
     """Predicted status of connector groups with Unknown status; the held-out
     accuracy is published beside the predictions."""
     b = Build(spark, data_dir)
-    st = _current_stations(b)
-    result = models.connector_status_imputation(conn.explode_connector_groups(st), st, _current_assignments(b))
+    st = b.current_stations()
+    result = models.connector_status_imputation(conn.explode_connector_groups(st), st, b.current_assignments())
     publish_table(result.accuracy, _mart_root(spark, "model_reports"), "connector_status_imputation_accuracy")
     return result.predictions
 
@@ -621,16 +632,16 @@ def connector_status_imputation(spark: SparkSession, data_dir: str) -> DataFrame
 def motive_power_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted motive power of current vehicles where it is missing; the
     held-out accuracy is published beside the predictions."""
-    result = models.motive_power_imputation(_current_vehicles(Build(spark, data_dir)))
+    result = models.motive_power_imputation(Build(spark, data_dir).current_vehicles())
     publish_table(result.accuracy, _mart_root(spark, "model_reports"), "motive_power_imputation_accuracy")
     return result.predictions
 
 
 def station_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stations clustered into service areas."""
-    return models.station_clusters_kmeans(_current_stations(Build(spark, data_dir)))
+    return models.station_clusters_kmeans(Build(spark, data_dir).current_stations())
 
 
 def ev_registration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month forecast of new EV registrations per region."""
-    return models.ev_registration_forecast(_current_vehicles(Build(spark, data_dir)))
+    return models.ev_registration_forecast(Build(spark, data_dir).current_vehicles())

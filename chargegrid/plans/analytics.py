@@ -250,7 +250,8 @@ def yearly_supply_demand_rollup(rate: DataFrame) -> DataFrame:
     level = F.when(F.col("gid") == 0, F.lit("region_year")).when(F.col("gid") == 1, F.lit("region")).otherwise(
         F.lit("all")
     )
-    return g.select(
+    # An empty comparison gives no rows at all, not an empty grand total.
+    return g.where(F.col("month_rows") > 0).select(
         level.alias("level"),
         "tla_name",
         F.col("year").cast("int").alias("year"),

@@ -3,7 +3,6 @@ to a plain per-id choice computed in Python."""
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from chargegrid import jobs

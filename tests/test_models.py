@@ -13,8 +13,8 @@ from chargegrid.plans import models
 
 def test_status_imputation_beats_majority_on_held_out_groups(spark, data_root):
     b = jobs.Build(spark, os.path.join(data_root, "sf0.01"))
-    st = jobs._current_stations(b)
-    result = models.connector_status_imputation(conn.explode_connector_groups(st), st, jobs._current_assignments(b))
+    st = b.current_stations()
+    result = models.connector_status_imputation(conn.explode_connector_groups(st), st, b.current_assignments())
     acc = result.accuracy.first()
     assert acc.holdout_rows > 0
     assert acc.accuracy >= acc.majority_accuracy
@@ -25,7 +25,7 @@ def test_status_imputation_beats_majority_on_held_out_groups(spark, data_root):
 
 def test_motive_power_imputation_beats_majority(spark, data_root):
     b = jobs.Build(spark, os.path.join(data_root, "sf0.01"))
-    cur = jobs._current_vehicles(b)
+    cur = b.current_vehicles()
     result = models.motive_power_imputation(cur)
     acc = result.accuracy.first()
     assert acc.accuracy >= acc.majority_accuracy

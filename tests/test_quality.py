@@ -1,6 +1,5 @@
 """Quality rules on rows with planted violations."""
 
-from pyspark.sql import functions as F
 
 from chargegrid.operators.quality import accepted_values, not_null, relationships, run_checks, unique
 

@@ -9,8 +9,8 @@ from chargegrid.plans import analytics, connectors
 
 def _values(spark, data_dir):
     b = jobs.Build(spark, data_dir)
-    groups = connectors.explode_connector_groups(jobs._current_stations(b))
-    vals = analytics.operative_power_by_region(groups, jobs._current_assignments(b)).collect()
+    groups = connectors.explode_connector_groups(b.current_stations())
+    vals = analytics.operative_power_by_region(groups, b.current_assignments()).collect()
     by = {}
     for r in vals:
         by.setdefault(r.region, []).append(r.power_kw)

@@ -4,7 +4,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from chargegrid import jobs
 from chargegrid.plans import regions, staging
