@@ -1,29 +1,24 @@
 """Cut lineage at a stage boundary.
 
 A result used by several later steps (for example by a scalar subquery and
-by the main plan) is written once with a reliable ``checkpoint`` into the
-shared folder named by ``spark.checkpoint.dir``; later steps read the
-written rows instead of recomputing the whole upstream plan, and a lost
-executor does not force a recomputation either.
+by the main plan) is written once as a Parquet table in the shared folder
+named by ``spark.checkpoint.dir``; later steps read the written rows
+instead of recomputing the whole upstream plan, and a lost executor does
+not force a recomputation either.  Each call writes a new folder.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 
 from chargegrid.session import shared_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` into the shared checkpoint folder.
-
-    The rows are cached while the checkpoint is written, so the upstream
-    plan runs once rather than once for the action and again for the write.
-    """
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    """Write ``df`` once into the shared folder and return a reader of it."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
