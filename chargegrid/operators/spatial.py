@@ -51,6 +51,17 @@ def _band(y, band_deg: float):
     return F.floor(y / F.lit(band_deg)).cast("bigint")
 
 
+def band_height(edges: DataFrame) -> float:
+    """A latitude band height suited to the shapes: four times the mean
+    latitude span of an edge, within [0.0001, 1] degree.  Detailed shapes get
+    thin bands, so a point meets few edges; coarse shapes get thick bands, so
+    long edges are not listed in many bands."""
+    mean = edges.agg(F.avg(F.abs(F.col("y2") - F.col("y1")).cast("double"))).first()[0]
+    if mean is None:
+        return 0.1
+    return min(1.0, max(1e-4, 4 * mean))
+
+
 def covering_pairs(
     points: DataFrame,
     x: str,
@@ -58,15 +69,17 @@ def covering_pairs(
     shapes: DataFrame,
     shape_id: str,
     polygons: str,
-    band_deg: float = 0.1,
+    band_deg: float | None = None,
 ) -> DataFrame:
     """Distinct ``(x, y, shape_id)`` for every shape that covers a point.
 
     ``points`` may repeat coordinates; they are reduced to distinct points
     first, so a hot location costs one test.  Rows with a NULL coordinate
-    never match.
+    never match.  ``band_deg`` defaults to ``band_height`` of the edges.
     """
     edges = shape_edges(shapes, shape_id, polygons)
+    if band_deg is None:
+        band_deg = band_height(edges)
     banded = edges.withColumn(
         "band",
         F.explode(

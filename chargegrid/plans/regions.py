@@ -20,7 +20,7 @@ ASSIGNMENT_COLUMNS = [
 
 
 def assign_station_regions(
-    stations: DataFrame, boundaries: DataFrame, band_deg: float = 0.1
+    stations: DataFrame, boundaries: DataFrame, band_deg: float | None = None
 ) -> DataFrame:
     """One row per (station row, covering valid boundary row); a station with
     no point or no covering boundary keeps one row with NULL region columns.
