@@ -13,8 +13,8 @@ Components: with cells as wide as the link distance, all points of one cell
 are linked to each other, so the link graph reduces to a graph of cells.
 Two cells side by side are linked when their facing extremes are within
 the distance; diagonal neighbours are compared through their facing
-skylines only.  Connected cells are labelled by iterative minimum-label
-propagation on the small cell graph.
+skylines only.  Connected cells are labelled on the small cell graph by rounds
+of hooking to the least neighbouring root and pointer jumping.
 """
 
 from __future__ import annotations
@@ -141,6 +141,43 @@ def _skyline(df: DataFrame, x_desc: bool, y_desc: bool) -> DataFrame:
     return df.withColumn("keep", keep).where("keep").drop("keep")
 
 
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(u, root)``: every node with the least node of its component.
+
+    Each round hooks every node to the least root among its neighbours'
+    roots and then jumps pointers (root of root), so long chains shrink by
+    halves instead of one step per round.  Nodes and edges are DataFrames of
+    comparable node keys (``u``; ``u``, ``v`` with both directions listed).
+    """
+    parent = materialize(nodes.select("u", F.col("u").alias("root")))
+    while True:
+        nbr = (
+            edges.join(parent.withColumnRenamed("u", "v").withColumnRenamed("root", "vr"), "v")
+            .join(parent.withColumnRenamed("root", "ur"), "u")
+        )
+        # Hook: a node and its current root both take the least root seen
+        # across any edge of the node.
+        offers = nbr.groupBy("u").agg(F.min("vr").alias("o")).unionByName(
+            nbr.groupBy(F.col("ur").alias("u")).agg(F.min("vr").alias("o"))
+        )
+        hooked = (
+            parent.join(offers.groupBy("u").agg(F.min("o").alias("o")), "u", "left")
+            .select("u", F.least("root", F.coalesce("o", "root")).alias("root"))
+        )
+        # Jump: take the root of the root.
+        jumped = hooked.join(
+            hooked.select(F.col("u").alias("root"), F.col("root").alias("rr")), "root", "left"
+        ).select("u", F.least("root", F.coalesce("rr", "root")).alias("root"))
+        jumped = materialize(jumped)
+        changed = jumped.join(parent.withColumnRenamed("root", "old"), "u").where(
+            F.col("root") != F.col("old")
+        )
+        parent = jumped
+        if changed.isEmpty():
+            break
+    return parent
+
+
 def close_components(
     points: DataFrame, id_col: str, x: str, y: str, distance: str = "0.01", scale: int = 2
 ) -> DataFrame:
@@ -199,17 +236,13 @@ def close_components(
     )
     edges = side.unionByName(ne).unionByName(nw)
     edges = materialize(edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))))
-    labels = materialize(cells.select(F.struct("cx", "cy").alias("u"), "label"))
-    while True:
-        nbr = edges.join(labels.withColumnRenamed("u", "v"), "v").groupBy("u").agg(F.min("label").alias("nl"))
-        updated = labels.join(nbr, "u", "left").select(
-            "u", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("changed")
-        )
-        updated = materialize(updated)
-        if updated.where("changed").isEmpty():
-            labels = updated.drop("changed")
-            break
-        labels = updated.drop("changed")
+    parents = connected_components(
+        cells.select(F.struct("cx", "cy").alias("u")), edges
+    )
+    labels = parents.join(
+        cells.select(F.struct("cx", "cy").alias("u"), "label"), "u"
+    ).groupBy("root").agg(F.min("label").alias("label"))
+    labels = parents.join(labels, "root").select("u", "label")
     comp = pts.join(labels.select(F.col("u.cx").alias("cx"), F.col("u.cy").alias("cy"), "label"), ["cx", "cy"])
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "label").select(

@@ -44,3 +44,19 @@ def test_hubs_chain_across_cells(spark):
            for r in close_components(df, "station_id", "point_lon", "point_lat").collect()}
     assert all(got[i] == (1, 12) for i in range(1, 13))
     assert got[100] == (100, 1)
+
+
+def test_connected_components_on_a_long_path_and_a_ring(spark):
+    from chargegrid.operators.proximity import connected_components
+
+    # A 300-node path whose node keys run in a scrambled order, a 50-node
+    # ring and an isolated node.
+    path = [(i * 7919) % 1000 for i in range(300)]
+    ring = list(range(2000, 2050))
+    pairs = list(zip(path, path[1:])) + list(zip(ring, ring[1:] + ring[:1]))
+    nodes = spark.createDataFrame([(u,) for u in set(path) | set(ring) | {5000}], "u int")
+    edges = spark.createDataFrame(pairs + [(v, u) for u, v in pairs], "u int, v int")
+    got = {r.u: r.root for r in connected_components(nodes, edges).collect()}
+    assert all(got[u] == min(path) for u in path)
+    assert all(got[u] == 2000 for u in ring)
+    assert got[5000] == 5000
