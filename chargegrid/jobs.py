@@ -23,7 +23,7 @@ from chargegrid.plans import analytics, build, checks, feeds, marts, models, rat
 from chargegrid.session import shared_dir
 from chargegrid.streaming import feeds as streams
 from chargegrid.sources.feeds import read_demand_assumptions, read_feeds, table_path
-from chargegrid.sources.publish import publish_table
+from chargegrid.sources.publish import publish_table, read_table
 
 
 class Build:
@@ -285,19 +285,59 @@ def fct_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def _feed_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the current tables kept for one feed folder."""
+    import hashlib
+
+    return _mart_root(spark, f"current-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+
+
+def _previous(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    from chargegrid.sources.publish import latest_version
+
+    path = latest_version(spark, root, name)
+    return spark.read.parquet(path) if path else None
+
+
 def upsert_vehicle_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current register: the latest record of each vehicle id."""
-    return Build(spark, data_dir).current_vehicles()
+    """Merge the register feed into the current vehicle table (the latest
+    record of each vehicle id) and publish the new version; rows without a
+    readable id go to their own quarantine table.  Merging the same feed
+    again publishes the same rows."""
+    b = Build(spark, data_dir)
+    root = _feed_root(spark, data_dir)
+    merged = feeds.merge_vehicles(_previous(spark, root, "vehicle_register"), b.feeds.vehicles)
+    publish_table(merged, root, "vehicle_register")
+    publish_table(feeds.vehicle_quarantine(feeds.vehicle_versions(b.feeds.vehicles)), root, "vehicle_quarantine")
+    current = read_table(spark, root, "vehicle_register")
+    return current.select(*feeds.CURRENT_VEHICLE_COLUMNS)
 
 
 def upsert_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current station table: the latest readable record of each station id."""
-    return Build(spark, data_dir).current_stations()
+    """Merge the station feed into the current station table (the latest
+    readable record of each station id) and publish the new version;
+    unreadable records go to their own quarantine table."""
+    b = Build(spark, data_dir)
+    root = _feed_root(spark, data_dir)
+    merged = feeds.merge_stations(_previous(spark, root, "station_feed"), b.feeds.stations)
+    publish_table(merged, root, "station_feed")
+    publish_table(
+        feeds.station_quarantine(feeds.station_versions(b.feeds.stations)).select(
+            "station_id", "station_cols", "loaded_at"
+        ),
+        root,
+        "station_quarantine",
+    )
+    return read_table(spark, root, "station_feed").select(*feeds.CURRENT_STATION_COLUMNS)
 
 
 def quarantine_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station feed records that cannot feed supply, with reasons."""
-    return feeds.quarantine_station_records(Build(spark, data_dir).feeds.stations)
+    """Station feed records that cannot feed supply, with reasons; written
+    to their own table."""
+    b = Build(spark, data_dir)
+    root = _feed_root(spark, data_dir)
+    publish_table(feeds.quarantine_station_records(b.feeds.stations), root, "station_record_quarantine")
+    return read_table(spark, root, "station_record_quarantine")
 
 
 def vehicle_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -529,7 +569,9 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return checks.with_passed(out)
+    root = _mart_root(spark, "quality_reports")
+    publish_table(checks.with_passed(out), root, "data_quality_report")
+    return read_table(spark, root, "data_quality_report")
 
 
 # Whole build
