@@ -64,7 +64,10 @@ def nearest_neighbour(
     locs = materialize(per_loc.select(F.col("m1").alias("id"), "lat", "lon"))
     unresolved = locs
     found: list[DataFrame] = []
-    size = start_cell_deg or _start_cell(locs)
+    size, n_locs = _start_cell(locs)
+    size = start_cell_deg or size
+    if n_locs < 2:
+        unresolved = locs.limit(0)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     for _ in range(max_rounds):
         if unresolved.isEmpty():
@@ -118,16 +121,17 @@ def nearest_neighbour(
     return out.select(F.col("id").alias(id_col), "nearest_id", "distance_km")
 
 
-def _start_cell(locs: DataFrame) -> float:
+def _start_cell(locs: DataFrame) -> tuple[float, int]:
+    """Half the mean spacing of the locations, and their number."""
     ext = locs.agg(
         (F.max("lat") - F.min("lat")).alias("h"),
         (F.max("lon") - F.min("lon")).alias("w"),
         F.count(F.lit(1)).alias("n"),
     ).first()
     if not ext or not ext["n"]:
-        return 1.0
+        return 1.0, 0
     area = max(ext["h"] or 0.0, 1e-3) * max(ext["w"] or 0.0, 1e-3)
-    return max(math.sqrt(area / ext["n"]) / 2, 1e-5)
+    return max(math.sqrt(area / ext["n"]) / 2, 1e-5), ext["n"]
 
 
 def _skyline(df: DataFrame, x_desc: bool, y_desc: bool) -> DataFrame:
