@@ -97,15 +97,15 @@ def nearest_neighbour(
             F.cos(F.radians("lat")) * F.sin(F.radians(F.least(lon_gap, F.lit(90.0))))
         )
         safe = F.least(lat_gap * km_per_deg, lon_km)
-        judged = materialize(best.withColumn("ok", F.col("b.d") < safe).select("id", "b", "ok"))
+        assessed = materialize(best.withColumn("ok", F.col("b.d") < safe).select("id", "b", "ok"))
         found.append(
-            judged.where("ok").select("id", F.col("b.cid").alias("nearest_id"), F.col("b.d").alias("distance_km"))
+            assessed.where("ok").select("id", F.col("b.cid").alias("nearest_id"), F.col("b.d").alias("distance_km"))
         )
-        unresolved = materialize(unresolved.join(judged.where("ok").select("id"), "id", "left_anti"))
+        unresolved = materialize(unresolved.join(assessed.where("ok").select("id"), "id", "left_anti"))
         if size >= 360:
             # The block covers the whole globe: what is found is final.
             found.append(
-                judged.where(~F.col("ok")).select(
+                assessed.where(~F.col("ok")).select(
                     "id", F.col("b.cid").alias("nearest_id"), F.col("b.d").alias("distance_km")
                 )
             )
