@@ -1,16 +1,15 @@
 """Cut lineage at a stage boundary.
 
 A result used by several later steps (for example by a scalar subquery and
-by the main plan) is written once as a Parquet table in the shared folder
-named by ``spark.checkpoint.dir``; later steps read the written rows
-instead of recomputing the whole upstream plan, and a lost executor does
-not force a recomputation either.  Each call writes a new folder.
+by the main plan) is written once into the shared folder named by
+``spark.checkpoint.dir``; later steps read the written rows instead of
+recomputing the whole upstream plan, and a lost executor does not force a
+recomputation either.  Spark removes the files once nothing refers to them
+(``spark.cleaner.referenceTracking.cleanCheckpoints``).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
 from chargegrid.session import shared_dir
@@ -18,7 +17,5 @@ from chargegrid.session import shared_dir
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once into the shared folder and return a reader of it."""
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/stages/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
