@@ -7,10 +7,13 @@ document unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.llm import decontamination, language, mixing, quality, sharding, simhash, toxicity
+from chargegrid.llm import decontamination, language, mixing, packing, quality, sharding, simhash, toxicity, winnowing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +81,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = decontamination.leaks_column(docs, _table(spark, data_dir, "benchmark"))
     return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.item_id", "leak.score", "leak.end")
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winnowed fingerprints of each text and of an edited copy, and how much
+    they have in common with each other and with the next document's."""
+    found = winnowing.edited_fingerprints(_table(spark, data_dir, "documents"))
+    names = ("fingerprint", "edited_fingerprint")
+    return found.withColumns({c: F.lower(F.lpad(F.hex(c), 16, "0")) for c in names})
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed rows of 2,048 token ids.  The vocabulary is
+    read from the folder named by the environment variable TOKENIZER_DIR."""
+    ranks = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
+    return packing.pack(_table(spark, data_dir, "documents"), ranks, length=2048)
