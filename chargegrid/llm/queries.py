@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.llm import decontamination, language, mixing, packing, quality, sharding, simhash, toxicity, winnowing
+from chargegrid.llm import decontamination, language, mixing, packing, passages, quality, sharding, simhash, toxicity, winnowing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,17 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     read from the folder named by the environment variable TOKENIZER_DIR."""
     ranks = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
     return packing.pack(_table(spark, data_dir, "documents"), ranks, length=2048)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes and
+    more that repeat earlier text."""
+    found = passages.without_repeats(_table(spark, data_dir, "documents"))
+    removed = F.coalesce(F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"]), F.lit(0))
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
