@@ -38,7 +38,7 @@ _ANCHOR = 16
 #: Neighbourhoods of one anchor that one task compares at most.
 GROUP = 8192
 #: Bytes of neighbourhoods sorted together.
-BATCH = 4 << 20
+BATCH = 1 << 20
 
 # A place packs, from the high bits: 24 of a text hash (rows with the same id
 # are told apart by it), 32 of the first string's start, 7 of the number of

@@ -49,7 +49,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds
 
 
-def parts(column: pa.Array, size: int = 1 << 20, overlap: int = 0, at_space: bool = False) -> Iterator[Part]:
+def parts(column: pa.Array, size: int = 1 << 18, overlap: int = 0, at_space: bool = False) -> Iterator[Part]:
     """Parts of about ``size`` bytes.  Parts of one long document share
     ``overlap`` bytes; with ``at_space`` they end behind a blank if one is near."""
     data, bounds = utf8(column)
