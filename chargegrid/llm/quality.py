@@ -60,7 +60,7 @@ def _blocks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, flags.reshape(n, BLOCK)
 
 
-def _fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 14, rate: float = 0.02, seed: int = 7) -> QualityModel:
+def _fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, rate: float = 0.015, seed: int = 7) -> QualityModel:
     """Adam on the log loss; gradients flow only through each chunk's maxima."""
     rng = np.random.default_rng(seed)
     blocks = [_blocks(t) for t in texts]
@@ -73,7 +73,7 @@ def _fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 14, rate: fl
     ]
     m, v, t = [np.zeros_like(x) for x in theta], [np.zeros_like(x) for x in theta], 0
     for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 24)):
+        for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 12)):
             filters, repeat, bias, out = theta
             rows = np.concatenate([blocks[i][0] for i in batch])
             flags = np.concatenate([blocks[i][1] for i in batch])

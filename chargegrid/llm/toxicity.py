@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from chargegrid.llm.texts import LOWER, Hasher, parts, words
 
-#: Rows that the classifier is fitted on at most, and bytes of each.
-POSITIVES, UNLABELLED, SAMPLE_BYTES = 4000, 8000, 1 << 16
+#: Texts that the classifier is fitted on at most (unlabelled ones: on
+#: average), and bytes of each.
+POSITIVES, UNLABELLED, SAMPLE_BYTES = 2500, 5000, 1 << 16
 _BITS = 20
 #: How far below zero the estimated loss on clean text may fall, in units of
 #: the prior; the weight penalty; the least share of a word's unlabelled uses
 #: that toxic texts must explain.
-SLACK, RIDGE, LEAST = 1.0, 3e-4, 0.75
+SLACK, RIDGE, LEAST = 1.0, 5e-5, 0.75
 _PREFIXES = (4, 5, 6)
 
 
@@ -94,8 +95,10 @@ def fit_toxicity(positive_texts: pa.Array, unlabelled_texts: pa.Array, prior: fl
     n, m = len(positive_texts), len(unlabelled_texts)
     if not n or not m:
         return ToxicityModel(slot, np.zeros(1), float(np.log(prior / (1 - prior))))
-    pairs = [text_features(x) for x in (positive_texts, unlabelled_texts)]
-    seen = [np.bincount(p & ((1 << _BITS) - 1), minlength=1 << _BITS) for p in pairs]
+    seen = [np.zeros(1 << _BITS, np.int64) for _ in range(2)]
+    for count, texts in zip(seen, (positive_texts, unlabelled_texts)):
+        for at in range(0, len(texts), 256):
+            count += np.bincount(text_features(texts.slice(at, 256)) & ((1 << _BITS) - 1), minlength=1 << _BITS)
     p, u = seen[0] / n, (seen[1] + 0.5) / (m + 1)
     apart = (p - u) / np.sqrt(u / n)
     # A word found in toxic texts only is 1 / prior times as frequent there.
@@ -103,13 +106,14 @@ def fit_toxicity(positive_texts: pa.Array, unlabelled_texts: pa.Array, prior: fl
     best = best[np.argsort(-apart[best], kind="stable")][:most]
     slot[best] = np.arange(1, len(best) + 1)
 
-    def table(rows: int, pair: np.ndarray) -> np.ndarray:
-        x = np.zeros((rows, len(best) + 2), np.float32)
+    def table(texts: pa.Array) -> np.ndarray:
+        pair = text_features(texts, slot)
+        x = np.zeros((len(texts), len(best) + 2), np.float32)
         x[pair >> _BITS, slot[pair & ((1 << _BITS) - 1)]] = 1
         x[:, 0], x[:, -1] = 0, 1
         return x
 
-    positive, unlabelled = table(n, pairs[0]), table(m, pairs[1])
+    positive, unlabelled = table(positive_texts), table(unlabelled_texts)
     # Reviewers see more toxic texts than there are: the unlabelled texts
     # with a telling word bound the prior from above.
     told = [(x[:, 1:-1].any(1)).mean() for x in (positive, unlabelled)]
@@ -129,14 +133,15 @@ def score_texts(column: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on documents whose label ``toxic`` is 1 and on a sample of all
-    documents given.  Both samples are the first rows in the order of a hash
-    of ``doc_id``, so that they are bounded and a rerun finds the same."""
+    documents given.  Both are chosen by a hash of ``doc_id``, so that they
+    are bounded and a rerun finds the same."""
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     chosen = labels.where("toxic = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(POSITIVES)
     text = docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_BYTES)
     positive = text.join(F.broadcast(chosen), "doc_id").select("text").limit(2 * POSITIVES)
-    unlabelled = text.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(UNLABELLED).select("text")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53))
+    unlabelled = text.where(draw < UNLABELLED / max(1, docs.count())).select("text")
     return fit_toxicity(positive.toArrow()["text"], unlabelled.toArrow()["text"], prior)
 
 
