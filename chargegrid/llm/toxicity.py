@@ -33,7 +33,7 @@ _BITS = 20
 #: How far below zero the estimated loss on clean text may fall, in units of
 #: the prior; the weight penalty; the least share of a word's unlabelled uses
 #: that toxic texts must explain.
-SLACK, RIDGE, LEAST = 1.0, 5e-5, 0.75
+SLACK, RIDGE, LEAST = 1.0, 1.5e-4, 0.75
 _PREFIXES = (4, 5, 6)
 
 
