@@ -55,12 +55,12 @@ def month_from_parts(year, month) -> Column:
 
     Month 13 of 2020 is 2021-01-01 and month 0 is the previous December.
     NULL when either part is NULL, the year is below 1, or the resulting
-    year falls outside 1..9999.
+    year falls outside 1..9999, however large the numbers are.
     """
     y = _col(year).cast("bigint")
     m = _col(month).cast("bigint")
-    total = y * F.lit(12) + (m - F.lit(1))
+    total = F.try_add(F.try_multiply(y, F.lit(12)), F.try_subtract(m, F.lit(1)))
     ry = F.floor(total / F.lit(12)).cast("bigint")
     rm = (F.pmod(total, F.lit(12)) + F.lit(1)).cast("int")
-    ok = (y >= 1) & (ry >= 1) & (ry <= 9999) & (F.abs(m) < F.lit(1_000_000_000))
+    ok = (y >= 1) & (ry >= 1) & (ry <= 9999)
     return F.when(ok, F.make_date(ry.cast("int"), rm, F.lit(1)))

@@ -23,7 +23,7 @@ from chargegrid.plans import analytics, build, checks, feeds, marts, models, rat
 from chargegrid.session import shared_dir
 from chargegrid.streaming import feeds as streams
 from chargegrid.sources.feeds import read_demand_assumptions, read_feeds, table_path
-from chargegrid.sources.publish import publish_table, read_table
+from chargegrid.sources.publish import publish_table, published
 
 
 class Build:
@@ -155,10 +155,15 @@ def unparsed_connector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operative_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean power and count of operative groups per raw station record."""
+    """Mean power and count of operative groups per station."""
     return conn.operative_station_summary(Build(spark, data_dir).feeds.stations)
 
 
+def operative_summary_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the operative station summary: one row per station id."""
+    return conn.operative_summary_checks(operative_station_summary(spark, data_dir))
+
+
 # Regions
 
 
@@ -226,7 +231,7 @@ def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_demand_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply against demand for every official region and shared month."""
-    return Build(spark, data_dir).rate()
+    return published(Build(spark, data_dir).rate(), _feed_root(spark, data_dir), "supply_demand_rate")
 
 
 def supply_demand_rate_by_ascii_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,12 +258,13 @@ def scenario_supply_demand_rate(spark: SparkSession, data_dir: str) -> DataFrame
 def dim_connector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connector dimension."""
     b = Build(spark, data_dir)
-    return marts.dim_connector(b.connectors(), b.assignments())
+    found = marts.dim_connector(b.connectors(), b.assignments())
+    return published(found, _feed_root(spark, data_dir), "dim_connector")
 
 
 def dim_ev(spark: SparkSession, data_dir: str) -> DataFrame:
     """EV dimension under default assumptions."""
-    return marts.dim_ev(Build(spark, data_dir).evs())
+    return published(marts.dim_ev(Build(spark, data_dir).evs()), _feed_root(spark, data_dir), "dim_ev")
 
 
 def scenario_dim_ev(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,9 +313,8 @@ def upsert_vehicle_register(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
     root = _feed_root(spark, data_dir)
     merged = feeds.merge_vehicles(_previous(spark, root, "vehicle_register"), b.feeds.vehicles)
-    publish_table(merged, root, "vehicle_register")
+    current = published(merged, root, "vehicle_register")
     publish_table(feeds.vehicle_quarantine(feeds.vehicle_versions(b.feeds.vehicles)), root, "vehicle_quarantine")
-    current = read_table(spark, root, "vehicle_register")
     return current.select(*feeds.CURRENT_VEHICLE_COLUMNS)
 
 
@@ -320,7 +325,7 @@ def upsert_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
     root = _feed_root(spark, data_dir)
     merged = feeds.merge_stations(_previous(spark, root, "station_feed"), b.feeds.stations)
-    publish_table(merged, root, "station_feed")
+    current = published(merged, root, "station_feed")
     publish_table(
         feeds.station_quarantine(feeds.station_versions(b.feeds.stations)).select(
             "station_id", "station_cols", "loaded_at"
@@ -328,7 +333,7 @@ def upsert_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         root,
         "station_quarantine",
     )
-    return read_table(spark, root, "station_feed").select(*feeds.CURRENT_STATION_COLUMNS)
+    return current.select(*feeds.CURRENT_STATION_COLUMNS)
 
 
 def quarantine_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,8 +341,7 @@ def quarantine_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
     to their own table."""
     b = Build(spark, data_dir)
     root = _feed_root(spark, data_dir)
-    publish_table(feeds.quarantine_station_records(b.feeds.stations), root, "station_record_quarantine")
-    return read_table(spark, root, "station_record_quarantine")
+    return published(feeds.quarantine_station_records(b.feeds.stations), root, "station_record_quarantine")
 
 
 def vehicle_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -569,9 +573,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    root = _mart_root(spark, "quality_reports")
-    publish_table(checks.with_passed(out), root, "data_quality_report")
-    return read_table(spark, root, "data_quality_report")
+    return published(checks.with_passed(out), _feed_root(spark, data_dir), "data_quality_report")
 
 
 # Whole build
@@ -584,7 +586,7 @@ def _mart_root(spark: SparkSession, name: str) -> str:
 def build_charging_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole build and return the published mismatch fact."""
     feeds_ = read_feeds(spark, data_dir)
-    return build.build_charging_mart(spark, feeds_, _mart_root(spark, "charging_mart")).fact
+    return build.build_charging_mart(spark, feeds_, f"{_feed_root(spark, data_dir)}/charging_mart").fact
 
 
 # An alternative set of demand assumptions: larger batteries, longer monthly
@@ -603,7 +605,7 @@ def rebuild_with_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison rebuilt under the alternative assumptions."""
     feeds_ = read_feeds(spark, data_dir)
     return build.rebuild_with_assumptions(
-        spark, feeds_, _mart_root(spark, "charging_mart_alternative"), ALTERNATIVE_ASSUMPTIONS
+        spark, feeds_, f"{_feed_root(spark, data_dir)}/charging_mart_alternative", ALTERNATIVE_ASSUMPTIONS
     )
 
 

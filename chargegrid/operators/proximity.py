@@ -38,7 +38,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 
 def nearest_neighbour(
-    points: DataFrame, id_col: str, lat: str, lon: str, start_cell_deg: float | None = None, max_rounds: int = 40
+    points: DataFrame, id_col: str, lat: str, lon: str, start_cell_deg: float | None = None
 ) -> DataFrame:
     """``(id, nearest_id, distance_km)`` for every point with another point;
     ties are broken by the lowest id.
@@ -68,23 +68,30 @@ def nearest_neighbour(
     size = start_cell_deg or size
     if n_locs < 2:
         unresolved = locs.limit(0)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    for _ in range(max_rounds):
-        if unresolved.isEmpty():
-            break
+    while not unresolved.isEmpty():
+        # Whole columns of cells go round the globe, so the last one is next
+        # to the first.
+        around = max(1, int(360 / size))
+        width = 360 / around
+        columns = sorted({dx % around for dx in (-1, 0, 1)})
+        offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in columns for dy in (-1, 0, 1)])
+
+        def column(c, width=width):
+            return F.floor((F.col(c) + 180) / F.lit(width)).cast("bigint")
+
         def cell(c, size=size):
             return F.floor(F.col(c) / F.lit(size)).cast("bigint")
 
         q = unresolved.select(
-            "id", "lat", "lon", cell("lon").alias("cx"), cell("lat").alias("cy"),
+            "id", "lat", "lon", column("lon").alias("cx"), cell("lat").alias("cy"),
             F.explode(offsets).alias("o"),
         ).select(
             "id", "lat", "lon", "cx", "cy",
-            (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy"),
+            F.pmod(F.col("cx") + F.col("o.dx"), F.lit(around)).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy"),
         )
         cand = locs.select(
             F.col("id").alias("cid"), F.col("lat").alias("clat"), F.col("lon").alias("clon"),
-            cell("lon").alias("ncx"), cell("lat").alias("ncy"),
+            F.pmod(column("lon"), F.lit(around)).alias("ncx"), cell("lat").alias("ncy"),
         )
         pairs = q.join(cand, ["ncx", "ncy"]).where(F.col("cid") != F.col("id"))
         best = pairs.groupBy("id", "lat", "lon", "cx", "cy").agg(
@@ -92,7 +99,8 @@ def nearest_neighbour(
         )
         km_per_deg = EARTH_RADIUS_KM * math.pi / 180
         lat_gap = F.least(F.col("lat") - (F.col("cy") - 1) * size, (F.col("cy") + 2) * size - F.col("lat"))
-        lon_gap = F.least(F.col("lon") - (F.col("cx") - 1) * size, (F.col("cx") + 2) * size - F.col("lon"))
+        east = F.col("lon") + 180
+        lon_gap = F.least(east - (F.col("cx") - 1) * width, (F.col("cx") + 2) * width - east)
         lon_km = EARTH_RADIUS_KM * F.asin(
             F.cos(F.radians("lat")) * F.sin(F.radians(F.least(lon_gap, F.lit(90.0))))
         )

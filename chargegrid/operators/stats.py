@@ -46,24 +46,3 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
         ((F.col("lo_v").cast("double") + F.col("hi_v").cast("double")) / 2).alias("median"),
         "max_v",
     )
-
-
-def approx_distinct_exact_when_small(
-    df: DataFrame, group: str, values: list[str], small: int = 1000, rsd: float = 0.01
-) -> DataFrame:
-    """``(group, approx)``: a HyperLogLog++ estimate of distinct ``values``
-    tuples per group, replaced by the exact count where the estimate is
-    below ``small`` (those groups are cheap to count exactly)."""
-    key = F.struct(*values)
-    est = df.groupBy(group).agg(F.approx_count_distinct(key, rsd).alias("approx"))
-    small_groups = est.where(F.col("approx") < small).select(group)
-    exact = (
-        df.join(small_groups, group, "left_semi")
-        .select(group, key.alias("k"))
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, group, "left").select(
-        group, F.coalesce("exact", "approx").cast("bigint").alias("approx")
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargegrid.functions.timeutil import utc_month
-from chargegrid.operators.stats import approx_distinct_exact_when_small, exact_median
+from chargegrid.operators.stats import exact_median
 from chargegrid.plans.rate import ratio
 from chargegrid.plans.vehicles import EV_POWERS
 
@@ -65,14 +65,17 @@ def approx_power_percentiles_by_region(
 
 
 def approx_distinct_models_by_region(vehicles: DataFrame) -> DataFrame:
-    """Vehicles and the approximate number of distinct (make, model) pairs
-    per region of the current register."""
-    v = vehicles.where(F.col("district_name").isNotNull())
-    counts = v.groupBy("district_name").agg(F.count(F.lit(1)).alias("vehicle_count"))
-    approx = approx_distinct_exact_when_small(
-        v, "district_name", ["vehicle_make", "vehicle_model"]
-    ).withColumnRenamed("approx", "approx_models")
-    return counts.join(approx, "district_name")
+    """Vehicles and the number of distinct (make, model) pairs per region of
+    the current register.  Pairs are counted first, so the exact number costs
+    one shuffle of distinct pairs at every size."""
+    pairs = (
+        vehicles.where(F.col("district_name").isNotNull())
+        .groupBy("district_name", "vehicle_make", "vehicle_model")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return pairs.groupBy("district_name").agg(
+        F.sum("n").alias("vehicle_count"), F.count(F.lit(1)).alias("approx_models")
+    )
 
 
 def approx_distinct_vehicles_by_load_month(spark: SparkSession, versions: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from chargegrid.operators.timeseries import month_spine
 from chargegrid.plans import checks, connectors, demand, marts, rate, regions, staging, supply
 from chargegrid.plans.vehicles import select_evs
 from chargegrid.sources.feeds import RawFeeds
-from chargegrid.sources.publish import publish_table, publish_view, read_table
+from chargegrid.sources.publish import publish_table, publish_view, published
 
 
 @dataclass
@@ -65,9 +65,7 @@ def build_charging_mart(
         "dim_connector": publish_table(dim_connector, root, "dim_connector"),
         "dim_ev": publish_table(dim_ev, root, "dim_ev"),
     }
-    published_rate = read_table(spark, root, "supply_demand_rate")
-    published_connector = read_table(spark, root, "dim_connector")
-    published_ev = read_table(spark, root, "dim_ev")
+    published_rate, published_connector, published_ev = (spark.read.parquet(p) for p in tables.values())
 
     parts = [
         checks.station_checks(stations),
@@ -91,7 +89,7 @@ def build_charging_mart(
     )
     fact = marts.fct_mismatch(published_rate, region_rows, dim_month)
     return BuildResult(
-        fact=fact, report=read_table(spark, root, "data_quality_report"), tables=tables
+        fact=fact, report=spark.read.parquet(tables["data_quality_report"]), tables=tables
     )
 
 
@@ -110,5 +108,4 @@ def rebuild_with_assumptions(
     monthly_demand = demand.monthly_demand(vehicles, stations, assumptions)
     comparison = rate.supply_demand_rate(region_rows, monthly_demand, monthly_supply)
     publish_table(marts.dim_ev(select_evs(vehicles), assumptions), root, "dim_ev")
-    publish_table(comparison, root, "supply_demand_rate")
-    return read_table(spark, root, "supply_demand_rate")
+    return published(comparison, root, "supply_demand_rate")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.functions import clean, lenient_integer
+from chargegrid.functions import clean, day_first_date, lenient_integer
 from chargegrid.functions.text import _col
 
 CONNECTOR_COLUMNS = [
@@ -139,38 +139,57 @@ _STRICT_FIELDS = [
 
 
 def operative_station_summary(raw: DataFrame) -> DataFrame:
-    """Per distinct station record, the mean power (one decimal place) and the
-    number of operative connector groups, read from the raw feed with strict
-    types: values are not trimmed or repaired, and text that does not parse
-    exactly as the type is NULL.  Records without an operative group are
-    left out; identical records merge."""
+    """Per station, the mean power (one decimal place) and the number of
+    operative connector groups in its latest feed record.
+
+    Text is neither trimmed nor repaired; a value that does not parse as its
+    type is NULL.  Stations without an operative group are left out.  Records
+    without a readable id count as one station for each distinct text.
+    """
     from chargegrid.sources.schemas import STATION_JSON
 
-    j = F.from_json(F.col("station_cols"), STATION_JSON).alias("j")
-    rec = raw.select(j)
+    rec = raw.select("loaded_at", "station_cols", F.from_json("station_cols", STATION_JSON).alias("j"))
     cols = []
     for key, name, typ in _STRICT_FIELDS:
         src = F.col(f"j.{key}")
         if typ == "date":
-            cols.append(F.try_to_date(src, "dd/MM/yyyy").alias(name))
+            cols.append(day_first_date(src).alias(name))
         elif typ == "string":
             cols.append(src.alias(name))
+        elif typ == "int":
+            cols.append(lenient_integer(src, "int").alias(name))
         else:
             cols.append(src.try_cast(typ).alias(name))
-    typed = rec.select(*cols)
-    names = [n for _, n, _ in _STRICT_FIELDS]
-    groups = typed.withColumn(
-        "raw_connector",
-        F.explode(F.regexp_extract_all(F.col("connectors"), F.lit(OPERATIVE_GROUP_PATTERN), 0)),
+    typed = rec.select("loaded_at", "station_cols", F.struct(*cols).alias("s"))
+    unread = F.when(F.col("s.station_id").isNull(), F.col("station_cols"))
+    latest = (
+        typed.groupBy(F.col("s.station_id").alias("id"), unread.alias("unread"))
+        .agg(F.max_by("s", F.struct("loaded_at", "station_cols")).alias("s"))
+        .select("s.*")
     )
-    kw = F.regexp_substr(F.col("raw_connector"), F.lit(FIRST_NUMBER_PATTERN)).try_cast(
-        "decimal(38,0)"
+    groups = F.regexp_extract_all("connectors", F.lit(OPERATIVE_GROUP_PATTERN), F.lit(0))
+    kw = F.transform(groups, lambda g: F.regexp_substr(g, F.lit(FIRST_NUMBER_PATTERN)).try_cast("decimal(38,0)"))
+    known = F.filter(kw, lambda x: x.isNotNull())
+    total = F.aggregate(known, F.lit(0).cast("decimal(38,0)"), lambda a, x: (a + x).try_cast("decimal(38,0)"))
+    mean = F.round(F.try_divide(total.try_cast("decimal(28,0)"), F.size(known)), 1)
+    return latest.where(F.size(groups) > 0).select(
+        *[n for _, n, _ in _STRICT_FIELDS],
+        mean.alias("avg_kw_for_operative"),
+        F.size(groups).cast("bigint").alias("operative_connector_count"),
     )
-    return (
-        groups.withColumn("kw_value", kw)
-        .groupBy(*names)
-        .agg(
-            F.round(F.avg("kw_value"), 1).alias("avg_kw_for_operative"),
-            F.count(F.lit(1)).alias("operative_connector_count"),
-        )
+
+
+def operative_summary_checks(summary: DataFrame) -> DataFrame:
+    """Failures of the two checks declared on the operative summary."""
+    ids = summary.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.coalesce(F.sum(F.when(F.col("station_id").isNull(), F.col("n"))), F.lit(0))
+    repeated = F.count_if(F.col("station_id").isNotNull() & (F.col("n") > 1))
+    found = ids.agg(
+        F.array(
+            F.struct(F.lit("not_null").alias("rule"), missing.alias("failures")),
+            F.struct(F.lit("unique").alias("rule"), repeated.alias("failures")),
+        ).alias("checks")
+    ).select(F.explode("checks").alias("c"))
+    return found.select(
+        F.lit("operative_station_summary").alias("model"), F.lit("station_id").alias("column_name"), "c.rule", "c.failures"
     )

@@ -171,14 +171,17 @@ def connector_status_changes(raw: DataFrame) -> DataFrame:
     the station's previous feed record (NULL equals NULL; a group absent
     before is not a change).
 
-    Exact repeated feed rows collapse first, so the window per station only
-    orders that station's distinct records (its load history).
+    Of several records with one load time the greatest text counts, so the
+    window per station only orders its load times.
     """
+    records = station_versions(raw).where(F.col("station_id").isNotNull())
+    columns = [c for c in records.columns if c not in ("station_id", "loaded_at", "station_cols")]
     records = (
-        station_versions(raw.dropDuplicates(["station_cols", "loaded_at"]))
-        .where(F.col("station_id").isNotNull())
+        records.groupBy("station_id", "loaded_at")
+        .agg(F.max_by(F.struct("station_cols", *columns), "station_cols").alias("r"))
+        .select("station_id", "loaded_at", "r.*")
     )
-    w = Window.partitionBy("station_id").orderBy("loaded_at", "station_cols")
+    w = Window.partitionBy("station_id").orderBy("loaded_at")
     ordered = records.withColumn("rec", F.row_number().over(w))
     groups = explode_connector_groups(ordered, keep=("loaded_at", "rec")).select(
         "station_id", "rec", "loaded_at", "connector_group_number", "connector_status"

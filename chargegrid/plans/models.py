@@ -16,6 +16,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargegrid.operators.materialize import materialize
 from chargegrid.operators.learn import as_text, categorical_features, fit, probabilities
 from chargegrid.plans.vehicles import EV_POWERS
 
@@ -153,46 +154,31 @@ def station_clusters_kmeans(stations: DataFrame, k: int = 12, seed: int = 7) ->
     )
 
 
-def ev_registration_forecast(vehicles: DataFrame, horizon: int = 12, history: int = 24) -> DataFrame:
+def ev_registration_forecast(vehicles: DataFrame, horizon: int = 12) -> DataFrame:
     """New EV registrations per region for the ``horizon`` months after the
-    last registration month, from a least-squares trend fitted to each
-    region's last ``history`` months (months without registrations count 0).
+    last registration month, from a least-squares trend over all months since
+    the first one (months without registrations count 0).
 
-    The fit uses only per-region sums (n, sum t, sum y, sum t*y, sum t*t), so
-    it is one grouped aggregate however many vehicles a region holds.
+    The fit uses only per-region sums (sum y, sum t*y), so it is one grouped
+    aggregate however many vehicles a region holds.
     """
     evs = vehicles.where(
         F.col("motive_power").isin(EV_POWERS)
         & F.col("district_name").isNotNull()
         & F.col("first_registration_month_date").isNotNull()
-    )
-    last = evs.agg(F.max("first_registration_month_date")).scalar()
-    first = F.add_months(last, -(history - 1))
-    monthly = (
-        evs.where(F.col("first_registration_month_date") >= first)
-        .groupBy(F.col("district_name").alias("tla_name"), F.col("first_registration_month_date").alias("m"))
-        .agg(F.count(F.lit(1)).alias("y"))
-    )
-    t = F.months_between("m", first).cast("double")
-    sums = monthly.groupBy("tla_name").agg(
-        F.sum(t).alias("st"),
-        F.sum(F.col("y").cast("double")).alias("sy"),
-        F.sum(t * F.col("y")).alias("sty"),
-        F.sum(t * t).alias("stt"),
-    )
-    n = float(history)
-    # Months without registrations contribute t but y = 0: the t sums run
-    # over all history months.
-    all_t = sum(range(history))
-    all_tt = sum(i * i for i in range(history))
-    slope = (F.lit(n) * F.col("sty") - F.lit(float(all_t)) * F.col("sy")) / F.lit(n * all_tt - all_t * all_t)
-    intercept = (F.col("sy") - slope * F.lit(float(all_t))) / F.lit(n)
-    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
-    fc = sums.select("tla_name", slope.alias("b"), intercept.alias("a"), ahead)
-    return fc.select(
+    ).select(F.col("district_name").alias("tla_name"), F.col("first_registration_month_date").alias("m"))
+    monthly = materialize(evs.groupBy("tla_name", "m").agg(F.count(F.lit(1)).cast("double").alias("y")))
+    first, last = monthly.agg(F.min("m")).scalar(), monthly.agg(F.max("m")).scalar()
+    # Months are numbered 0 .. n - 1; their sums are known in closed form.
+    n = F.months_between(last, first) + 1
+    t = F.months_between("m", first)
+    sums = monthly.groupBy("tla_name").agg(F.sum("y").alias("sy"), F.sum(t * F.col("y")).alias("sty"))
+    mean = (n - 1) / 2
+    spread = n * (n * n - 1) / 12
+    slope = F.coalesce(F.try_divide(F.col("sty") - mean * F.col("sy"), spread), F.lit(0.0))
+    fitted = sums.select("tla_name", slope.alias("b"), (F.col("sy") / n).alias("y"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    return fitted.select(
         "tla_name",
         F.add_months(last, F.col("h")).alias("month_date"),
-        F.greatest(F.lit(0.0), F.col("a") + F.col("b") * (F.col("h") + history - 1)).alias(
-            "forecast_new_evs"
-        ),
+        F.greatest(F.lit(0.0), F.col("y") + F.col("b") * (F.col("h") + n - 1 - mean)).alias("forecast_new_evs"),
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargegrid.config import LONGITUDE_REPAIR
 from chargegrid.functions import (
@@ -20,7 +21,7 @@ from chargegrid.functions import (
     upper_clean,
 )
 from chargegrid.functions.wkt import parse_polygons, polygons_valid
-from chargegrid.sources.schemas import CORRUPT_FIELD, STATION_JSON
+from chargegrid.sources.schemas import STATION_JSON
 
 STATION_COLUMNS = [
     "station_id",
@@ -74,20 +75,17 @@ def parse_station_feed(raw: DataFrame, repair=LONGITUDE_REPAIR) -> DataFrame:
     """All staged station columns plus ``station_cols``, ``loaded_at``,
     ``current_type_text`` and ``json_ok`` (the record is a JSON object)."""
     rid, bad, good = repair
-    j = F.from_json(
-        F.col("station_cols"), STATION_JSON, {"columnNameOfCorruptRecord": CORRUPT_FIELD}
-    )
-    parsed = raw.select("station_cols", "loaded_at", j.alias("j"))
+    # Read as the only element of an array, so that blank text, several
+    # values and text behind the object do not pass as a record.
+    only = F.from_json(F.concat(F.lit("["), F.col("station_cols"), F.lit("]")), T.ArrayType(STATION_JSON))
+    parsed = raw.select("station_cols", "loaded_at", F.when(F.size(only) == 1, only[0]).alias("j"))
     lat = lenient_decimal(clean("j.latitude"), 10, 6)
     lon_raw = lenient_decimal(clean("j.longitude"), 10, 6)
     first_date = day_first_date("j.dateFirstOperational")
     typed = parsed.select(
         "station_cols",
         "loaded_at",
-        (
-            F.col("station_cols").isNotNull()
-            & F.col(f"j.{CORRUPT_FIELD}").isNull()
-        ).alias("json_ok"),
+        F.col("j").isNotNull().alias("json_ok"),
         lenient_integer("j.OBJECTID").alias("station_id"),
         lat.alias("latitude"),
         lon_raw.alias("longitude_raw"),

@@ -50,7 +50,7 @@ def monthly_supply(
     weight = (
         F.coalesce(F.col("connector_count"), F.lit(1)) if options.weight_by_count else F.lit(1)
     )
-    power = F.col("power_kw").cast("decimal(10,2)")
+    power = F.col("power_kw").cast("decimal(21,2)")
     per_station = (
         connectors.where(F.col("station_id").isNotNull())
         .groupBy("station_id")
@@ -119,7 +119,7 @@ def monthly_supply(
     cum_power = F.coalesce(running_sum("power", "tla_name", "month_date"), F.lit(0))
     kwh = F.when(
         running_sum("terms", "tla_name", "month_date") > 0,
-        (cum_power * F.lit(options.hours_per_day) * days).cast("decimal(24,2)"),
+        (cum_power * F.lit(options.hours_per_day) * days).try_cast("decimal(24,2)"),
     )
     return series.select(
         "month_date",

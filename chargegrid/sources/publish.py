@@ -30,6 +30,12 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def published(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Publish ``df`` and read back the version just written, whatever other
+    runs publish meanwhile."""
+    return df.sparkSession.read.parquet(publish_table(df, root, name))
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed version of ``name``, or None."""
     fs, base, jvm = _fs(spark, f"{root.rstrip('/')}/{name}")

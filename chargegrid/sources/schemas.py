@@ -70,9 +70,4 @@ STATION_JSON_KEYS = [
     "currentType",
 ]
 
-CORRUPT_FIELD = "_unparsed_record"
-
-STATION_JSON = T.StructType(
-    [T.StructField(k, T.StringType()) for k in STATION_JSON_KEYS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+STATION_JSON = T.StructType([T.StructField(k, T.StringType()) for k in STATION_JSON_KEYS])

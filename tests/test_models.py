@@ -69,20 +69,23 @@ def test_forecast_matches_least_squares(spark, data_root):
         "and first_registration_month_date is not null"
     ).collect()
     last = max(r.first_registration_month_date for r in cur)
+    first = min(r.first_registration_month_date for r in cur)
+    assert len(fc) == 12 * len({r.district_name for r in cur})
     region = fc[0].tla_name
 
     def index(m):
-        return (m.year - last.year) * 12 + (m.month - last.month) + 23
+        return (m.year - first.year) * 12 + (m.month - first.month)
 
-    y = np.zeros(24)
+    n = index(last) + 1
+    y = np.zeros(n)
     for r in cur:
-        if r.district_name == region and 0 <= index(r.first_registration_month_date) < 24:
+        if r.district_name == region:
             y[index(r.first_registration_month_date)] += 1
-    b, a = np.polyfit(np.arange(24), y, 1)
+    b, a = np.polyfit(np.arange(n), y, 1)
     for r in fc:
         if r.tla_name == region:
             h = (r.month_date.year - last.year) * 12 + (r.month_date.month - last.month)
-            assert math.isclose(r.forecast_new_evs, max(0.0, a + b * (23 + h)), abs_tol=1e-9)
+            assert math.isclose(r.forecast_new_evs, max(0.0, a + b * (n - 1 + h)), abs_tol=1e-9)
 
 
 def test_watermark_stream_keeps_everything_in_one_load(spark, data_root, tmp_path):
