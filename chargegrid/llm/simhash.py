@@ -108,7 +108,8 @@ def close_pairs(group: np.ndarray, prints: np.ndarray, distance: int) -> tuple[n
         apart = apart[pair] + np.bitwise_count((top[x] ^ top[y]) & np.uint64(0xFFFF))
         near = apart <= distance
         a, b, apart = x[near], y[near], apart[near]
-    return a[a < b], b[a < b]
+    some = a < b
+    return starts[-1][a[some]], starts[-1][b[some]]
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -176,6 +177,8 @@ def links(prints: DataFrame, distance: int = 2) -> DataFrame:
         for fixed, parts in masks.items():
             finer = F.when(F.col("fixed") == _signed(fixed), F.array(*[F.lit(_signed(fixed | m)).cast("long") for m in parts])).otherwise(finer)
         rows = rows.select("fingerprint", F.explode(finer).alias("fixed"))
+        if found is not None:  # the same bits may be fixed in another order
+            rows = rows.distinct()
         rows = rows.withColumn("value", F.col("fixed").bitwiseAND(F.col("fingerprint")))
         large = materialize(rows.groupBy("fixed", "value").count().where(F.col("count") > GROUP).select("fixed", "value"))
         done = large.isEmpty()
