@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from chargegrid.operators.materialize import materialize
 
 SEEDS = 64
+#: Most bytes of source names and rates that are sent to every executor.
+SENT_BYTES = 8 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -64,6 +66,14 @@ def _key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def _beside(sources: DataFrame) -> DataFrame:
+    """A written table of sources for a join with documents.  If it is small,
+    every executor gets a copy and no text is shuffled; otherwise Spark joins by
+    shuffle and splits hot sources."""
+    size = sources.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 64)).first()[0] or 0
+    return F.broadcast(sources) if size <= SENT_BYTES else sources
+
+
 def mixing_rates(docs: DataFrame, **targets) -> DataFrame:
     """One row per source: ``source_size``, ``target``, the repetition
     ``rate`` and the ``seed`` of its draws.  Sums per source are formed
@@ -72,7 +82,7 @@ def mixing_rates(docs: DataFrame, **targets) -> DataFrame:
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("size")), **targets)
     sources = materialize(sources.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))))
     part = F.col("rate") - F.floor("rate")
-    drawn = sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+    drawn = sized.join(_beside(sources).withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
     sums = [F.sum(F.when(_extra(F.col("key"), F.lit(k), part), F.col("size")).otherwise(0)).alias(f"s{k}") for k in range(SEEDS)]
     drawn = drawn.groupBy("name").agg(F.first(part * F.col("source_size")).alias("wanted"), *sums)
     best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"s{k}") - F.col("wanted")).alias("off"), F.lit(k).alias("seed")) for k in range(SEEDS)]))
@@ -88,7 +98,7 @@ def with_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
     are replaced."""
     names = ("source_size", "target", "copies")
     docs = docs.drop(*names)
-    r = rates.select(*[F.col(c).alias(f"mix {c}") for c in rates.columns])
+    r = _beside(rates).select(*[F.col(c).alias(f"mix {c}") for c in rates.columns])
     rate = F.col("mix rate")
     copies = F.floor(rate) + _extra(_key(docs), F.col("mix seed"), rate - F.floor(rate)).cast("int")
     return docs.join(r, docs["source"].eqNullSafe(F.col("mix source"))).select(
