@@ -72,6 +72,10 @@ class Build:
     def evs(self) -> DataFrame:
         return vehicles.select_evs(self.vehicles())
 
+    def ev_table(self) -> DataFrame:
+        """Selected EVs, checkpointed for queries that read them several times."""
+        return self._once("evs", self.evs)
+
     def spine(self) -> DataFrame:
         return _spine(self.spark, DEFAULT_CALENDAR.start, DEFAULT_CALENDAR.end)
 
@@ -226,7 +230,8 @@ def monthly_supply_fractional_power(spark: SparkSession, data_dir: str) -> DataF
 
 def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """EV counts and demand per region and month under default assumptions."""
-    return Build(spark, data_dir).demand()
+    raw = read_feeds(spark, data_dir)
+    return dem.monthly_demand(staging.stage_vehicle_register(raw.vehicles), staging.stage_charging_stations(raw.stations))
 
 
 def supply_demand_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,10 +292,6 @@ def fct_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feed management
 
 
-
-
-
-
 def _feed_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the current tables kept for one feed folder."""
     import hashlib
@@ -362,10 +363,6 @@ def connector_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports on current tables
 
 
-
-
-
-
 def median_operative_power_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and extremes of operative power per region."""
     b = Build(spark, data_dir)
@@ -474,7 +471,7 @@ def _checks(b: Build, which: str) -> DataFrame:
             b.assignments(), staging.stage_region_boundaries(b.feeds.boundaries)
         )
     if which == "evs":
-        return checks.ev_checks(b.evs())
+        return checks.ev_checks(b.ev_table())
     if which == "spine":
         return checks.spine_checks(b.spine())
     if which == "supply":
@@ -486,7 +483,7 @@ def _checks(b: Build, which: str) -> DataFrame:
     if which == "dim_connector":
         return checks.dim_connector_checks(marts.dim_connector(b.connector_table(), b.assignments()))
     if which == "dim_ev":
-        return checks.dim_ev_checks(marts.dim_ev(b.evs()))
+        return checks.dim_ev_checks(marts.dim_ev(b.ev_table()))
     raise ValueError(which)
 
 
@@ -601,11 +598,13 @@ ALTERNATIVE_ASSUMPTIONS = Assumptions(
 )
 
 
-def rebuild_with_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comparison rebuilt under the alternative assumptions."""
+def rebuild_with_assumptions(
+    spark: SparkSession, data_dir: str, assumptions: Assumptions = ALTERNATIVE_ASSUMPTIONS
+) -> DataFrame:
+    """Comparison rebuilt under other demand assumptions."""
     feeds_ = read_feeds(spark, data_dir)
     return build.rebuild_with_assumptions(
-        spark, feeds_, f"{_feed_root(spark, data_dir)}/charging_mart_alternative", ALTERNATIVE_ASSUMPTIONS
+        spark, feeds_, f"{_feed_root(spark, data_dir)}/charging_mart_alternative", assumptions
     )
 
 

@@ -1,47 +1,27 @@
 """Small learning helpers on Spark MLlib.
 
-Categorical columns are indexed and one-hot encoded, unseen values at
-prediction time go to an extra bucket, and training and scoring run as
-distributed MLlib stages.
+Text columns are hashed into one sparse vector, so no list of their values is
+gathered anywhere and unseen values need no bucket of their own.  Training
+and scoring run as distributed MLlib stages.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def categorical_features(cols: list[str], out: str = "features") -> list:
-    """Pipeline stages turning text columns into one sparse feature vector."""
-    idx = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in cols
-    ]
-    enc = OneHotEncoder(
-        inputCols=[f"{c}__idx" for c in cols],
-        outputCols=[f"{c}__vec" for c in cols],
-        handleInvalid="keep",
-        dropLast=False,
-    )
-    asm = VectorAssembler(inputCols=[f"{c}__vec" for c in cols], outputCol=out)
-    return [*idx, enc, asm]
-
-
-def as_text(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Cast feature columns to text with NULL and blank as values of their own."""
+def hashed_features(df: DataFrame, cols: list[str], size: int = 1 << 14, out: str = "features") -> DataFrame:
+    """``df`` with the sparse vector ``out`` of ``size`` places that stands for
+    the values of ``cols``; NULL and blank count as values of their own."""
 
     def text(c):
         v = F.col(c).cast("string")
         return F.when(v.isNull(), F.lit("<null>")).when(F.trim(v) == "", F.lit("<blank>")).otherwise(v)
 
-    return df.withColumns({c: text(c) for c in cols})
-
-
-def fit(train: DataFrame, stages: list) -> PipelineModel:
-    return Pipeline(stages=stages).fit(train)
+    return FeatureHasher(inputCols=cols, outputCol=out, numFeatures=size).transform(df.withColumns({c: text(c) for c in cols}))
 
 
 def probabilities(scored: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ on one DataFrame and returns one row per rule with its failure count:
 * ``relationships``    rows whose non-NULL value is absent from a parent
                        column.
 
-All ``not_null`` and ``accepted_values`` rules of a table share one
-aggregate pass; each ``unique`` rule is one grouped count and each
+All ``not_null`` rules of a table share one aggregate pass, and so do all
+``accepted_values`` rules, of which only violating values are shuffled; each
+``unique`` rule is one grouped count and each
 ``relationships`` rule one anti join.  Failures are reported, never raised.
 """
 
@@ -58,38 +59,30 @@ def _row(spark, model: str, rule: Rule, failures) -> DataFrame:
     )
 
 
+def _rows(model: str, rules: list[Rule], counts: DataFrame) -> DataFrame:
+    """One row per rule from the single row ``f0, f1, ...`` of failure counts."""
+    rows = [
+        F.struct(F.lit(r.column).alias("column_name"), F.lit(r.rule).alias("rule"), F.col(f"f{i}").cast("bigint").alias("failures"))
+        for i, r in enumerate(rules)
+    ]
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select(F.lit(model).alias("model"), "r.column_name", "r.rule", "r.failures")
+
+
 def run_checks(df: DataFrame, model: str, rules: list[Rule]) -> DataFrame:
     """One row ``(model, column_name, rule, failures)`` per rule."""
     spark = df.sparkSession
     parts: list[DataFrame] = []
-    simple = [r for r in rules if r.rule in ("not_null", "accepted_values")]
-    if simple:
-        aggs = []
-        for i, r in enumerate(simple):
-            c = F.col(r.column)
-            if r.rule == "not_null":
-                aggs.append(F.count_if(c.isNull()).alias(f"f{i}"))
-            else:
-                outside = F.when(c.isNotNull() & ~c.isin(list(r.values)), c)
-                aggs.append(F.count_distinct(outside).alias(f"f{i}"))
-        one = df.agg(*aggs)
-        stacked = one.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(r.column).alias("column_name"),
-                            F.lit(r.rule).alias("rule"),
-                            F.col(f"f{i}").cast("bigint").alias("failures"),
-                        )
-                        for i, r in enumerate(simple)
-                    ]
-                )
-            ).alias("r")
-        )
-        parts.append(
-            stacked.select(F.lit(model).alias("model"), "r.column_name", "r.rule", "r.failures")
-        )
+    required = [r for r in rules if r.rule == "not_null"]
+    if required:
+        parts.append(_rows(model, required, df.agg(*[F.count_if(F.col(r.column).isNull()).alias(f"f{i}") for i, r in enumerate(required)])))
+    listed = [r for r in rules if r.rule == "accepted_values"]
+    if listed:
+        outside = [
+            F.when(~F.col(r.column).isin(list(r.values)), F.struct(F.lit(i).alias("i"), F.col(r.column).cast("string").alias("v")))
+            for i, r in enumerate(listed)
+        ]
+        found = df.select(F.explode(F.array_compact(F.array(*outside))).alias("o")).distinct()
+        parts.append(_rows(model, listed, found.agg(*[F.count_if(F.col("o.i") == i).alias(f"f{i}") for i in range(len(listed))])))
     for r in rules:
         c = F.col(r.column)
         if r.rule == "unique":

@@ -71,12 +71,10 @@ def demand_period(
     """Scalar bounds of the demand period: the overlap of the stations' first
     operational months and the registration months of all vehicles, cut to
     ``month_cap`` months.  Both NULL when either side has no month."""
-    s = stations.agg(
-        F.struct(
-            F.min("first_operational_month").alias("lo"),
-            F.max("first_operational_month").alias("hi"),
-        )
-    ).scalar()
+    from chargegrid.operators.materialize import materialize
+
+    opened = F.col("first_operational_month")
+    s = materialize(stations.agg(F.struct(F.min(opened).alias("lo"), F.max(opened).alias("hi")).alias("s"))).scalar()
     v = registrations.agg(
         F.struct(F.min("month").alias("lo"), F.max("month").alias("hi"))
     ).scalar()

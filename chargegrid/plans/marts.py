@@ -51,7 +51,10 @@ def dim_connector(connectors: DataFrame, assignments: DataFrame) -> DataFrame:
     per_station = assignments.groupBy("station_id", "station_global_id", "tla_name_key").agg(
         F.count(F.lit(1)).alias("n")
     )
-    joined = connectors.join(per_station, "station_id", "left")
+    # Rows without a station id match nothing and would all share one key.
+    known = F.col("station_id").isNotNull()
+    joined = connectors.where(known).join(per_station.where(known), "station_id", "left")
+    joined = joined.unionByName(connectors.where(~known), allowMissingColumns=True)
     copies = F.explode(F.array_repeat(F.lit(1), F.coalesce(F.col("n"), F.lit(1)).cast("int")))
     return joined.select(
         F.md5(F.col("connector_config_id")).alias("connector_key"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.operators.materialize import materialize
-from chargegrid.operators.learn import as_text, categorical_features, fit, probabilities
+from chargegrid.operators.learn import hashed_features, probabilities
 from chargegrid.plans.vehicles import EV_POWERS
 
 
@@ -52,7 +52,7 @@ STATUS_FEATURES = [
 def connector_status_imputation(groups: DataFrame, stations: DataFrame, assignments: DataFrame) -> Imputation:
     """Probability that a connector group with Unknown status is operative.
 
-    Trained with logistic regression on one-hot features of the groups with
+    Trained with logistic regression on hashed features of the groups with
     a known status (OPERATIVE / INOPERATIVE), except the held-out groups
     whose config-id MD5 starts with 0-3.
     """
@@ -67,24 +67,33 @@ def connector_status_imputation(groups: DataFrame, stations: DataFrame, assignme
         .join(region, "station_id", "left")
         .withColumn("opening_year", F.year("first_operational_month"))
     )
-    rows = as_text(rows, STATUS_FEATURES)
-    labelled = rows.where(F.col("connector_status").isin("OPERATIVE", "INOPERATIVE")).withColumn(
-        "label", (F.col("connector_status") == "OPERATIVE").cast("double")
-    )
     digit = F.substring(F.md5("connector_config_id"), 1, 1)
-    held = digit.isin("0", "1", "2", "3")
-    train, holdout = labelled.where(~held), labelled.where(held)
-    # Choose the regularisation on a validation part of the training groups
-    # (MD5 starting 4-7); ties go to the stronger setting, which falls back
-    # towards the class prior when the features carry no signal.
-    val = digit.isin("4", "5", "6", "7")
-    best_reg, best_acc = None, -1.0
+    rows = hashed_features(rows, STATUS_FEATURES).select(
+        "connector_config_id",
+        "station_id",
+        "connector_status",
+        F.when(F.col("connector_status") == "OPERATIVE", 1.0).when(F.col("connector_status") == "INOPERATIVE", 0.0).alias("label"),
+        digit.isin("0", "1", "2", "3").alias("held"),
+        digit.isin("4", "5", "6", "7").alias("validation"),
+        "features",
+    )
+    rows = materialize(rows)
+    labelled = rows.where(F.col("label").isNotNull())
+    train, holdout = labelled.where(~F.col("held")), labelled.where("held")
+
+    def fit(known: DataFrame, strength: float):
+        return LogisticRegression(maxIter=20, tol=1e-4, regParam=strength).fit(known)
+
+    # Choose the regularisation on a validation part of the training groups;
+    # ties go to the stronger setting, which falls back towards the class
+    # prior when the features carry no signal.
+    best_reg, best_acc = STATUS_REGULARISATION[-1], -1.0
     for reg in STATUS_REGULARISATION:
-        m = fit(train.where(~val), [*categorical_features(STATUS_FEATURES), LogisticRegression(maxIter=50, regParam=reg)])
-        acc = m.transform(train.where(val)).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+        m = fit(train.where(~F.col("validation")), reg)
+        acc = m.transform(train.where("validation")).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
         if acc is not None and acc >= best_acc:
             best_reg, best_acc = reg, acc
-    model = fit(train, [*categorical_features(STATUS_FEATURES), LogisticRegression(maxIter=50, regParam=best_reg or STATUS_REGULARISATION[-1])])
+    model = fit(train, best_reg)
     majority = 1.0 if train.agg(F.avg("label")).first()[0] >= 0.5 else 0.0
     scored_holdout = model.transform(holdout)
     accuracy = _accuracy(scored_holdout, "label", "prediction", majority)
@@ -106,18 +115,17 @@ POWER_FEATURES = ["vehicle_make", "vehicle_model", "vehicle_type", "vehicle_usag
 def motive_power_imputation(vehicles: DataFrame) -> Imputation:
     """Most likely motive power of current vehicles whose power is missing.
 
-    Multinomial naive Bayes on one-hot make, model, type, use and year,
+    Multinomial naive Bayes on hashed make, model, type, use and year,
     trained on vehicles with a known power except those whose id ends in 0.
     """
-    rows = as_text(
-        vehicles.withColumn("registration_year", F.year("first_registration_month_date")), POWER_FEATURES
-    )
+    rows = vehicles.withColumn("registration_year", F.year("first_registration_month_date"))
+    rows = materialize(hashed_features(rows, POWER_FEATURES, 1 << 16).select("vehicle_id", "motive_power", "features"))
     labelled = rows.where(F.col("motive_power").isNotNull())
     held = F.pmod(F.col("vehicle_id"), F.lit(10)) == 0
     train, holdout = labelled.where(~held), labelled.where(held)
+    # The kinds of power are the classes of the model, a short list.
     indexer = StringIndexer(inputCol="motive_power", outputCol="label", stringOrderType="frequencyDesc").fit(train)
-    stages = [*categorical_features(POWER_FEATURES), indexer, NaiveBayes(modelType="multinomial", smoothing=1.0)]
-    model = fit(train, stages)
+    model = NaiveBayes(modelType="multinomial", smoothing=0.1).fit(indexer.transform(train))
     labels = indexer.labels
     back = IndexToString(inputCol="prediction", outputCol="predicted_motive_power", labels=labels)
     scored_holdout = back.transform(model.transform(holdout))

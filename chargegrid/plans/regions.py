@@ -40,7 +40,11 @@ def assign_station_regions(
         "boundary_id"
     )
     base = stations.select("station_id", "station_global_id", "point_lon", "point_lat")
-    joined = base.join(matches, ["point_lon", "point_lat"], "left")
+    # Stations without a point match nothing; they stay out of the join, where
+    # they would all share one key.
+    located = F.col("point_lon").isNotNull() & F.col("point_lat").isNotNull()
+    joined = base.where(located).join(matches, ["point_lon", "point_lat"], "left")
+    joined = joined.unionByName(base.where(~located), allowMissingColumns=True)
     status = F.when(F.col("tla_code").isNotNull(), F.lit("MATCHED")).otherwise(
         F.lit("UNMATCHED")
     )

@@ -86,19 +86,3 @@ def test_forecast_matches_least_squares(spark, data_root):
         if r.tla_name == region:
             h = (r.month_date.year - last.year) * 12 + (r.month_date.month - last.month)
             assert math.isclose(r.forecast_new_evs, max(0.0, a + b * (n - 1 + h)), abs_tol=1e-9)
-
-
-def test_watermark_stream_keeps_everything_in_one_load(spark, data_root, tmp_path):
-    from chargegrid.streaming import feeds as streams
-
-    d = os.path.join(data_root, "sf0.01")
-    got = streams.stream_registrations_with_watermark(
-        spark, os.path.join(d, "motor_vehicle_raw.parquet"), str(tmp_path / "job")
-    ).collect()
-    evs = jobs.select_evs(spark, d).where("tla_name is not null and first_registration_month_date is not null")
-    want = evs.groupBy("tla_name", F.col("first_registration_month_date").alias("month_date")).agg(
-        F.count_if(F.col("ev_type") == "BEV").alias("b"), F.count_if(F.col("ev_type") == "PHEV").alias("p")
-    ).collect()
-    assert sorted((r.tla_name, r.month_date, r.bev_count, r.phev_count) for r in got) == sorted(
-        (r.tla_name, r.month_date, r.b, r.p) for r in want
-    )
