@@ -662,24 +662,38 @@ def charging_hub_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models
 
 
+def _status_model(spark: SparkSession, data_dir: str) -> models.Imputation:
+    b = Build(spark, data_dir)
+    st = b.current_stations()
+    return models.connector_status_imputation(conn.explode_connector_groups(st), st, b.current_assignments())
+
+
 def connector_status_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted status of connector groups with Unknown status; the held-out
     accuracy is published beside the predictions."""
-    b = Build(spark, data_dir)
-    st = b.current_stations()
-    result = models.connector_status_imputation(conn.explode_connector_groups(st), st, b.current_assignments())
-    publish_table(result.accuracy, _mart_root(spark, "model_reports"), "connector_status_imputation_accuracy")
+    result = _status_model(spark, data_dir)
+    publish_table(result.accuracy, _feed_root(spark, data_dir), "connector_status_imputation_accuracy")
     return result.predictions
 
 
+def connector_status_imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the predicted connector status is right on held-out groups."""
+    return _status_model(spark, data_dir).accuracy
+
+
 def motive_power_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted motive power of current vehicles where it is missing; the
     held-out accuracy is published beside the predictions."""
     result = models.motive_power_imputation(Build(spark, data_dir).current_vehicles())
-    publish_table(result.accuracy, _mart_root(spark, "model_reports"), "motive_power_imputation_accuracy")
+    publish_table(result.accuracy, _feed_root(spark, data_dir), "motive_power_imputation_accuracy")
     return result.predictions
 
 
+def motive_power_imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the predicted motive power is right on held-out vehicles."""
+    return models.motive_power_imputation(Build(spark, data_dir).current_vehicles()).accuracy
+
+
 def station_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stations clustered into service areas."""
     return models.station_clusters_kmeans(Build(spark, data_dir).current_stations())

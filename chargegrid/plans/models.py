@@ -24,14 +24,28 @@ from chargegrid.plans.vehicles import EV_POWERS
 @dataclass
 class Imputation:
     predictions: DataFrame
-    accuracy: DataFrame  # one row: holdout_rows, accuracy, majority_accuracy
-
-
-def _accuracy(holdout: DataFrame, label: str, predicted: str, majority) -> DataFrame:
-    return holdout.agg(
-        F.count(F.lit(1)).alias("holdout_rows"),
-        F.avg((F.col(label) == F.col(predicted)).cast("double")).alias("accuracy"),
-        F.avg((F.col(label) == F.lit(majority)).cast("double")).alias("majority_accuracy"),
+    accuracy: DataFrame  # one row, see ``_accuracy``
+
+
+def _accuracy(train: DataFrame, scored: DataFrame, truth: str, predicted: str, majority_name: str) -> DataFrame:
+    """One row: how often held-out rows are predicted right, beside always
+    guessing the most frequent training value (ties: the lowest text)."""
+    top = train.groupBy(truth).count().orderBy(F.desc("count"), truth).first()
+    majority = F.lit(top[0] if top else None).cast("string")
+    known = train.agg(F.count(F.lit(1)).alias("training_count")).scalar()
+    right = scored.agg(
+        F.count(F.lit(1)).alias("held_out_count"),
+        F.count_if(F.col(truth) == majority).alias("common"),
+        F.count_if(F.col(truth) == F.col(predicted)).alias("correct"),
+    )
+    some = (known > 0) & (F.col("held_out_count") > 0)
+    return right.select(
+        known.alias("training_count"),
+        "held_out_count",
+        majority.alias(majority_name),
+        F.when(some, F.col("common") / F.col("held_out_count")).alias("majority_accuracy"),
+        F.when(some, F.col("correct")).alias("correct_count"),
+        F.when(some, F.col("correct") / F.col("held_out_count")).alias("accuracy"),
     )
 
 
@@ -81,6 +95,11 @@ def connector_status_imputation(groups: DataFrame, stations: DataFrame, assignme
     labelled = rows.where(F.col("label").isNotNull())
     train, holdout = labelled.where(~F.col("held")), labelled.where("held")
 
+    if train.isEmpty():  # nothing to learn from: no predictions
+        none = rows.limit(0).selectExpr("connector_config_id", "station_id", "connector_status predicted_status", "label probability_operative")
+        unscored = holdout.withColumn("guess", F.lit(None).cast("string"))
+        return Imputation(none, _accuracy(train, unscored, "connector_status", "guess", "majority_status"))
+
     def fit(known: DataFrame, strength: float):
         return LogisticRegression(maxIter=20, tol=1e-4, regParam=strength).fit(known)
 
@@ -94,9 +113,9 @@ def connector_status_imputation(groups: DataFrame, stations: DataFrame, assignme
         if acc is not None and acc >= best_acc:
             best_reg, best_acc = reg, acc
     model = fit(train, best_reg)
-    majority = 1.0 if train.agg(F.avg("label")).first()[0] >= 0.5 else 0.0
-    scored_holdout = model.transform(holdout)
-    accuracy = _accuracy(scored_holdout, "label", "prediction", majority)
+    guess = F.when(F.col("prediction") == 1.0, "OPERATIVE").otherwise("INOPERATIVE")
+    scored_holdout = model.transform(holdout).withColumn("guess", guess)
+    accuracy = _accuracy(train, scored_holdout, "connector_status", "guess", "majority_status")
     unknown = rows.where(F.col("connector_status") == "UNKNOWN")
     scored = probabilities(model.transform(unknown))
     p = F.col("p")[1]
@@ -123,13 +142,17 @@ def motive_power_imputation(vehicles: DataFrame) -> Imputation:
     labelled = rows.where(F.col("motive_power").isNotNull())
     held = F.pmod(F.col("vehicle_id"), F.lit(10)) == 0
     train, holdout = labelled.where(~held), labelled.where(held)
+    if train.isEmpty():  # nothing to learn from: no predictions
+        none = rows.limit(0).selectExpr("vehicle_id", "motive_power predicted_motive_power", "double(null) confidence")
+        unscored = holdout.withColumn("guess", F.lit(None).cast("string"))
+        return Imputation(none, _accuracy(train, unscored, "motive_power", "guess", "majority_power"))
     # The kinds of power are the classes of the model, a short list.
     indexer = StringIndexer(inputCol="motive_power", outputCol="label", stringOrderType="frequencyDesc").fit(train)
     model = NaiveBayes(modelType="multinomial", smoothing=0.1).fit(indexer.transform(train))
     labels = indexer.labels
     back = IndexToString(inputCol="prediction", outputCol="predicted_motive_power", labels=labels)
     scored_holdout = back.transform(model.transform(holdout))
-    accuracy = _accuracy(scored_holdout, "motive_power", "predicted_motive_power", labels[0])
+    accuracy = _accuracy(train, scored_holdout, "motive_power", "predicted_motive_power", "majority_power")
     missing = rows.where(F.col("motive_power").isNull())
     scored = probabilities(back.transform(model.transform(missing)))
     preds = scored.select(

@@ -16,7 +16,7 @@ def test_status_imputation_beats_majority_on_held_out_groups(spark, data_root):
     st = b.current_stations()
     result = models.connector_status_imputation(conn.explode_connector_groups(st), st, b.current_assignments())
     acc = result.accuracy.first()
-    assert acc.holdout_rows > 0
+    assert acc.held_out_count > 0 and acc.correct_count == round(acc.accuracy * acc.held_out_count)
     assert acc.accuracy >= acc.majority_accuracy
     rows = result.predictions.collect()
     assert all(0.0 <= r.probability_operative <= 1.0 for r in rows)
@@ -86,3 +86,11 @@ def test_forecast_matches_least_squares(spark, data_root):
         if r.tla_name == region:
             h = (r.month_date.year - last.year) * 12 + (r.month_date.month - last.month)
             assert math.isclose(r.forecast_new_evs, max(0.0, a + b * (n - 1 + h)), abs_tol=1e-9)
+
+
+def test_motive_power_imputation_without_labels(spark):
+    columns = "vehicle_id long, motive_power string, vehicle_make string, vehicle_model string, vehicle_type string, vehicle_usage string, first_registration_month_date date"
+    rows = spark.createDataFrame([(1, None, "A", "B", "C", "D", None), (10, "PETROL", "A", "B", "C", "D", None)], columns)
+    result = models.motive_power_imputation(rows)
+    assert result.predictions.count() == 0
+    assert tuple(result.accuracy.first()) == (0, 1, None, None, None, None)
