@@ -1,11 +1,12 @@
 """Find benchmark items that leaked into training text, edited or not.
 
-Every run of three words of a benchmark item is a possible seed.  The corpus
-is counted for them, and each item keeps the half that fewest documents
-contain (an item that leaked often keeps as many as any other).  A document
-with a kept seed is aligned with the item around it: Smith-Waterman on words
-scores copies with replaced, added or missing words.  A score of 1 is the
-whole item word for word; unrelated text stays far below one half.
+Every run of three words of a benchmark item is a seed.  Wherever a document
+contains one, the text around it is aligned with the item: Smith-Waterman on
+words scores copies with replaced, added or missing words.  A score of 1 is the
+whole item word for word; unrelated text stays far below one half.  Places are
+left out only if a bound on their score shows that they cannot reach the least
+one.  A copy in which no three words in a row survive has no seed and is not
+found; such copies score little above one half, except of very short items.
 
 The benchmark is a query set against all documents.  It is read in blocks of
 bounded size, and each task scans its documents for one block at a time, so
@@ -31,6 +32,8 @@ SEED, PIECE = 3, 64
 BLOCK_BYTES = 16 << 20
 _MATCH, _OTHER, _GAP = 2, -1, -1
 _SIEVE = 22
+#: Pairs of a seed's place and a piece that are looked at together.
+_PAIRS = 1 << 18
 
 
 class Benchmark(NamedTuple):
@@ -39,6 +42,7 @@ class Benchmark(NamedTuple):
     items: list  # id of each piece's item
     tokens: np.ndarray  # piece x PIECE hashes, 0 behind the last word
     length: np.ndarray
+    held: np.ndarray  # piece x 8: a set of 512 bits with one for each word
     seeds: np.ndarray  # sorted hashes; repeated for several pieces
     piece: np.ndarray  # of each seed
     offset: np.ndarray  # of each seed in its piece
@@ -67,6 +71,19 @@ def _sieve(seeds: np.ndarray) -> np.ndarray:
     return sieve
 
 
+def _bit(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of 8 longs, and which bit of it, stands for a word."""
+    return (token >> np.uint64(7) & np.uint64(7)).astype(np.int64), token >> np.uint64(1) & np.uint64(63)
+
+
+def _held(tokens: np.ndarray) -> np.ndarray:
+    held = np.zeros((len(tokens), 8), np.uint64)
+    piece, at = np.nonzero(tokens)
+    of, bit = _bit(tokens[piece, at])
+    np.bitwise_or.at(held, (piece, of), np.uint64(1) << bit)
+    return held
+
+
 def read_benchmark(ids: list, texts: pa.Array) -> Benchmark:
     """All seeds of a block of items.  Items of fewer than three words have
     none and are never found."""
@@ -83,11 +100,11 @@ def read_benchmark(ids: list, texts: pa.Array) -> Benchmark:
                     rows.append(np.pad(piece, (0, PIECE - len(piece))))
     if not items:
         none = np.zeros(0, np.int64)
-        return Benchmark([], np.zeros((0, PIECE), np.uint64), none, none.astype(np.uint64), none, none, np.zeros(1 << _SIEVE, bool))
+        return Benchmark([], np.zeros((0, PIECE), np.uint64), none, np.zeros((0, 8), np.uint64), none.astype(np.uint64), none, none, np.zeros(1 << _SIEVE, bool))
     seed, piece, offset = (np.concatenate(x) for x in zip(*seeds))
     order = np.argsort(seed, kind="stable")
     tokens = np.stack(rows)
-    return Benchmark(items, tokens, (tokens > 0).sum(1), seed[order], piece[order], offset[order], _sieve(seed))
+    return Benchmark(items, tokens, (tokens > 0).sum(1), _held(tokens), seed[order], piece[order], offset[order], _sieve(seed))
 
 
 def _hits(column: pa.Array, bench: Benchmark) -> Iterator[tuple]:
@@ -103,34 +120,14 @@ def _hits(column: pa.Array, bench: Benchmark) -> Iterator[tuple]:
         yield part, token, row, start, stop, at[known], gram[at[known]], first[known]
 
 
-def with_rare_seeds(docs: DataFrame, bench: Benchmark) -> Benchmark:
-    """Keep the seeds of each piece that at most half of its seeds undercut
-    in the number of documents that contain them."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, int] = {}
-        for batch in batches:
-            for part, _, row, _, _, at, gram, _ in _hits(batch.column(0), bench):
-                pairs = np.unique(np.stack([row[at].astype(np.uint64), gram]), axis=1)
-                for g, n in zip(*(x.tolist() for x in np.unique(pairs[1], return_counts=True))):
-                    total[g] = total.get(g, 0) + n
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(list(total), np.uint64).view(np.int64)), pa.array(list(total.values()), pa.int64())], ["seed", "n"]
-        )
-
-    found = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    seed, n = found["seed"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(seed)
-    often = np.zeros(len(bench.seeds), np.int64)
-    if len(seed):
-        at = np.minimum(np.searchsorted(seed[order], bench.seeds), len(seed) - 1)
-        often = np.where(seed[order][at] == bench.seeds, n[order][at], 0)
-    # The median of each piece: sort its seeds by count, take the middle one.
-    by = np.lexsort((often, bench.piece))
-    size = np.bincount(bench.piece, minlength=len(bench.items))
-    middle = often[by][np.cumsum(size) - size + (size - 1) // 2] if len(size) else often
-    keep = often <= middle[bench.piece]
-    return bench._replace(seeds=bench.seeds[keep], piece=bench.piece[keep], offset=bench.offset[keep], sieve=_sieve(bench.seeds[keep]))
+def most_score(held: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """A bound on the score that :func:`align` finds for each row pair, from
+    the words they share in any order."""
+    of, bit = _bit(windows)
+    shared = (np.take_along_axis(held, of, 1) >> bit & np.uint64(1)).astype(bool) & (windows > 0)
+    total = np.zeros((len(windows), windows.shape[1] + 1), np.int16)
+    np.cumsum(np.where(shared, _MATCH, _OTHER), axis=1, out=total[:, 1:])
+    return (total - np.minimum.accumulate(total, axis=1)).max(1)
 
 
 def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,32 +152,37 @@ def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
+def _windows(token: np.ndarray, row: np.ndarray, at: np.ndarray, first: np.ndarray, n: np.ndarray, bench: Benchmark) -> Iterator[tuple]:
+    """Pieces, and the windows of words around the places ``at`` of their
+    seeds ``first .. first + n - 1``: piece, first word, row and words."""
+    seed = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    place, piece = np.repeat(at, n), bench.piece[seed]
+    # One window for the seeds of a piece that start it at about one place.
+    begin = (place - bench.offset[seed]) // (PIECE // 2) * (PIECE // 2) - PIECE // 4
+    task = np.unique(np.stack([piece, begin, row[place]]), axis=1)
+    for k in range(0, task.shape[1], 2048):
+        piece, begin, of = task[:, k : k + 2048]
+        index = begin[:, None] + np.arange(2 * PIECE)
+        inside = (index >= 0) & (index < len(token))
+        index = np.where(inside, index, 0)
+        yield piece, begin, of, np.where(inside & (row[index] == of[:, None]), token[index], np.uint64(0))
+
+
 def find_leaks(column: pa.Array, bench: Benchmark, least: float) -> list[dict]:
     """Best alignment of each (row, item) with a score of at least ``least``."""
     best: dict = {}
-    width = 2 * PIECE
     for part, token, row, start, stop, at, gram, first in _hits(column, bench):
-        last = np.searchsorted(bench.seeds, gram, "right")
-        n = last - first
-        seed = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        place, piece = np.repeat(at, n), bench.piece[seed]
-        # One window for the seeds of a piece that start it at about one place.
-        begin = (place - bench.offset[seed]) // (PIECE // 2) * (PIECE // 2) - PIECE // 4
-        task = np.unique(np.stack([piece, begin, row[place]]), axis=1)
-        for some in np.array_split(task, max(1, -(-task.shape[1] // 2048)), axis=1):
-            piece, begin, of = some
-            index = begin[:, None] + np.arange(width)
-            inside = (index >= 0) & (index < len(token))
-            index = np.where(inside, index, 0)
-            if not len(token) or not len(piece):
-                continue
-            window = np.where(inside & (row[index] == of[:, None]), token[index], np.uint64(0))
-            score, end = align(bench.tokens[piece], window)
-            score = score / (_MATCH * bench.length[piece])
-            for k in np.flatnonzero(score >= least):
-                key = (part.first + int(of[k]), piece[k] if bench.items[piece[k]] is None else bench.items[piece[k]])
-                if score[k] > best.get(key, (0,))[0]:
-                    best[key] = (float(score[k]), bench.items[piece[k]], int(part.begin + stop[begin[k] + end[k]] - part.bounds[of[k]]))
+        n = np.searchsorted(bench.seeds, gram, "right") - first
+        for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(n) // _PAIRS)) + 1):
+            for piece, begin, of, window in _windows(token, row, at[some], first[some], n[some], bench):
+                able = most_score(bench.held[piece], window) >= least * _MATCH * bench.length[piece]
+                piece, begin, of = piece[able], begin[able], of[able]
+                score, end = align(bench.tokens[piece], window[able])
+                score = score / (_MATCH * bench.length[piece])
+                for k in np.flatnonzero(score >= least):
+                    key = (part.first + int(of[k]), piece[k] if bench.items[piece[k]] is None else bench.items[piece[k]])
+                    if score[k] > best.get(key, (0,))[0]:
+                        best[key] = (float(score[k]), bench.items[piece[k]], int(part.begin + stop[begin[k] + end[k]] - part.bounds[of[k]]))
     return [{"row": r, "item_id": i, "score": s, "end": e} for (r, _), (s, i, e) in sorted(best.items(), key=lambda x: (x[0][0], -x[1][0], str(x[0][1])))]
 
 
@@ -199,14 +201,14 @@ def leaks(text: Column, bench: Benchmark, least: float = 0.5) -> Column:
     return search(text)
 
 
-def benchmark_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
-    """The benchmark in blocks, each with its rare seeds in ``docs``."""
+def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
+    """The benchmark in blocks of bounded size."""
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
     for k in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").toArrow()
-        yield with_rare_seeds(docs, read_benchmark(rows["item_id"].to_pylist(), rows["text"].combine_chunks()))
+        yield read_benchmark(rows["item_id"].to_pylist(), rows["text"].combine_chunks())
 
 
 def leaks_column(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Column:
@@ -215,7 +217,7 @@ def leaks_column(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> C
     Null texts and texts of fewer than three words have no leaks; repeated
     rows have the same ones.  Copies of an item are found under each id.
     """
-    found = [leaks(docs["text"], block, least) for block in benchmark_blocks(docs, benchmark)]
+    found = [leaks(docs["text"], block, least) for block in benchmark_blocks(benchmark)]
     none = F.array().cast("array<struct<item_id: bigint, score: double, end: bigint>>")
     return reduce(F.concat, found, none) if len(found) != 1 else found[0]
 

@@ -141,6 +141,19 @@ def test_leaks_are_found_when_edited(spark, odd):
     assert decontamination.without_leaks(odd, benchmark.limit(0)).count() == odd.count()
 
 
+def test_single_copies_with_many_replaced_words_are_found(spark):
+    rng, items, texts = random.Random(9), [], []
+    for k in range(90):
+        words = prose(200 + k, 20 + k % 41).split()
+        items.append((k, " ".join(words)))
+        for i in rng.sample(range(len(words)), int(len(words) * (0.2, 0.25, 0.3)[k % 3])):
+            words[i] = f"other{i}"
+        texts.append(prose(400 + k, 50) + " " + " ".join(words) + " " + prose(600 + k, 50))
+    docs, benchmark = table(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    found = docs.select("doc_id", F.explode(decontamination.leaks_column(docs, benchmark)).alias("l"))
+    assert {(r.doc_id, r.l.item_id) for r in found.collect()} == {(k, k) for k in range(90)}
+
+
 def test_alignment_equals_the_full_recurrence():
     rng = np.random.default_rng(3)
     items, windows = rng.integers(1, 5, (20, 9)).astype(np.uint64), rng.integers(0, 5, (20, 15)).astype(np.uint64)
@@ -150,6 +163,7 @@ def test_alignment_equals_the_full_recurrence():
             for j, y in enumerate(b):
                 h[i + 1, j + 1] = max(0, h[i, j] + (2 if x == y else -1), h[i, j + 1] - 1, h[i + 1, j] - 1)
         assert score == h.max()
+    assert (decontamination.most_score(decontamination._held(items), windows) >= decontamination.align(items, windows)[0]).all()
 
 
 @pytest.mark.parametrize("group", [1, 8192])
