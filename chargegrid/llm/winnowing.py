@@ -53,7 +53,8 @@ def position(entry: Column) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Jaccard similarity of two columns of selected hashes; 1 if both are empty."""
+    """Jaccard similarity of two columns of selected hashes, each hash once; 1 if
+    both are empty."""
     both = F.size(F.array_intersect(a, b))
     return F.coalesce(F.try_divide(both, F.size(a) + F.size(b) - both), F.lit(1.0))
 
@@ -102,7 +103,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     rows = with_fingerprint(with_fingerprint(rows.drop("next"), "text", "own"), "edited", "other")
     rows = rows.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "range", "guest", "text hash",
-        *[F.transform(c, hash_of).alias(f"{c} set") for c in ("own", "other")],
+        *[F.array_distinct(F.transform(c, hash_of)).alias(f"{c} set") for c in ("own", "other")],
         F.xxhash64("own").alias("fingerprint"), F.xxhash64("other").alias("edited_fingerprint"),
     )
     rows = rows.withColumn("next set", F.lead("own set").over(order)).where("guest = 0")

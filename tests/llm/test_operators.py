@@ -212,6 +212,13 @@ def test_winnowing_selects_rightmost_minima_and_edits_keep_most(spark, odd):
     assert winnowing.edited_fingerprints(odd.limit(0)).count() == 0
 
 
+def test_equal_texts_that_repeat_themselves_are_alike(spark):
+    texts = ["\n".join([prose(90, 12), prose(91, 9)] * 20), "again " * 400]
+    for text in texts:
+        found = winnowing.edited_fingerprints(table(spark, [text] * 3)).collect()
+        assert [r.near_next for r in found] == [1, 1, 1]
+
+
 def test_packed_rows_read_back(spark, odd):
     ranks = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
     docs = odd.where("doc_id is not null").dropDuplicates(["doc_id"])
