@@ -48,11 +48,23 @@ _ROWS = "gram long, context long, doc long, place long"
 
 
 def _document(text: Column) -> list[Column]:
-    """Order of the documents, and the text's part of their places."""
-    key = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1))
+    """Order of the documents, and the text's part of their places.  Null ids
+    share the last 2**40 keys, by the part of the hash that is not in the places."""
+    low = F.xxhash64(text).bitwiseAND(F.lit((1 << 40) - 1))
+    key = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1) - low)
     return [key.alias("doc"), F.shiftrightunsigned(F.xxhash64(text), 40).alias("version")]
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """Each row of (doc, version, text) once, so that none counts as its own
+    earlier copy.  Only the texts of repeated rows are shuffled."""
+    key = ["doc", "version"]
+    repeated = materialize(docs.groupBy(key).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return docs
+    return docs.join(repeated, key, "left_anti").unionByName(docs.join(repeated, key, "left_semi").distinct())
+
+
 def _anchors(data: np.ndarray, bounds: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and number of the strings that share an anchor, and the anchor."""
     n = len(data) - _ANCHOR + 1
@@ -264,6 +276,7 @@ def _by_gram(rows: DataFrame) -> DataFrame:
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of repeated strings (``doc``, ``place``) of a table with the
     columns ``doc``, ``version`` and ``text``."""
+    docs = _once(docs)
     rows = docs.where(F.octet_length("text") >= LENGTH).mapInArrow(_find_anchors, _ROWS)
     kinds = "gram long, doc long, place long"
     found = materialize(_by_gram(rows).mapInArrow(_whole_groups(_compare_whole), kinds))

@@ -185,6 +185,17 @@ def test_repeated_passages_match_all_strings(spark, odd, monkeypatch, group):
     assert passages.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_not_their_own_earlier_copies(spark):
+    texts = [prose(80, 60), prose(81, 60), prose(82, 60)]
+    docs = table(spark, texts)
+    nameless = docs.where("doc_id > 0").withColumn("doc_id", F.lit(None).cast("long"))
+    alone = passages.without_repeats(docs.where("doc_id = 0").union(nameless).union(docs.where("doc_id = 0")).union(nameless)).collect()
+    assert sorted(bytes(r.kept).decode() for r in alone) == sorted(texts * 2)
+    # A null id counts as the last: its text repeats that of document 1.
+    both = passages.without_repeats(docs.where("doc_id = 1").union(nameless).union(nameless)).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in both) == [(0, ""), (0, ""), (0, texts[2]), (0, texts[2]), (1, texts[1])]
+
+
 def test_string_order_by_refinement():
     data = np.frombuffer(("abcab" * 30 + "x" + "abcab" * 30).encode(), np.uint8)
     text = data.tobytes() + b"\0" * 100
