@@ -8,6 +8,9 @@ left out only if a bound on their score shows that they cannot reach the least
 one.  A copy in which no three words in a row survive has no seed and is not
 found; such copies score little above one half, except of very short items.
 
+In scripts that are written without blanks between words, such as Chinese,
+Japanese and Thai, each character counts as a word.
+
 The benchmark is a query set against all documents.  It is read in blocks of
 bounded size, and each task scans its documents for one block at a time, so
 neither table is joined with itself or sent to one place.  Items longer than
@@ -35,6 +38,16 @@ _SIEVE = 22
 #: Pairs of a seed's place and a piece that are looked at together.
 _PAIRS = 1 << 18
 
+#: By code point: 1 for characters of scripts without blanks, 2 for their punctuation.
+_ALONE = np.zeros(0x110000, np.uint8)
+for _first, _last in (
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x312F), (0x3190, 0xA4CF),
+    (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+):
+    _ALONE[_first : _last + 1] = 1
+for _first, _last in ((0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)):
+    _ALONE[_first : _last + 1] = 2
+
 
 class Benchmark(NamedTuple):
     """A block of items, as hashed words, and the seeds that lead to them."""
@@ -49,9 +62,31 @@ class Benchmark(NamedTuple):
     sieve: np.ndarray  # seed hashes by their first bits
 
 
+def _characters(data: np.ndarray, start: np.ndarray, stop: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words with the characters of scripts without blanks cut out of them."""
+    at = np.flatnonzero(data >= 0xE0)
+    size = 3 + (data[at] >= 0xF0)
+    whole = at + size <= len(data)
+    at, size = at[whole], size[whole]
+    code = data[at].astype(np.int64) & 15
+    for k in (1, 2):
+        code = code << 6 | data[at + k] & 63
+    long = size == 4
+    code[long] = code[long] << 6 | data[at[long] + 3] & 63
+    kind = _ALONE[np.minimum(code, len(_ALONE) - 1)]
+    at, size, kind = at[kind > 0], size[kind > 0], kind[kind > 0]
+    if not len(at):
+        return start, stop, row
+    edge = np.unique(np.concatenate([start, stop, at, at + size]))
+    begin, end = edge[:-1], edge[1:]
+    of = np.searchsorted(start, begin, "right") - 1
+    inside = (of >= 0) & (begin < stop[of]) & ~np.isin(begin, at[kind == 2])
+    return begin[inside], end[inside], row[of[inside]]
+
+
 def _tokens(data: np.ndarray, bounds: np.ndarray, hasher: Hasher):
     data = LOWER[data]
-    start, stop, row = words(data, bounds)
+    start, stop, row = _characters(data, *words(data, bounds))
     hasher.read(data)
     return hasher.of(start, stop) | np.uint64(1), row, start, stop
 

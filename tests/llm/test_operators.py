@@ -154,6 +154,23 @@ def test_single_copies_with_many_replaced_words_are_found(spark):
     assert {(r.doc_id, r.l.item_id) for r in found.collect()} == {(k, k) for k in range(90)}
 
 
+def test_leaks_are_found_in_scripts_without_blanks(spark):
+    # Random characters, made up for the test: Chinese, Japanese, Thai and rare ideographs.
+    rng = random.Random(12)
+    scripts = [range(0x4E00, 0x5600), range(0x3041, 0x3097), range(0x0E01, 0x0E2F), range(0x20000, 0x20400)]
+    items, texts = [], []
+    for k, letters in enumerate(scripts):
+        item = rng.choices(letters, k=40)
+        around = ["".join(map(chr, rng.choices(letters, k=300))) for _ in range(2)]
+        edited = [rng.choice(letters) if i % 6 == 5 else c for i, c in enumerate(item)]
+        items.append((k, "".join(map(chr, item[:20])) + "，" + "".join(map(chr, item[20:])) + "。"))
+        texts += [around[0] + items[-1][1] + around[1], around[1] + "".join(map(chr, edited)) + around[0], "".join(around)]
+    docs, benchmark = table(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    found = docs.select("doc_id", F.explode(decontamination.leaks_column(docs, benchmark)).alias("l")).collect()
+    scores = {(r.doc_id, r.l.item_id): r.l.score for r in found}
+    assert set(scores) == {(3 * k + i, k) for k in range(4) for i in (0, 1)} and all(scores[3 * k, k] == 1 for k in range(4))
+
+
 def test_alignment_equals_the_full_recurrence():
     rng = np.random.default_rng(3)
     items, windows = rng.integers(1, 5, (20, 9)).astype(np.uint64), rng.integers(0, 5, (20, 15)).astype(np.uint64)
