@@ -13,7 +13,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.llm import decontamination, language, mixing, packing, passages, quality, sharding, simhash, toxicity, winnowing
+from chargegrid.llm import (
+    collocations, decontamination, first_fit, language, mixing, packing, passages, quality, sharding, simhash, toxicity,
+    vector_codes, winnowing,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +113,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best collocations of each language, with their counts."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), least=100, most=2000)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each part of each document lies in sequences of at most 2,048
+    tokens.  The vocabulary is read from the folder named by the environment
+    variable TOKENIZER_DIR."""
+    ranks = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
+    found = first_fit.pack_first_fit(_table(spark, data_dir, "documents"), ranks, length=2048)
+    ids = F.expr("substring(token_ids, cast(4 * piece.offset + 1 as int), cast(4 * piece.length as int))")
+    return found.select("sequence_id", "token_ids", F.explode("pieces").alias("piece")).select(
+        "piece.doc_id", "piece.start", "piece.length", F.crc32(ids).alias("ids_crc32"), "piece.doc_tokens", "sequence_id", "piece.offset"
+    )
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of each vector, one byte for each of 16 parts, and its error."""
+    found = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    return vector_codes.label_errors(found.rows).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_sha256(found.codebooks)).alias("codebooks_sha256"),
+    )
