@@ -5,7 +5,9 @@ The counts are kept as sorted streams, and every step reads two streams side
 by side:
 
 1. Each word position gives one window, the word and up to four after it in
-   the same piece of text.  Tasks count equal windows before writing them.
+   the same piece of text.  A window ends before the first pair of words that
+   is too rare to be part of a frequent phrase.  Tasks count equal windows
+   before writing them.
 2. The windows are sorted, which is the prefix order of all phrases at once:
    windows that begin with a phrase stand together, and their counts add up
    to the phrase's.  One pass over the sorted stream counts phrases of every
@@ -15,6 +17,10 @@ by side:
    order that of the rest.  The same rows hold the extension counts: a phrase
    is the first part or the rest of each phrase that is one word longer.
 
+Rare words and pairs are recognised by a sieve of fixed size, a bit for each of
+2**27 hashes.  Words that share a bit may let a rare one pass, which costs some
+space and changes no count.
+
 A hot first word spreads over several ranges of the sorted stream; counts of
 phrases that touch the edge of a range are added up afterwards.
 """
@@ -23,6 +29,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -31,13 +39,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargegrid.llm.texts import LOWER, remove_made, utf8
+from chargegrid.llm.texts import LOWER, Hasher, mixed, remove_made, utf8
 from chargegrid.operators.materialize import materialize
 from chargegrid.session import shared_dir
 
 LONGEST = 5
 #: Bytes of text whose windows are counted together.
-CHUNK = 1 << 22
+CHUNK = 1 << 23
+#: Bits of a hash that choose a place in the sieves.
+SIEVE = 27
 #: Languages that are sent to every executor at most.
 SENT_LANGS = 10_000
 #: Ranks are found in this many parts of a language first.
@@ -68,49 +78,117 @@ def _chunks(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         at = stop
 
 
-def _windows(data: np.ndarray, bounds: np.ndarray, langs: pa.Array) -> pa.RecordBatch:
-    """Counted windows of whole pieces; ``langs`` has the language of each row."""
+class Words(NamedTuple):
+    """The words of whole pieces."""
+
+    text: np.ndarray  # lower-cased bytes of all words
+    size: np.ndarray
+    row: np.ndarray
+    follows: np.ndarray  # the next word stands in the same piece
+    keys: tuple[np.ndarray, np.ndarray]  # sieve bits of words, and of each with the next
+
+
+def _words(data: np.ndarray, bounds: np.ndarray, langs: np.ndarray, hasher: Hasher) -> Words:
+    """``langs`` has a hash of the language of each row."""
     kind = _KIND[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     word = kind == 1
-    starts = np.flatnonzero(word & (np.append(True, ~word[:-1]) | edge[:-1]))
-    stops = np.flatnonzero(word & (np.append(~word[1:], True) | edge[1:])) + 1
-    piece = np.searchsorted(np.flatnonzero((kind == 0) | edge[:-1]), starts, "right")
-    row = np.searchsorted(bounds, starts, "right") - 1
-    offsets = np.append(0, np.cumsum(stops - starts)).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(LOWER[data[word]])).dictionary_encode()
-    code = words.indices.to_numpy()
-    columns = {"lang": langs.take(pa.array(row)).dictionary_encode()}
-    names, kinds = columns["lang"].dictionary, {"lang": columns["lang"].indices}
-    for k in range(LONGEST):
-        ahead = np.full(len(code), -1, np.int32)
-        ahead[: len(code) - k] = np.where(piece[k:] == piece[: len(piece) - k], code[k:], -1)
-        kinds[f"w{k}"] = pa.array(ahead)
-    found = pa.table(kinds).group_by(list(kinds), use_threads=False).aggregate([([], "count_all")])
-    parts = [names.take(found["lang"].combine_chunks())]
-    for k in range(LONGEST):
-        index = found[f"w{k}"].combine_chunks()
-        parts.append(words.dictionary.take(pc.if_else(pc.less(index, 0), None, index)))
-    # A blank behind the last word too: then no longer word comes in between.
-    text = pc.binary_join_element_wise(*parts, "", " ", null_handling="skip")
-    return pa.RecordBatch.from_arrays([text, found["count_all"].combine_chunks()], ["window", "n"])
-
-
-def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (lang, text): windows as text, behind the quoted language."""
+    start = np.flatnonzero(word & (np.append(True, ~word[:-1]) | edge[:-1]))
+    stop = np.flatnonzero(word & (np.append(~word[1:], True) | edge[1:])) + 1
+    piece = np.searchsorted(np.flatnonzero((kind == 0) | edge[:-1]), start, "right")
+    row = np.searchsorted(bounds, start, "right") - 1
+    data = LOWER[data]
+    hasher.read(data)
+    one = mixed(hasher.of(start, stop) ^ langs[row])
+    two = mixed(one * np.uint64(3) + np.append(one[1:], one[:1]))
+    shift = np.uint64(64 - SIEVE)
+    follows = np.append(piece[1:] == piece[:-1], False)[: len(start)]
+    return Words(data[word], stop - start, row, follows, ((one >> shift).astype(np.int64), (two >> shift).astype(np.int64)))
+
+
+def _passes(sieve: np.ndarray, key: np.ndarray) -> np.ndarray:
+    return (sieve[key >> 3] >> (key & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
+    """From (lang, text): words of whole pieces, and the quoted language of
+    each row that they come from."""
+    hasher = Hasher()
     for batch in batches:
         lang = pc.fill_null(batch.column(0), "und").dictionary_encode()
-        names = pa.array([quote(x, safe="") for x in lang.dictionary.to_pylist()], pa.string())
-        langs = names.take(lang.indices)
+        names = [quote(x, safe="") for x in lang.dictionary.to_pylist()]
+        hashed = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in names], np.uint64)
+        names, code = pa.array(names, pa.string()).take(lang.indices), lang.indices.to_numpy()
         data, bounds = utf8(batch.column(1))
         for at, stop in _chunks(data, bounds):
             first = int(np.searchsorted(bounds, at, "right")) - 1
             last = int(np.searchsorted(bounds, stop, "left"))
             inner = np.clip(bounds[first : last + 1], at, stop) - at
-            found = _windows(data[at:stop], inner, langs.slice(first, last - first))
-            if found.num_rows:
-                yield found
+            found = _words(data[at:stop], inner, hashed[code[first:last]], hasher)
+            if len(found.row):
+                yield names.slice(first, last - first), found
+
+
+def sieve_keys(frequent: np.ndarray | None):
+    """Counts of the bits of all words, or with a sieve of ``frequent`` words,
+    of all pairs of those."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _read(batches):
+            key = words.keys[0]
+            if frequent is not None:
+                known = _passes(frequent, key)
+                key = words.keys[1][words.follows & known & np.append(known[1:], False)]
+            key, n = np.unique(key, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+
+    return run
+
+
+def frequent_keys(docs: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
+    """Sieve with a bit for each word, or pair, that comes ``least`` times.
+    Its size is fixed: 2**27 bits, gathered as 4,096 rows at most."""
+    keys = docs.mapInArrow(sieve_keys(words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    place = F.col("key") + 1
+    rows = keys.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    sieve = np.zeros(1 << SIEVE - 3, np.uint8)
+    for row in rows.collect():
+        part = np.frombuffer(row["bits"], np.uint8)
+        sieve[(row["part"] - 1) * len(part) :][: len(part)] = part
+    return sieve
+
+
+def count_windows(words: np.ndarray, pairs: np.ndarray):
+    """Counted windows as text, behind the quoted language.  Rare words give a
+    window without words, which counts for their language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, found in _read(batches):
+            offsets = np.append(0, np.cumsum(found.size)).astype(np.int32)
+            text = pa.StringArray.from_buffers(len(found.size), pa.py_buffer(offsets), pa.py_buffer(found.text)).dictionary_encode()
+            code = text.indices.to_numpy()
+            lang = langs.take(pa.array(found.row)).dictionary_encode()
+            goes_on = _passes(words, found.keys[0])
+            joined = found.follows & _passes(pairs, found.keys[1])
+            columns = {"lang": lang.indices}
+            for k in range(LONGEST):
+                ahead = np.full(len(code), -1, np.int32)
+                ahead[: len(code) - k] = np.where(goes_on[: len(code) - k], code[k:], -1)
+                columns[f"w{k}"] = pa.array(ahead)
+                goes_on = goes_on & np.append(joined[k:], np.zeros(k, bool))[: len(code)]
+            table = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
+            parts = [lang.dictionary.take(table["lang"].combine_chunks())]
+            for k in range(LONGEST):
+                index = table[f"w{k}"].combine_chunks()
+                parts.append(text.dictionary.take(pc.if_else(pc.less(index, 0), None, index)))
+            # A blank behind the last word too: then no longer word comes in between.
+            window = pc.binary_join_element_wise(*parts, "", " ", null_handling="skip")
+            yield pa.RecordBatch.from_arrays([window, table["count_all"].combine_chunks()], ["window", "n"])
+
+    return run
 
 
 def count_prefixes(least: int):
@@ -159,7 +237,10 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     times; a language without words is its number of word occurrences."""
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/windows-{uuid.uuid4().hex}"
-    docs.select("lang", "text").mapInArrow(count_windows, "window string, n long").write.option("compression", "zstd").parquet(folder)
+    docs = docs.select("lang", "text")
+    words = frequent_keys(docs, least)
+    windows = count_windows(words, frequent_keys(docs, least, words))
+    docs.mapInArrow(windows, "window string, n long").write.option("compression", "zstd").parquet(folder)
     ordered = spark.read.schema("window string, n long").parquet(folder).repartitionByRange("window").sortWithinPartitions("window")
     found = ordered.mapInArrow(count_prefixes(least), "phrase string, words int, n long")
     counts = materialize(found.groupBy("phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)))
