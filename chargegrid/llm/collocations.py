@@ -45,7 +45,7 @@ from chargegrid.session import shared_dir
 
 LONGEST = 5
 #: Bytes of text whose windows are counted together.
-CHUNK = 1 << 23
+CHUNK = 1 << 21
 #: Bits of a hash that choose a place in the sieves.
 SIEVE = 27
 #: Languages that are sent to every executor at most.
