@@ -5,8 +5,8 @@ The counts are kept as sorted streams, and every step reads two streams side
 by side:
 
 1. Each word position gives one window, the word and up to four after it in
-   the same piece of text.  A window ends before the first pair of words that
-   is too rare to be part of a frequent phrase.  Tasks count equal windows
+   the same piece of text.  A window ends where one, two or three words in a
+   row are too rare to be part of a frequent phrase.  Tasks count equal windows
    before writing them.
 2. The windows are sorted, which is the prefix order of all phrases at once:
    windows that begin with a phrase stand together, and their counts add up
@@ -17,9 +17,9 @@ by side:
    order that of the rest.  The same rows hold the extension counts: a phrase
    is the first part or the rest of each phrase that is one word longer.
 
-Rare words and pairs are recognised by a sieve of fixed size, a bit for each of
-2**27 hashes.  Words that share a bit may let a rare one pass, which costs some
-space and changes no count.
+Rare words, pairs and triples are recognised by three sieves of fixed size, with a
+bit for each of 2**27 hashes.  Phrases that share a bit may let a rare one pass,
+which costs some space and changes no count.
 
 A hot first word spreads over several ranges of the sorted stream; counts of
 phrases that touch the edge of a range are added up afterwards.
@@ -46,6 +46,8 @@ from chargegrid.session import shared_dir
 LONGEST = 5
 #: Bytes of text whose windows are counted together.
 CHUNK = 1 << 21
+#: Distinct windows that a task counts together.
+MERGED = 1 << 19
 #: Bits of a hash that choose a place in the sieves.
 SIEVE = 27
 #: Languages that are sent to every executor at most.
@@ -85,7 +87,7 @@ class Words(NamedTuple):
     size: np.ndarray
     row: np.ndarray
     follows: np.ndarray  # the next word stands in the same piece
-    keys: tuple[np.ndarray, np.ndarray]  # sieve bits of words, and of each with the next
+    keys: list[np.ndarray]  # sieve bits of the one, two and three words from each on
 
 
 def _words(data: np.ndarray, bounds: np.ndarray, langs: np.ndarray, hasher: Hasher) -> Words:
@@ -101,14 +103,29 @@ def _words(data: np.ndarray, bounds: np.ndarray, langs: np.ndarray, hasher: Hash
     data = LOWER[data]
     hasher.read(data)
     one = mixed(hasher.of(start, stop) ^ langs[row])
-    two = mixed(one * np.uint64(3) + np.append(one[1:], one[:1]))
-    shift = np.uint64(64 - SIEVE)
+    two = mixed(one * np.uint64(3) + np.roll(one, -1))
+    three = mixed(two * np.uint64(5) + np.roll(one, -2))
     follows = np.append(piece[1:] == piece[:-1], False)[: len(start)]
-    return Words(data[word], stop - start, row, follows, ((one >> shift).astype(np.int64), (two >> shift).astype(np.int64)))
+    keys = [(h >> np.uint64(64 - SIEVE)).astype(np.int64) for h in (one, two, three)]
+    return Words(data[word], stop - start, row, follows, keys)
 
 
-def _passes(sieve: np.ndarray, key: np.ndarray) -> np.ndarray:
-    return (sieve[key >> 3] >> (key & 7).astype(np.uint8) & 1).astype(bool)
+def _ahead(flags: np.ndarray, k: int) -> np.ndarray:
+    """The flag ``k`` places on; False behind the end."""
+    return np.append(flags[k:], np.zeros(min(k, len(flags)), bool))
+
+
+def _frequent(words: Words, sieves: list[np.ndarray]) -> list[np.ndarray]:
+    """For one word, two and so on from each place: whether the sieves let them
+    and all their parts pass.  One item more than there are sieves: the last
+    knows only of its parts."""
+    found = [np.ones(len(words.row), bool)]
+    for k, sieve in enumerate(sieves):
+        key = words.keys[k]
+        passes = found[-1] & (sieve[key >> 3] >> (key & 7).astype(np.uint8) & 1).astype(bool)
+        found[-1] = passes
+        found.append(passes & _ahead(passes, 1) & words.follows)
+    return found
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
@@ -130,26 +147,22 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]
                 yield names.slice(first, last - first), found
 
 
-def sieve_keys(frequent: np.ndarray | None):
-    """Counts of the bits of all words, or with a sieve of ``frequent`` words,
-    of all pairs of those."""
+def sieve_keys(sieves: list[np.ndarray]):
+    """Counted keys of all phrases one word longer than those of the last sieve,
+    if their parts pass."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _read(batches):
-            key = words.keys[0]
-            if frequent is not None:
-                known = _passes(frequent, key)
-                key = words.keys[1][words.follows & known & np.append(known[1:], False)]
-            key, n = np.unique(key, return_counts=True)
+            key, n = np.unique(words.keys[len(sieves)][_frequent(words, sieves)[-1]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
 
     return run
 
 
-def frequent_keys(docs: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """Sieve with a bit for each word, or pair, that comes ``least`` times.
-    Its size is fixed: 2**27 bits, gathered as 4,096 rows at most."""
-    keys = docs.mapInArrow(sieve_keys(words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def next_sieve(docs: DataFrame, least: int, sieves: list[np.ndarray]) -> np.ndarray:
+    """Sieve with a bit for each phrase that comes ``least`` times.  Its size is
+    fixed: 2**27 bits, gathered as 4,096 rows at most."""
+    keys = docs.mapInArrow(sieve_keys(sieves), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     place = F.col("key") + 1
     rows = keys.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
@@ -161,32 +174,47 @@ def frequent_keys(docs: DataFrame, least: int, words: np.ndarray | None = None)
     return sieve
 
 
-def count_windows(words: np.ndarray, pairs: np.ndarray):
+def _merged(tables: list[pa.Table]) -> pa.Table:
+    found = pa.concat_tables(tables).group_by("window", use_threads=False).aggregate([("n", "sum")])
+    return found.rename_columns(["window", "n"])
+
+
+def count_windows(sieves: list[np.ndarray]):
     """Counted windows as text, behind the quoted language.  Rare words give a
     window without words, which counts for their language."""
 
+    def windows(langs: pa.Array, found: Words) -> pa.Table:
+        offsets = np.append(0, np.cumsum(found.size)).astype(np.int32)
+        text = pa.StringArray.from_buffers(len(found.size), pa.py_buffer(offsets), pa.py_buffer(found.text)).dictionary_encode()
+        code = text.indices.to_numpy()
+        lang = langs.take(pa.array(found.row)).dictionary_encode()
+        one, two, three, _ = _frequent(found, sieves)
+        goes_on, columns = one, {"lang": lang.indices}
+        for k in range(LONGEST):
+            if k:
+                goes_on = goes_on & _ahead(two, k - 1)
+            if k > 1:
+                goes_on = goes_on & _ahead(three, k - 2)
+            columns[f"w{k}"] = pa.array(np.where(goes_on, np.roll(code, -k), -1).astype(np.int32))
+        table = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
+        parts = [lang.dictionary.take(table["lang"].combine_chunks())]
+        for k in range(LONGEST):
+            index = table[f"w{k}"].combine_chunks()
+            parts.append(text.dictionary.take(pc.if_else(pc.less(index, 0), None, index)))
+        # A blank behind the last word too: then no longer word comes in between.
+        window = pc.binary_join_element_wise(*parts, "", " ", null_handling="skip")
+        return pa.table({"window": window, "n": table["count_all"]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for langs, found in _read(batches):
-            offsets = np.append(0, np.cumsum(found.size)).astype(np.int32)
-            text = pa.StringArray.from_buffers(len(found.size), pa.py_buffer(offsets), pa.py_buffer(found.text)).dictionary_encode()
-            code = text.indices.to_numpy()
-            lang = langs.take(pa.array(found.row)).dictionary_encode()
-            goes_on = _passes(words, found.keys[0])
-            joined = found.follows & _passes(pairs, found.keys[1])
-            columns = {"lang": lang.indices}
-            for k in range(LONGEST):
-                ahead = np.full(len(code), -1, np.int32)
-                ahead[: len(code) - k] = np.where(goes_on[: len(code) - k], code[k:], -1)
-                columns[f"w{k}"] = pa.array(ahead)
-                goes_on = goes_on & np.append(joined[k:], np.zeros(k, bool))[: len(code)]
-            table = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-            parts = [lang.dictionary.take(table["lang"].combine_chunks())]
-            for k in range(LONGEST):
-                index = table[f"w{k}"].combine_chunks()
-                parts.append(text.dictionary.take(pc.if_else(pc.less(index, 0), None, index)))
-            # A blank behind the last word too: then no longer word comes in between.
-            window = pc.binary_join_element_wise(*parts, "", " ", null_handling="skip")
-            yield pa.RecordBatch.from_arrays([window, table["count_all"].combine_chunks()], ["window", "n"])
+            held.append(windows(langs, found))
+            if sum(t.num_rows for t in held) >= MERGED:
+                held = [_merged(held)]
+                if held[0].num_rows >= MERGED // 2:
+                    yield from held.pop().to_batches(MERGED // 8)
+        if held:
+            yield from _merged(held).to_batches(MERGED // 8)
 
     return run
 
@@ -238,9 +266,10 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/windows-{uuid.uuid4().hex}"
     docs = docs.select("lang", "text")
-    words = frequent_keys(docs, least)
-    windows = count_windows(words, frequent_keys(docs, least, words))
-    docs.mapInArrow(windows, "window string, n long").write.option("compression", "zstd").parquet(folder)
+    sieves: list[np.ndarray] = []
+    for _ in range(3):
+        sieves.append(next_sieve(docs, least, sieves))
+    docs.mapInArrow(count_windows(sieves), "window string, n long").write.option("compression", "zstd").parquet(folder)
     ordered = spark.read.schema("window string, n long").parquet(folder).repartitionByRange("window").sortWithinPartitions("window")
     found = ordered.mapInArrow(count_prefixes(least), "phrase string, words int, n long")
     counts = materialize(found.groupBy("phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)))
