@@ -13,7 +13,6 @@ tokens.  That bounds its memory and leaves well under one percent of padding.
 from __future__ import annotations
 
 import base64
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,8 +25,6 @@ from pyspark.sql import DataFrame
 POOL = 1 << 22
 #: How the vocabularies in rank files split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Unbroken runs are encoded in pieces; merging takes quadratic time in them.
-_LONG = re.compile(r"\S{2000}|\s{2000}")
 SCHEMA = (
     "doc_ids array<bigint>, first_tokens array<bigint>, cumulative_lengths array<int>, "
     "token_ids binary, positions binary"
@@ -41,13 +38,6 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
-def encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
-    """Token ids of a whole text."""
-    if not _LONG.search(text):
-        return encoding.encode_ordinary(text)
-    return [t for part in re.findall(r"\s{0,2000}\S{0,2000}", text) for t in encoding.encode_ordinary(part)]
-
-
 class Room:
     """Open rows by their room; finds the tightest that fits."""
 
@@ -132,7 +122,7 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048) -> DataFrame:
         end, pool, size = encoding.n_vocab, [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = np.array([*encode(text.as_py() or "", encoding), end], np.uint32)
+                tokens = np.array([*encoding.encode_ordinary(text.as_py() or ""), end], np.uint32)
                 pool.append((doc, tokens))
                 size += len(tokens)
                 if size >= POOL:

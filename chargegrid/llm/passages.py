@@ -91,7 +91,9 @@ def _settle(gram, context, doc, place) -> tuple[np.ndarray, np.ndarray]:
     """Sort order of the rows, and which of them repeat an earlier one."""
     order = np.lexsort((place, doc, context, gram))
     g, c = gram[order], context[order]
-    return order, np.append(False, (g[1:] == g[:-1]) & (c[1:] == c[:-1]))
+    again = np.zeros(len(order), bool)
+    again[1:] = (g[1:] == g[:-1]) & (c[1:] == c[:-1])
+    return order, again
 
 
 def _batch(columns: list[np.ndarray], names: str) -> pa.RecordBatch:
@@ -164,8 +166,10 @@ def _compare_whole(table: pa.Table) -> Iterator[pa.RecordBatch]:
     gram, doc, place = gram[order], doc[order], place[order]
     yield _batch([np.zeros(again.sum()), doc[again], place[again]], "gram doc place")
     gram, doc, place = gram[~again], doc[~again], place[~again]
+    several = np.zeros(len(gram), bool)
     same = gram[1:] == gram[:-1]
-    several = np.append(same, False) | np.append(False, same)
+    several[1:] |= same
+    several[:-1] |= same
     several &= gram != 0
     yield _batch([gram[several], doc[several], place[several]], "gram doc place")
 

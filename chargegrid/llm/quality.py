@@ -36,13 +36,17 @@ class QualityModel(NamedTuple):
     out: np.ndarray  # weight of each filter's mean, then the bias
 
 
-def repeats(data: np.ndarray) -> np.ndarray:
-    """True where the last eight bytes equal those at a distance of 3 to 24."""
+def repeats(data: np.ndarray, place: np.ndarray | None = None) -> np.ndarray:
+    """True where the last eight bytes equal those at a distance of 3 to 24.
+    With several texts in ``data``, ``place`` is each byte's place in its own,
+    and none is compared with the text before."""
     found = np.zeros(len(data), bool)
     for lag in _LAGS:
         if len(data) <= lag + _RUN:
             break
         same = data[lag:] == data[:-lag]
+        if place is not None:
+            same &= place[lag:] >= lag
         for step in (1, 2, 4):
             same = same[step:] & same[:-step]
         found[lag + _RUN - 1 :] |= same
@@ -120,23 +124,25 @@ def score_texts(column: pa.Array, model: QualityModel) -> np.ndarray:
     pair = [(model.filters[j][:, None] + model.filters[j + 1][None]).reshape(-1, FILTERS) for j in (0, 2)]
     total, chunks = np.zeros((len(column), FILTERS)), np.zeros(len(column))
     for part in parts(column, PART, overlap=2 * BLOCK):
-        data = np.append(part.data, np.zeros(WIDTH, np.uint8)).astype(np.uint16)
-        two = data[:-1] << np.uint16(8) | data[1:]
-        z = pair[0][two[: len(part.data)]]
-        z += pair[1][two[2 : 2 + len(part.data)]]
-        flags = repeats(part.data)
-        z[flags] += model.repeat
-        # Blocks start anew with each text.
+        # Each text fills whole blocks, with zeros behind it as in training.
         size = np.diff(part.bounds)
         n = np.maximum(1, -(-size // BLOCK))
         if not part.last:
             n[:] = PART // BLOCK + 1
+            size = np.minimum(size, n * BLOCK + WIDTH - 1)
+        stride = n * BLOCK + WIDTH - 1
+        begin = np.cumsum(stride) - stride
+        place = np.arange(stride.sum()) - np.repeat(begin, stride)
+        data = np.zeros(len(place) + WIDTH, np.uint16)
+        own = np.flatnonzero(place < np.repeat(size, stride))
+        data[own] = part.data[: len(own)]
+        two = data[:-1] << np.uint16(8) | data[1:]
+        z = pair[0][two[: len(place)]]
+        z += pair[1][two[2 : 2 + len(place)]]
+        z[own[repeats(data[: len(place)], place)[own]]] += model.repeat
         first = np.cumsum(n) - n
-        start = np.repeat(part.bounds[:-1] - first * BLOCK, n) + np.arange(n.sum()) * BLOCK
-        top = np.zeros((len(start), FILTERS), np.float32)
-        some = np.repeat(size > 0, n)
-        if some.any():
-            top[some] = np.maximum.reduceat(z, start[some], axis=0)
+        start = np.repeat(begin - first * BLOCK, n) + np.arange(n.sum()) * BLOCK
+        top = np.maximum.reduceat(z, np.stack([start, start + BLOCK], 1).ravel(), axis=0)[::2]
         top += model.bias
         nxt = np.minimum(np.arange(len(start)) + 1, np.repeat(first + n - 1, n))
         chunk = np.maximum(np.maximum(top, top[nxt]), 0)
@@ -144,7 +150,7 @@ def score_texts(column: pa.Array, model: QualityModel) -> np.ndarray:
             chunk, n = chunk[:-1], n - 1
         total[part.first : part.first + len(n)] += np.add.reduceat(chunk, first, axis=0)
         chunks[part.first : part.first + len(n)] += n
-    z = (total / np.maximum(chunks, 1)[:, None]) @ model.out[:-1] + model.out[-1]
+    z = (total / np.maximum(chunks, 1)[:, None] * model.out[:-1]).sum(1) + model.out[-1]
     return 1 / (1 + np.exp(-z))
 
 

@@ -320,3 +320,57 @@ def test_language_code_lengths(spark, odd):
     named = odd.select("text", language.language(F.col("text"), model).alias("l")).collect()
     assert all((r.l.lang == "und") == (not re.search(r"[^\W\d_]", r.text or "")) for r in named)
     assert odd.limit(0).select(language.language(F.col("text"), model)).count() == 0
+
+
+def plain_quality(text: bytes, model) -> float:
+    """The network byte by byte, for one text."""
+    n = max(1, -(-len(text) // quality.BLOCK))
+    padded = text + bytes(n * quality.BLOCK + quality.WIDTH - len(text))
+    respond = np.zeros((n * quality.BLOCK, quality.FILTERS))
+    for i in range(len(respond)):
+        respond[i] = sum(model.filters[j][padded[i + j]] for j in range(quality.WIDTH))
+        if i < len(text) and any(i >= lag + 7 and text[i - 7 : i + 1] == text[i - lag - 7 : i - lag + 1] for lag in range(3, 25)):
+            respond[i] += model.repeat
+    top = respond.reshape(n, quality.BLOCK, -1).max(1) + model.bias
+    chunks = [np.maximum(np.maximum(top[k], top[min(k + 1, n - 1)]), 0) for k in range(n)]
+    return float(1 / (1 + np.exp(-(np.mean(chunks, 0) @ model.out[:-1] + model.out[-1]))))
+
+
+def test_quality_depends_on_the_text_alone():
+    rng = np.random.default_rng(2)
+    model = quality.QualityModel(*[rng.normal(0, 0.5, s).astype(np.float32) for s in ((4, 256, 8), 8, 8, 9)])
+    # Made-up texts: repeats at both ends, lengths around whole blocks.
+    texts = ["abcabcabcabcabc", "abcabcabcabcabc", None, "", "x", prose(4, 90), "y" * 128, "z" * 127, prose(5, 21)[:126], "ab ab ab ab ab ab", "é" * 64]
+    together = quality.score_texts(pa.array(texts), model)
+    alone = [quality.score_texts(pa.array([t], pa.string()), model)[0] for t in texts]
+    plain = [plain_quality((t or "").encode(), model) for t in texts]
+    assert together.tolist() == alone
+    assert np.allclose(together, plain, atol=1e-5)
+    long = prose(6, 90_000)
+    assert len(long) > quality.PART
+    assert quality.score_texts(pa.array([texts[5], long, "x"]), model)[1] == quality.score_texts(pa.array([long]), model)[0]
+
+
+def test_settled_rows_alone_are_compared():
+    """A task may get nothing but rows that the first pass has settled."""
+    settled = pa.table({"gram": [5, 9], "context": [0, 0], "doc": [1, 2], "place": [129, 129]})
+    found = pa.Table.from_batches(passages._compare_whole(settled))
+    assert found.to_pydict() == {"gram": [0, 0], "doc": [1, 2], "place": [129, 129]}
+
+
+def test_many_equal_texts_keep_the_first(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = passages.without_repeats(table(spark, [prose(9, 80)] * 40)).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == {i: "" if i else prose(9, 80) for i in range(40)}
+
+
+def test_token_ids_of_unbroken_runs():
+    """Runs of thousands of characters get the ids of the whole text."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    ranks = (folder / "byte_bpe_50k.tiktoken").read_bytes()
+    text = "lorem" * 1500 + " " * 3001 + "!" * 2500
+    pool = [(1, np.array([*packing.encoder(ranks).encode_ordinary(text), packing.encoder(ranks).n_vocab], np.uint32))]
+    assert packing.unpack(packing._rows(pool, 64, packing.encoder(ranks).n_vocab).to_pylist(), ranks) == [(1, text)]
