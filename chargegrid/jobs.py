@@ -19,7 +19,9 @@ from chargegrid.operators.materialize import materialize
 from chargegrid.operators.timeseries import month_spine as _spine
 from chargegrid.plans import connectors as conn
 from chargegrid.plans import demand as dem
-from chargegrid.plans import analytics, build, checks, feeds, marts, models, rate, regions, staging, supply, vehicles
+from chargegrid.plans import (
+    analytics, build, checks, coverage, feeds, history, marts, models, rate, refresh, regions, staging, supply, vehicles,
+)
 from chargegrid.session import shared_dir
 from chargegrid.streaming import feeds as streams
 from chargegrid.sources.feeds import read_demand_assumptions, read_feeds, table_path
@@ -106,6 +108,10 @@ class Build:
             lambda: feeds.current_stations(feeds.station_versions(self.feeds.stations)),
         )
 
+    def chargers(self) -> DataFrame:
+        """Current stations with a location and an operative connector (checkpointed)."""
+        return self._once("chargers", lambda: coverage.operative_chargers(self.current_stations()))
+
     def current_vehicles(self) -> DataFrame:
         """Latest record of every vehicle id."""
         return feeds.current_vehicles(feeds.vehicle_versions(self.feeds.vehicles))
@@ -360,6 +366,48 @@ def connector_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.connector_status_changes(Build(spark, data_dir).feeds.stations)
 
 
+# History of the feeds
+
+
+def vehicle_register_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each vehicle's record with the time in which it was
+    current, published as a table."""
+    found = history.vehicle_register_history(Build(spark, data_dir).feeds.vehicles)
+    return published(found, _feed_root(spark, data_dir), "vehicle_register_history")
+
+
+def ev_registration_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later loads revised the EVs per region and registration month."""
+    return history.ev_registration_revisions(spark, Build(spark, data_dir).feeds.vehicles)
+
+
+def connector_availability_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that each operator's connector groups spent in each status."""
+    return history.connector_availability_by_operator(Build(spark, data_dir).feeds.stations)
+
+
+# Coverage of the regions
+
+
+def charging_desert_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from every map point of each region to the nearest operative
+    charger."""
+    b = Build(spark, data_dir)
+    return coverage.charging_desert_map(b.boundaries(), b.chargers())
+
+
+def plan_new_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-five sites for new chargers, each farthest from all before."""
+    return coverage.plan_new_stations(spark, charging_desert_map(spark, data_dir))
+
+
+def station_load_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand on each charger if every driver used the nearest operative one."""
+    b = Build(spark, data_dir)
+    desert = materialize(coverage.charging_desert_map(b.boundaries(), b.chargers()))
+    return coverage.station_load_estimate(b.demand(), desert, b.chargers())
+
+
 # Reports on current tables
 
 
@@ -586,6 +634,12 @@ def build_charging_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_charging_mart(spark, feeds_, f"{_feed_root(spark, data_dir)}/charging_mart").fact
 
 
+def refresh_charging_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the loads that are new since the last run and return the comparison
+    of the records that are then current."""
+    return refresh.refresh_charging_mart(spark, read_feeds(spark, data_dir), f"{_feed_root(spark, data_dir)}/refresh")
+
+
 # An alternative set of demand assumptions: larger batteries, longer monthly
 # distance, a little less public charging.
 ALTERNATIVE_ASSUMPTIONS = Assumptions(

@@ -20,6 +20,7 @@ of hooking to the least neighbouring root and pointer jumping.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,12 +63,40 @@ def nearest_neighbour(
         )
     )
     locs = materialize(per_loc.select(F.col("m1").alias("id"), "lat", "lon"))
-    unresolved = locs
-    found: list[DataFrame] = []
     size, n_locs = _start_cell(locs)
-    size = start_cell_deg or size
-    if n_locs < 2:
-        unresolved = locs.limit(0)
+    found = _search(locs if n_locs > 1 else locs.limit(0), locs, start_cell_deg or size, F.col("cid") != F.col("id"))
+    singles = pts.join(per_loc.where(F.col("n") == 1).select("lat", "lon"), ["lat", "lon"]).select("id")
+    out = shared
+    if found:
+        resolved = found[0]
+        for f in found[1:]:
+            resolved = resolved.unionByName(f)
+        out = out.unionByName(singles.join(resolved, "id"))
+    return out.select(F.col("id").alias(id_col), "nearest_id", "distance_km")
+
+
+def nearest_of(points: DataFrame, targets: DataFrame, id_col: str, lat: str, lon: str) -> DataFrame:
+    """``points`` with ``nearest_id`` and ``distance_km``: the nearest of
+    ``targets`` (``id_col``; both tables have ``lat`` and ``lon``), ties by the
+    lowest id.  Both are NULL without a target or a location."""
+    places = targets.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    locs = materialize(
+        places.groupBy(F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon")).agg(F.min(id_col).alias("id"))
+    )
+    size, n_locs = _start_cell(locs)
+    asked = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(lat, lon).distinct()
+    asked = asked.select(F.struct(lat, lon).alias("id"), F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon"))
+    found = _search(materialize(asked if n_locs else asked.limit(0)), locs, size, F.lit(True))
+    none = asked.limit(0).select("id", F.lit(None).cast(targets.schema[id_col].dataType).alias("nearest_id"), F.lit(None).cast("double").alias("distance_km"))
+    all_found = reduce(DataFrame.unionByName, found, none).select(F.col(f"id.{lat}").alias(lat), F.col(f"id.{lon}").alias(lon), "nearest_id", "distance_km")
+    return points.join(all_found, [lat, lon], "left")
+
+
+def _search(unresolved: DataFrame, locs: DataFrame, size: float, other: Column) -> list[DataFrame]:
+    """Nearest of ``locs`` for each point of ``unresolved`` (both ``id``,
+    ``lat``, ``lon``), among those for which ``other`` holds: the point is
+    ``id``, the candidate ``cid``.  Starts with cells of ``size`` degrees."""
+    found: list[DataFrame] = []
     while not unresolved.isEmpty():
         # Whole columns of cells go round the globe, so the last one is next
         # to the first.
@@ -93,7 +122,7 @@ def nearest_neighbour(
             F.col("id").alias("cid"), F.col("lat").alias("clat"), F.col("lon").alias("clon"),
             F.pmod(column("lon"), F.lit(around)).alias("ncx"), cell("lat").alias("ncy"),
         )
-        pairs = q.join(cand, ["ncx", "ncy"]).where(F.col("cid") != F.col("id"))
+        pairs = q.join(cand, ["ncx", "ncy"]).where(other)
         best = pairs.groupBy("id", "lat", "lon", "cx", "cy").agg(
             F.min(F.struct(haversine_km("lat", "lon", "clat", "clon").alias("d"), F.col("cid").alias("cid"))).alias("b")
         )
@@ -119,14 +148,7 @@ def nearest_neighbour(
             )
             break
         size *= 2
-    singles = pts.join(per_loc.where(F.col("n") == 1).select("lat", "lon"), ["lat", "lon"]).select("id")
-    out = shared
-    if found:
-        resolved = found[0]
-        for f in found[1:]:
-            resolved = resolved.unionByName(f)
-        out = out.unionByName(singles.join(resolved, "id"))
-    return out.select(F.col("id").alias(id_col), "nearest_id", "distance_km")
+    return found
 
 
 def _start_cell(locs: DataFrame) -> tuple[float, int]:

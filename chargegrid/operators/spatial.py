@@ -113,3 +113,60 @@ def covering_pairs(
     return covered.select(
         F.col("px").alias(x), F.col("py").alias(y), F.col("shape_id").alias(shape_id)
     ).distinct()
+
+
+def _grid(value, per_degree: int, up: bool):
+    """Grid number of a coordinate, rounded up or down."""
+    scaled = value * F.lit(per_degree)
+    return (F.ceil(scaled) if up else F.floor(scaled)).cast("bigint")
+
+
+def grid_points(shapes: DataFrame, shape_id: str, polygons: str, per_degree: int = 10) -> DataFrame:
+    """Distinct ``(shape_id, gx, gy)`` of all grid points that a shape covers,
+    borders included; a point lies at ``gx / per_degree``, ``gy / per_degree``.
+
+    Shapes are filled line by line: each edge gives the places where it crosses
+    the grid's latitudes, and between every other pair of crossings lie the
+    points inside.  No point outside a shape is ever formed.  A crossing is a
+    fraction of whole numbers, so rounding it to the grid is exact.
+    """
+    unit = 10**9  # coordinates have nine decimal places
+    edges = shape_edges(shapes, shape_id, polygons)
+    lines = edges.withColumn(
+        "gy", F.explode(_upto(_grid(F.least("y1", "y2"), per_degree, True), _grid(F.greatest("y1", "y2"), per_degree, False)))
+    )
+
+    def whole(c):
+        return (c * F.lit(unit)).cast("decimal(15,0)")
+
+    # From the lower to the upper end; east of -180 degrees all numbers are positive.
+    down = F.col("y1") > F.col("y2")
+    ends = {
+        "xa": whole(F.when(down, F.col("x2")).otherwise(F.col("x1")) + 180), "xb": whole(F.when(down, F.col("x1")).otherwise(F.col("x2")) + 180),
+        "ya": whole(F.least("y1", "y2")), "yb": whole(F.greatest("y1", "y2")),
+        "y": (F.col("gy") * F.lit(unit // per_degree)).cast("decimal(15,0)"),
+    }
+    lines = lines.withColumns(ends)
+    sloped = lines.where("ya < yb").withColumns({
+        "over": ((F.col("xa") * (F.col("yb") - F.col("ya")) + (F.col("y") - F.col("ya")) * (F.col("xb") - F.col("xa"))) * F.lit(per_degree)).cast("decimal(38,0)"),
+        "under": ((F.col("yb") - F.col("ya")) * F.lit(unit)).cast("decimal(38,0)"),
+    })
+    shift = 180 * per_degree
+    number = F.call_function("div", F.col("over"), F.col("under"))
+    exact = F.col("over") % F.col("under") == 0
+    crossings = sloped.select("shape_id", "poly", "gy", (number - shift).alias("gx"), exact.alias("exact"), (F.col("y") < F.col("yb")).alias("counts"))
+    # The first grid point that is not left of the crossing.
+    first = F.col("gx") + F.when(F.col("exact"), 0).otherwise(1)
+    rows = crossings.where("counts").groupBy("shape_id", "poly", "gy").agg(F.sort_array(F.collect_list(first)).alias("c"))
+    pairs = F.transform(F.sequence(F.lit(0), F.shiftright(F.size("c"), 1) - 1), lambda k: _upto(F.get("c", 2 * k), F.get("c", 2 * k + 1) - 1))
+    inside = rows.where(F.size("c") >= 2).select("shape_id", F.explode(F.flatten(pairs)).alias("gx"), "gy")
+    level = lines.where("ya = yb").select(
+        "shape_id", F.explode(_upto(_grid(F.least("x1", "x2"), per_degree, True), _grid(F.greatest("x1", "x2"), per_degree, False))).alias("gx"), "gy"
+    )
+    border = crossings.where("exact").select("shape_id", "gx", "gy").union(level)
+    return inside.union(border).distinct().withColumnRenamed("shape_id", shape_id)
+
+
+def _upto(first, last):
+    """Whole numbers from ``first`` to ``last``; none if they are reversed."""
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))

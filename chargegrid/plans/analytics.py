@@ -3,7 +3,7 @@ supply / demand series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargegrid.functions.timeutil import utc_month
@@ -189,10 +189,15 @@ def regions_without_operative_supply(rate: DataFrame) -> DataFrame:
     ).select("tla_name", "month_date", "estimated_ev_demand_kwh")
 
 
+def operator_key(name: str) -> Column:
+    """Charging operator as reports name it: upper case, trimmed, or UNKNOWN."""
+    return F.coalesce(F.upper(F.trim(name)), F.lit("UNKNOWN"))
+
+
 def operator_connector_share(stations: DataFrame, groups: DataFrame) -> DataFrame:
     """Stations, operative groups and operative kW per operator, with each
     operator's share of all current stations."""
-    op = F.coalesce(F.upper(F.trim("station_operator")), F.lit("UNKNOWN"))
+    op = operator_key("station_operator")
     per_station = groups.where(F.col("connector_status") == "OPERATIVE").groupBy("station_id").agg(
         F.count(F.lit(1)).alias("ops"), F.sum("power_kw").alias("kw")
     )

@@ -91,7 +91,10 @@ def demand_counts(
     even when all its EVs fall after it; EVs before the period form an
     opening balance on its first month.
     """
-    reg = registration_counts(vehicles)
+    return _period_counts(registration_counts(vehicles), stations, month_cap)
+
+
+def _period_counts(reg: DataFrame, stations: DataFrame, month_cap: int) -> DataFrame:
     evs = reg.where(
         F.col("ev_type").isNotNull() & F.col("tla_name").isNotNull() & F.col("month").isNotNull()
     )
@@ -204,6 +207,13 @@ def monthly_demand(
     )
 
 
+def demand_from_registrations(registrations: DataFrame, stations: DataFrame) -> DataFrame:
+    """``monthly_demand`` from written registration counts (see
+    ``registration_counts``) instead of the register."""
+    counts = _period_counts(registrations, stations, DEMAND_MONTH_CAP)
+    return price_demand(counts, assumption_literals(Assumptions().quantized())).select(*DEMAND_COLUMNS)
+
+
 def scenario_array(scenarios: DataFrame) -> Column:
     """All scenario rows as one scalar array of structs.
 
