@@ -25,7 +25,10 @@ from chargegrid.plans import (
 from chargegrid.session import shared_dir
 from chargegrid.streaming import feeds as streams
 from chargegrid.sources.feeds import read_demand_assumptions, read_feeds, table_path
-from chargegrid.sources.publish import publish_table, published
+from chargegrid.sources.publish import publish_sorted, publish_table, published
+
+#: Rows in each file of the register sorted by region.
+REGISTER_FILE_ROWS = 250_000
 
 
 class Build:
@@ -366,6 +369,18 @@ def connector_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.connector_status_changes(Build(spark, data_dir).feeds.stations)
 
 
+def publish_register_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current register in files sorted by region, month and id, and
+    list the files with their first and last rows."""
+    order = {"district_name": "district_name", "first_registration_month_date": "month_date", "vehicle_id": "vehicle_id"}
+    files = publish_sorted(
+        Build(spark, data_dir).current_vehicles(), _feed_root(spark, data_dir), "register_by_region", list(order), REGISTER_FILE_ROWS
+    )
+    return files.select(
+        "file_number", "row_count", *[F.col(f"{end}.{c}").alias(f"{end}_{name}") for end in ("first", "last") for c, name in order.items()]
+    )
+
+
 # History of the feeds
 
 
@@ -756,3 +771,11 @@ def station_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def ev_registration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month forecast of new EV registrations per region."""
     return models.ev_registration_forecast(Build(spark, data_dir).current_vehicles())
+
+
+def charging_shortfall_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charging demand beyond the output of today's chargers, per region and
+    month of the coming year."""
+    b = Build(spark, data_dir)
+    evs = materialize(b.current_vehicles().where(F.col("motive_power").isin(vehicles.EV_POWERS)))
+    return models.charging_shortfall_forecast(evs, b.chargers(), b.current_assignments(), rate.official_regions(b.boundaries()))

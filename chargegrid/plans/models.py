@@ -16,8 +16,10 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.operators.materialize import materialize
+from chargegrid.config import Assumptions, SupplyOptions
 from chargegrid.operators.learn import hashed_features, probabilities
+from chargegrid.operators.materialize import materialize
+from chargegrid.operators.timeseries import month_sequence, running_sum
 from chargegrid.plans.vehicles import EV_POWERS
 
 
@@ -105,10 +107,12 @@ def connector_status_imputation(groups: DataFrame, stations: DataFrame, assignme
 
     # Choose the regularisation on a validation part of the training groups;
     # ties go to the stronger setting, which falls back towards the class
-    # prior when the features carry no signal.
+    # prior when the features carry no signal.  Without groups for the choice
+    # the strongest is taken.
     best_reg, best_acc = STATUS_REGULARISATION[-1], -1.0
-    for reg in STATUS_REGULARISATION:
-        m = fit(train.where(~F.col("validation")), reg)
+    chosen_on = train.where(~F.col("validation"))
+    for reg in [] if chosen_on.isEmpty() else STATUS_REGULARISATION:
+        m = fit(chosen_on, reg)
         acc = m.transform(train.where("validation")).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
         if acc is not None and acc >= best_acc:
             best_reg, best_acc = reg, acc
@@ -165,12 +169,15 @@ def motive_power_imputation(vehicles: DataFrame) -> Imputation:
 
 def station_clusters_kmeans(stations: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     """Current stations partitioned into ``k`` service areas by k-means on
-    longitude / latitude (MLlib, k-means|| initialisation)."""
+    longitude / latitude (MLlib, k-means|| initialisation); no rows without a
+    located station."""
     pts = stations.where(F.col("point_lon").isNotNull() & F.col("point_lat").isNotNull()).select(
         "station_id",
         F.col("point_lon").cast("double").alias("lon"),
         F.col("point_lat").cast("double").alias("lat"),
     )
+    if pts.isEmpty():
+        return pts.selectExpr("station_id", "int(null) cluster_id", "lon centroid_lon", "lat centroid_lat")
     asm = VectorAssembler(inputCols=["lon", "lat"], outputCol="features")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(asm.transform(pts))
     centers = model.clusterCenters()
@@ -213,3 +220,39 @@ def ev_registration_forecast(vehicles: DataFrame, horizon: int = 12) -> DataFram
         F.add_months(last, F.col("h")).alias("month_date"),
         F.greatest(F.lit(0.0), F.col("y") + F.col("b") * (F.col("h") + n - 1 - mean)).alias("forecast_new_evs"),
     )
+
+
+def charging_shortfall_forecast(evs: DataFrame, chargers: DataFrame, assignments: DataFrame, regions: DataFrame, horizon: int = 12) -> DataFrame:
+    """How far charging demand will exceed the output of today's chargers in
+    each region and each of the ``horizon`` months after the last registration.
+
+    The fleet grows by the forecast registrations and keeps its present mix of
+    types.  ``evs`` are current electric vehicles, ``chargers`` and
+    ``assignments`` current stations; ``regions`` has the official ``tla_name``.
+    """
+    a = Assumptions()
+    per_bev = float(
+        a.bev_battery_capacity_kwh * a.monthly_distance_km / a.range_per_charge_km / a.charging_efficiency * a.public_charging_share
+    )
+    known = evs.where("district_name is not null and first_registration_month_date is not null")
+    last = known.agg(F.max("first_registration_month_date")).scalar()
+    bev = F.count_if(F.col("motive_power") == EV_POWERS[0])
+    fleet = known.groupBy(F.col("district_name").alias("tla_name")).agg(
+        F.count(F.lit(1)).alias("evs"), ((bev + (F.count(F.lit(1)) - bev) * float(a.phev_capacity_factor)) * per_bev).alias("kwh")
+    )
+    growth = ev_registration_forecast(known, horizon).withColumn("new_evs", running_sum("forecast_new_evs", "tla_name", "month_date"))
+    placed = assignments.where("tla_name_key is not null").select("station_id", F.upper(F.trim("tla_name_key")).alias("tla_name")).distinct()
+    power = placed.join(chargers, "station_id").groupBy("tla_name").agg(F.sum("power_kw").alias("power_kw"))
+    months = month_sequence(F.add_months(last, 1), F.add_months(last, horizon))
+    found = (
+        regions.select("tla_name", F.explode(months).alias("month_date"))
+        .join(fleet, "tla_name", "left").join(power, "tla_name", "left")
+        .join(growth.select("tla_name", "month_date", "new_evs"), ["tla_name", "month_date"], "left")
+    )
+    size = F.coalesce(F.col("evs") + F.col("new_evs"), F.lit(0.0))
+    days = F.dayofmonth(F.last_day("month_date"))
+    return found.select(
+        "tla_name", "month_date", size.alias("forecast_fleet"),
+        F.coalesce(size * F.col("kwh") / F.col("evs"), F.lit(0.0)).alias("demand_kwh"),
+        (F.coalesce("power_kw", F.lit(0)) * SupplyOptions().hours_per_day * days).cast("bigint").alias("output_kwh"),
+    ).withColumn("shortfall_kwh", F.col("demand_kwh") - F.col("output_kwh"))

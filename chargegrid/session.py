@@ -40,9 +40,9 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not sc.master.partition("[")[0] == "local":
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    path = tempfile.mkdtemp(prefix="chargegrid-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chargegrid-"))
+    # Spark puts its own folder into the one that it was given.
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]

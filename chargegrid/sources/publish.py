@@ -12,7 +12,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from chargegrid.operators.materialize import materialize
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,6 +39,32 @@ def published(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(publish_table(df, root, name))
 
 
+def publish_sorted(df: DataFrame, root: str, name: str, order: list[str], rows_per_file: int) -> DataFrame:
+    """Publish ``df`` sorted by ``order`` (NULLs first) in files of
+    ``rows_per_file`` rows, the last one with the rest, so that a filtered read
+    opens few of them.  Returns one row for each file: ``file_number``,
+    ``row_count`` and its ``first`` and ``last`` values of ``order``.
+
+    Rows are numbered from the row counts of the sorted ranges, so no task sees
+    more than a range or a file.
+    """
+    ranges = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(
+        {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))}
+    ))
+    counts = ranges.groupBy("range").count()
+    before = F.sum("count").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.broadcast(counts.select("range", F.coalesce(before, F.lit(0)).alias("before")))  # one row for each range
+    file = F.floor((F.col("before") + F.col("place")) / rows_per_file).cast("int")
+    filed = ranges.join(starts, "range").withColumn("file", file).drop("range", "place", "before")
+    files = -(-ranges.count() // rows_per_file)
+    ordered = filed.repartitionById(max(1, files), F.col("file")).sortWithinPartitions(*order)
+    publish_table(ordered.drop("file"), root, name)
+    ends = F.struct(*order)
+    return filed.groupBy((F.col("file") + 1).alias("file_number")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min(ends).alias("first"), F.max(ends).alias("last")
+    )
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed version of ``name``, or None."""
     fs, base, jvm = _fs(spark, f"{root.rstrip('/')}/{name}")

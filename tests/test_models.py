@@ -1,5 +1,6 @@
 """Models and sketches: held-out accuracy, error bounds and fit checks."""
 
+import hashlib
 import math
 import os
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from chargegrid import jobs
 from chargegrid.plans import connectors as conn
 from chargegrid.plans import models
+from chargegrid.sources.publish import latest_version
 
 
 def test_status_imputation_beats_majority_on_held_out_groups(spark, data_root):
@@ -94,3 +96,61 @@ def test_motive_power_imputation_without_labels(spark):
     result = models.motive_power_imputation(rows)
     assert result.predictions.count() == 0
     assert tuple(result.accuracy.first()) == (0, 1, None, None, None, None)
+
+
+def test_status_imputation_with_few_training_groups(spark):
+    """All training groups fall into the part that chooses the strength."""
+    digit = {d: [str(i) + "-1" for i in range(400) if hashlib.md5(f"{i}-1".encode()).hexdigest()[0] == d] for d in "05"}
+    rows = [(c, int(c[:-2]), s) for c, s in [*zip(digit["5"], ["OPERATIVE", "INOPERATIVE", "OPERATIVE", "UNKNOWN"]), (digit["0"][0], "OPERATIVE")]]
+    groups = spark.createDataFrame(rows, "connector_config_id string, station_id long, connector_status string").selectExpr(
+        "*", "'AC' current_type", "7 power_kw", "'T' connector_type", "1 connector_count", "date'2020-01-01' first_operational_month"
+    )
+    stations = groups.selectExpr("station_id", "'volt' station_operator")
+    found = models.connector_status_imputation(groups, stations, groups.selectExpr("station_id", "'A' tla_name_key"))
+    assert found.predictions.count() == 1
+    assert found.accuracy.first().training_count == 3
+
+
+def test_clusters_without_located_stations(spark):
+    none = spark.createDataFrame([(1, None, None)], "station_id long, point_lon decimal(10,6), point_lat decimal(10,6)")
+    assert models.station_clusters_kmeans(none).columns == ["station_id", "cluster_id", "centroid_lon", "centroid_lat"]
+    assert models.station_clusters_kmeans(none).count() == 0
+
+
+def test_shortfall_follows_fleet_and_power(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = jobs.charging_shortfall_forecast(spark, folder).collect()
+    counts, growth = {}, {}
+    for r in jobs.stream_vehicle_register(spark, folder).collect():
+        bev, phev = counts.get(r.tla_name, (0, 0))
+        counts[r.tla_name] = (bev + r.bev_count, phev + r.phev_count)
+    for r in jobs.ev_registration_forecast(spark, folder).collect():
+        growth[r.tla_name, r.month_date] = r.forecast_new_evs
+    months = sorted({m for _, m in growth})
+    assert len(rows) == 12 * len({r.tla_name for r in rows}) and sorted({r.month_date for r in rows}) == months
+    for r in rows:
+        bev, phev = counts.get(r.tla_name, (0, 0))
+        fleet = bev + phev + sum(growth.get((r.tla_name, m), 0) for m in months if m <= r.month_date)
+        kwh = 61.3 * 800 / 400 / 0.9 * (bev + phev / 2) / (bev + phev) if bev + phev else 0
+        assert math.isclose(r.forecast_fleet, fleet, rel_tol=1e-9) and math.isclose(r.demand_kwh, fleet * kwh, rel_tol=1e-9)
+        assert r.shortfall_kwh == r.demand_kwh - r.output_kwh
+
+
+def test_sorted_register_files(spark, data_root, monkeypatch):
+    monkeypatch.setattr(jobs, "REGISTER_FILE_ROWS", 700)
+    folder = os.path.join(data_root, "sf0.001")
+    files = jobs.publish_register_by_region(spark, folder).orderBy("file_number").collect()
+    root = jobs._feed_root(spark, folder)
+    path = latest_version(spark, root, "register_by_region")
+    rows = spark.read.parquet(path).withColumn("file", F.input_file_name())
+    current = jobs.upsert_vehicle_register(spark, folder)
+    assert rows.drop("file").exceptAll(current).isEmpty() and rows.count() == current.count() == sum(f.row_count for f in files)
+    order = ("district_name", "first_registration_month_date", "vehicle_id")
+    held = {}
+    for r in rows.collect():
+        held.setdefault(r.file, []).append(tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in order))
+    assert all(x == sorted(x) for x in held.values())
+    ends = sorted((x[0], x[-1], len(x)) for x in held.values())
+    assert all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
+    assert [f.row_count for f in files] == [n for _, _, n in ends] and {f.row_count for f in files[:-1]} == {700}
+    assert [f.last_vehicle_id for f in files] == [last[2][1] for _, last, _ in ends]
