@@ -1,19 +1,21 @@
 """Find benchmark items that leaked into training text, edited or not.
 
-Every run of three words of a benchmark item is a seed.  Wherever a document
-contains one, the text around it is aligned with the item: Smith-Waterman on
-words scores copies with replaced, added or missing words.  A score of 1 is the
-whole item word for word; unrelated text stays far below one half.  Places are
-left out only if a bound on their score shows that they cannot reach the least
-one.  A copy in which no three words in a row survive has no seed and is not
-found; such copies score little above one half, except of very short items.
+Every rare run of three words of a benchmark item is a seed.  A run that many
+items share, such as "which of the following", is made longer until few share it,
+so common phrases do not lead to every item that has them.  Wherever a document
+contains a seed, the text around it is aligned with the item: Smith-Waterman on
+words scores copies with replaced, added or missing words.  A score of 1 is a
+whole item (or a whole piece of a long one) word for word; unrelated text stays
+far below one half.  Places are left out only if a bound on their score shows that
+they cannot reach the least one.  A copy in which no seed survives is not found;
+such copies score little above one half, except of very short items.
 
 In scripts that are written without blanks between words, such as Chinese,
 Japanese and Thai, each character counts as a word.
 
 The benchmark is a query set against all documents.  It is read in blocks of
-bounded size, and each task scans its documents for one block at a time, so
-neither table is joined with itself or sent to one place.  Items longer than
+bounded size, and each pass over the documents takes one block along, so
+neither table is joined with itself or sent to one place as a whole.  Items longer than
 64 words are aligned in pieces, and their best piece counts.
 """
 
@@ -29,8 +31,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.llm.texts import LOWER, Hasher, mixed, parts, words
+from chargegrid.operators.materialize import materialize
 
-SEED, PIECE = 3, 64
+PIECE = 64
+#: Words of a seed: the least number with which RARE pieces share it at most.
+LEVELS, RARE = (3, 4, 6, 10), 8
 #: Bytes of benchmark text in one block.
 BLOCK_BYTES = 16 << 20
 _MATCH, _OTHER, _GAP = 2, -1, -1
@@ -91,13 +96,39 @@ def _tokens(data: np.ndarray, bounds: np.ndarray, hasher: Hasher):
     return hasher.of(start, stop) | np.uint64(1), row, start, stop
 
 
-def _grams(token: np.ndarray) -> np.ndarray:
-    """Hash of the words at each place and the two after it."""
-    n = max(0, len(token) - SEED + 1)
-    h = np.zeros(n, np.uint64)
-    for k in range(SEED):
-        h = mixed(h * np.uint64(0x9E3779B97F4A7C15) + token[k : k + n])
-    return h
+def _grams(token: np.ndarray) -> dict[int, np.ndarray]:
+    """For each level, the hash of so many words from each place on."""
+    found, h = {}, np.zeros(len(token), np.uint64)
+    for k in range(LEVELS[-1]):
+        n = max(0, len(token) - k)
+        h = mixed(h[:n] * np.uint64(0x9E3779B97F4A7C15) + token[k:])
+        if k + 1 in LEVELS:
+            found[k + 1] = h
+    return found
+
+
+def _seeds(tokens: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, piece and offset of all seeds."""
+    grams = _grams(np.pad(tokens, ((0, 0), (0, LEVELS[-1]))).ravel())
+    found, width = [], PIECE + LEVELS[-1]
+    size = np.maximum(length - LEVELS[0] + 1, 0)
+    piece = np.repeat(np.arange(len(length)), size)
+    offset = np.arange(len(piece)) - np.repeat(np.cumsum(size) - size, size)
+    for level, longer in zip(LEVELS, (*LEVELS[1:], None)):
+        gram = grams[level][piece * width + offset]
+        order = np.lexsort((piece, gram))
+        g, p = gram[order], piece[order]
+        new = np.append(True, g[1:] != g[:-1])[: len(g)]
+        other = new | np.append(True, p[1:] != p[:-1])[: len(g)]
+        shared = np.empty(len(g), np.int64)
+        shared[order] = np.add.reduceat(other.astype(np.int64), np.flatnonzero(new))[np.cumsum(new) - 1] if len(g) else 0
+        common = (shared > RARE) & (length[piece] >= (longer or PIECE + 1))
+        found.append((gram[~common], piece[~common], offset[~common]))
+        if longer:  # at the end of a piece, a run grows to the left
+            piece, offset = piece[common], offset[common]
+            offset = np.minimum(offset, length[piece] - longer)
+            piece, offset = np.unique(np.stack([piece, offset]), axis=1)
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _sieve(seeds: np.ndarray) -> np.ndarray:
@@ -122,24 +153,23 @@ def _held(tokens: np.ndarray) -> np.ndarray:
 def read_benchmark(ids: list, texts: pa.Array) -> Benchmark:
     """All seeds of a block of items.  Items of fewer than three words have
     none and are never found."""
-    hasher, items, rows, seeds = Hasher(), [], [], []
+    hasher, items, rows = Hasher(), [], []
     for part in parts(texts, at_space=True):
         token, row, _, _ = _tokens(part.data, part.bounds, hasher)
         for i, t in enumerate(np.split(token, np.searchsorted(row, np.arange(1, len(part.bounds) - 1)))):
             n = max(1, -(-len(t) // PIECE))
             for piece in np.array_split(t, n):
-                if len(piece) >= SEED:
-                    g = _grams(piece)
-                    seeds.append((g, np.full(len(g), len(items)), np.arange(len(g))))
+                if len(piece) >= LEVELS[0]:
                     items.append(ids[part.first + i])
                     rows.append(np.pad(piece, (0, PIECE - len(piece))))
     if not items:
         none = np.zeros(0, np.int64)
         return Benchmark([], np.zeros((0, PIECE), np.uint64), none, np.zeros((0, 8), np.uint64), none.astype(np.uint64), none, none, np.zeros(1 << _SIEVE, bool))
-    seed, piece, offset = (np.concatenate(x) for x in zip(*seeds))
-    order = np.argsort(seed, kind="stable")
     tokens = np.stack(rows)
-    return Benchmark(items, tokens, (tokens > 0).sum(1), _held(tokens), seed[order], piece[order], offset[order], _sieve(seed))
+    length = (tokens > 0).sum(1)
+    seed, piece, offset = _seeds(tokens, length)
+    order = np.argsort(seed, kind="stable")
+    return Benchmark(items, tokens, length, _held(tokens), seed[order], piece[order], offset[order], _sieve(seed))
 
 
 def _hits(column: pa.Array, bench: Benchmark) -> Iterator[tuple]:
@@ -147,12 +177,16 @@ def _hits(column: pa.Array, bench: Benchmark) -> Iterator[tuple]:
     hasher = Hasher()
     for part in parts(column, overlap=4096, at_space=True):
         token, row, start, stop = _tokens(part.data, part.bounds, hasher)
-        gram = _grams(token)
-        at = np.flatnonzero(bench.sieve[gram >> np.uint64(64 - _SIEVE)])
-        at = at[row[at] == row[at + SEED - 1]]
-        first = np.searchsorted(bench.seeds, gram[at])
-        known = (first < len(bench.seeds)) & (bench.seeds[np.minimum(first, len(bench.seeds) - 1)] == gram[at]) if len(bench.seeds) else np.zeros(len(at), bool)
-        yield part, token, row, start, stop, at[known], gram[at[known]], first[known]
+        places, grams = [], []
+        for level, gram in _grams(token).items():
+            at = np.flatnonzero(bench.sieve[gram >> np.uint64(64 - _SIEVE)])
+            at = at[row[at] == row[at + level - 1]]
+            places.append(at)
+            grams.append(gram[at])
+        at, gram = np.concatenate(places), np.concatenate(grams)
+        first = np.searchsorted(bench.seeds, gram)
+        known = (first < len(bench.seeds)) & (bench.seeds[np.minimum(first, len(bench.seeds) - 1)] == gram) if len(bench.seeds) else np.zeros(len(at), bool)
+        yield part, token, row, start, stop, at[known], gram[known], first[known]
 
 
 def most_score(held: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -246,17 +280,22 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
         yield read_benchmark(rows["item_id"].to_pylist(), rows["text"].combine_chunks())
 
 
-def leaks_column(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Column:
-    """As :func:`leaks`, over the whole benchmark, for the texts of ``docs``.
+def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
+    """``docs`` with a ``leak`` (see :func:`leaks`): one row for each document
+    and item found in it.  Each block of the benchmark is a pass of its own.
 
     Null texts and texts of fewer than three words have no leaks; repeated
     rows have the same ones.  Copies of an item are found under each id.
     """
-    found = [leaks(docs["text"], block, least) for block in benchmark_blocks(benchmark)]
-    none = F.array().cast("array<struct<item_id: bigint, score: double, end: bigint>>")
-    return reduce(F.concat, found, none) if len(found) != 1 else found[0]
+    found = [docs.withColumn("leak", F.explode(leaks(docs["text"], block, least))) for block in benchmark_blocks(benchmark)]
+    none = docs.limit(0).withColumn("leak", F.lit(None).cast("struct<item_id: bigint, score: double, end: bigint>"))
+    return reduce(DataFrame.unionByName, found) if found else none
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return docs.where(F.size(leaks_column(docs, benchmark, least)) == 0)
+    """Documents that contain no benchmark item.  Between two blocks of the
+    benchmark, the documents left are written, so that no task holds several."""
+    for k, block in enumerate(benchmark_blocks(benchmark)):
+        docs = materialize(docs) if k else docs
+        docs = docs.where(F.size(leaks(docs["text"], block, least)) == 0)
+    return docs

@@ -82,8 +82,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document and benchmark item found in it, with the
     alignment score and the byte at which the passage ends."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = decontamination.leaks_column(docs, _table(spark, data_dir, "benchmark"))
-    return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.item_id", "leak.score", "leak.end")
+    found = decontamination.leaked_items(docs, _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "leak.item_id", "leak.score", "leak.end")
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

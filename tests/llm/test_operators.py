@@ -133,7 +133,7 @@ def test_leaks_are_found_when_edited(spark, odd):
     texts = [prose(1, 80) + " " + item.upper() + ". " + prose(2, 80), prose(3, 50) + " " + " ".join(edited), prose(4, 3000), None, "", "one two", prose(5, 90_000) + " " + item]
     docs = table(spark, texts)
     benchmark = spark.createDataFrame([(7, item), (8, prose(101, 30)), (9, None), (10, ""), (11, "two words")], "item_id long, text string")
-    found = docs.select("doc_id", F.explode(decontamination.leaks_column(docs, benchmark)).alias("l")).select("doc_id", "l.*").collect()
+    found = decontamination.leaked_items(docs, benchmark).select("doc_id", F.col("leak").alias("l")).select("doc_id", "l.*").collect()
     scores = {(r.doc_id, r.item_id): r.score for r in found}
     assert set(scores) == {(0, 7), (1, 7), (6, 7)} and scores[0, 7] == scores[6, 7] == 1 and 0.6 < scores[1, 7] < 1
     kept = decontamination.without_leaks(docs, benchmark)
@@ -150,7 +150,7 @@ def test_single_copies_with_many_replaced_words_are_found(spark):
             words[i] = f"other{i}"
         texts.append(prose(400 + k, 50) + " " + " ".join(words) + " " + prose(600 + k, 50))
     docs, benchmark = table(spark, texts), spark.createDataFrame(items, "item_id long, text string")
-    found = docs.select("doc_id", F.explode(decontamination.leaks_column(docs, benchmark)).alias("l"))
+    found = decontamination.leaked_items(docs, benchmark).select("doc_id", F.col("leak").alias("l"))
     assert {(r.doc_id, r.l.item_id) for r in found.collect()} == {(k, k) for k in range(90)}
 
 
@@ -166,7 +166,7 @@ def test_leaks_are_found_in_scripts_without_blanks(spark):
         items.append((k, "".join(map(chr, item[:20])) + "，" + "".join(map(chr, item[20:])) + "。"))
         texts += [around[0] + items[-1][1] + around[1], around[1] + "".join(map(chr, edited)) + around[0], "".join(around)]
     docs, benchmark = table(spark, texts), spark.createDataFrame(items, "item_id long, text string")
-    found = docs.select("doc_id", F.explode(decontamination.leaks_column(docs, benchmark)).alias("l")).collect()
+    found = decontamination.leaked_items(docs, benchmark).select("doc_id", F.col("leak").alias("l")).collect()
     scores = {(r.doc_id, r.l.item_id): r.l.score for r in found}
     assert set(scores) == {(3 * k + i, k) for k in range(4) for i in (0, 1)} and all(scores[3 * k, k] == 1 for k in range(4))
 
@@ -374,3 +374,36 @@ def test_token_ids_of_unbroken_runs():
     text = "lorem" * 1500 + " " * 3001 + "!" * 2500
     pool = [(1, np.array([*packing.encoder(ranks).encode_ordinary(text), packing.encoder(ranks).n_vocab], np.uint32))]
     assert packing.unpack(packing._rows(pool, 64, packing.encoder(ranks).n_vocab).to_pylist(), ranks) == [(1, text)]
+
+
+def test_common_phrases_lead_to_few_alignments(monkeypatch):
+    """A phrase that thousands of items share costs no more than one of a few,
+    and an item that has nothing else is still found."""
+    phrase, pairs = "which of the following", {}
+    plain = decontamination.most_score
+    text = pa.array([" ".join(f"{phrase} {prose(k, 4)}" for k in range(800)) + f" {phrase} best explains it"])
+    for n in (500, 4000):
+        rng = random.Random(n)
+        items = [f"{phrase} {' '.join(f'w{rng.randrange(10**6)}' for _ in range(20))}" for _ in range(n)] + [f"{phrase} best explains it"]
+        seen = []
+        monkeypatch.setattr(decontamination, "most_score", lambda held, w: seen.append(len(w)) or plain(held, w))
+        bench = decontamination.read_benchmark(list(range(n + 1)), pa.array(items))
+        found = decontamination.find_leaks(text, bench, 0.5)
+        pairs[n] = sum(seen)
+        assert (0, n, 1.0) in {(f["row"], f["item_id"], f["score"]) for f in found}
+    assert pairs[4000] <= 2 * pairs[500] + 100
+
+
+def test_copies_of_an_item_are_found_under_each_id():
+    item = prose(77, 30)
+    bench = decontamination.read_benchmark(list(range(40)), pa.array([item] * 40))
+    assert {f["item_id"] for f in decontamination.find_leaks(pa.array([prose(1, 50) + " " + item]), bench, 0.5)} == set(range(40))
+
+
+def test_blocks_of_the_benchmark_add_up(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 600)
+    items = [(k, prose(700 + k, 25)) for k in range(12)]
+    docs = table(spark, [prose(k, 30) + " " + t for k, t in items] + [prose(99, 60)])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.leak.item_id) for r in decontamination.leaked_items(docs, benchmark).collect()) == [(k, k) for k in range(12)]
+    assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [12]
