@@ -15,6 +15,7 @@ not applied again; if one came anyway, the merge would change nothing.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from chargegrid.plans import connectors, demand, feeds, rate, regions, staging,
 from chargegrid.plans.vehicles import ev_type
 from chargegrid.sources.buckets import merge_buckets, read_buckets
 from chargegrid.sources.feeds import RawFeeds
-from chargegrid.sources.publish import latest_version, publish_table, published
+from chargegrid.sources.publish import latest_version, publish_table, published, remove_made
 from chargegrid.sources.schemas import CHARGING_STATION, MOTOR_VEHICLE_RAW
 
 #: Buckets of the vehicle table and of the station table.
@@ -86,12 +87,18 @@ def read_state(spark: SparkSession, root: str) -> State:
 
 
 def apply_loads(spark: SparkSession, raw: RawFeeds, root: str, through: dt.datetime | None = None) -> State:
+    """Apply the loads of both feeds as one step, see :func:`apply_step`."""
+    return apply_step(spark, {"vehicles": raw.vehicles, "stations": raw.stations}, root, through)
+
+
+def apply_step(spark: SparkSession, raw: dict[str, DataFrame], root: str, through: dt.datetime | None = None) -> State:
     """Apply all loads after the ledger's up to ``through`` (all that there are
-    by default) as one step.  Rows without a readable id are published as
-    quarantine tables."""
+    by default) as one step.  ``raw`` has the feed of ``vehicles``, of
+    ``stations`` or both.  Rows without a readable id are published as quarantine
+    tables."""
     state = read_state(spark, root)
     new, last = {}, []
-    for table, df in (("vehicles", raw.vehicles), ("stations", raw.stations)):
+    for table, df in raw.items():
         if state.through is not None:
             df = df.where(F.col("loaded_at") > F.lit(state.through))
         if through is not None:
@@ -101,7 +108,7 @@ def apply_loads(spark: SparkSession, raw: RawFeeds, root: str, through: dt.datet
     reached = max((t for t in last if t is not None), default=None)
     if reached is None:
         return state
-    folders, merges = {}, {}
+    folders, merges = dict(state.folders), {}
     for table, df in new.items():
         keyed = materialize(_keyed(df, table))
         known = F.col(KEYS[table]).isNotNull()
@@ -110,27 +117,42 @@ def apply_loads(spark: SparkSession, raw: RawFeeds, root: str, through: dt.datet
         )
         folders[table] = merges[table].folders
         publish_table(keyed.where(~known).drop(KEYS[table]), root, f"quarantine_{table}")
-    moved = merges["vehicles"]
-    counts = (
-        state.counts.unionByName(_counts(moved.before, -1)).unionByName(_counts(moved.after, 1))
-        .groupBy("tla_name", "month", "ev_type").agg(F.sum("n").alias("n")).where("n <> 0")
-    )
+    counts = state.counts
+    if moved := merges.get("vehicles"):
+        changed = counts.unionByName(_counts(moved.before, -1)).unionByName(_counts(moved.after, 1))
+        counts = changed.groupBy("tla_name", "month", "ev_type").agg(F.sum("n").alias("n")).where("n <> 0")
     rows = [(reached, "counts", None, publish_table(counts, root, "counts"))]
     rows += [(reached, t, k, f) for t, held in folders.items() for k, f in held.items()]
     publish_table(spark.createDataFrame(rows, LEDGER).coalesce(1), root, "ledger")
     return read_state(spark, root)
 
 
-def load_steps(raw: RawFeeds, after: dt.datetime | None, steps: int) -> list[dt.datetime]:
-    """Load times that cut the rows loaded after ``after`` into about equal steps."""
-    times = raw.vehicles.select("loaded_at").union(raw.stations.select("loaded_at"))
+class Superseded:
+    """Removes bucket folders that this run has made and that neither the last
+    nor the next to last ledger names any more."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def after_step(self, spark: SparkSession, before: State, after: State) -> None:
+        old, new = ({f for held in s.folders.values() for f in held.values()} for s in (before, after))
+        self._made |= new - old
+        for folder in self._made - new - old:
+            remove_made(spark, folder)
+        self._made &= new | old
+
+
+def load_steps(tables: list[DataFrame], after: dt.datetime | None, steps: int) -> list[dt.datetime]:
+    """Load times that cut the rows loaded after ``after`` into about equal
+    steps; the last one is that of the latest load."""
+    times = reduce(DataFrame.union, [t.select("loaded_at") for t in tables])
     if after is not None:
         times = times.where(F.col("loaded_at") > F.lit(after))
     shares = [(k + 1) / steps for k in range(steps)]
-    found = times.agg(F.percentile_approx(F.unix_micros("loaded_at"), shares, 1000).alias("t")).select(
-        F.transform("t", lambda t: F.timestamp_micros(t)).alias("t")
-    ).first()["t"]
-    return sorted(set(found or []))
+    found = times.agg(
+        F.percentile_approx(F.unix_micros("loaded_at"), shares, 1000).alias("t"), F.max("loaded_at").alias("last")
+    ).select(F.transform("t", lambda t: F.timestamp_micros(t)).alias("t"), "last").first()
+    return sorted({*found["t"], found["last"]}) if found["last"] else []
 
 
 def current_comparison(spark: SparkSession, state: State, boundaries: DataFrame) -> DataFrame:
@@ -147,7 +169,8 @@ def current_comparison(spark: SparkSession, state: State, boundaries: DataFrame)
 def refresh_charging_mart(spark: SparkSession, raw: RawFeeds, root: str, steps: int = 3) -> DataFrame:
     """Apply the loads that have come since the last run, oldest first, and
     publish the comparison of the records that are then current."""
-    for through in load_steps(raw, read_state(spark, root).through, steps):
-        apply_loads(spark, raw, root, through)
-    state = apply_loads(spark, raw, root)
+    state, superseded = read_state(spark, root), Superseded()
+    for through in load_steps([raw.vehicles, raw.stations], state.through, steps):
+        before, state = state, apply_loads(spark, raw, root, through)
+        superseded.after_step(spark, before, state)
     return published(current_comparison(spark, state, raw.boundaries), root, "supply_demand_rate")

@@ -24,6 +24,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def remove_made(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    fs, path, _ = _fs(spark, folder)
+    fs.delete(path, True)
+
+
 def publish_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a new committed version of table ``name``; returns
     the version path."""

@@ -1,10 +1,8 @@
 """Structured Streaming versions of the feed jobs.
 
-The feeds land as append-only files.  Each job reads them with a file
-stream source and an explicit schema, processes every micro-batch with
-``foreachBatch`` and keeps its state as versioned tables (one committed
-version per batch id) beside the stream checkpoint.  A batch that is
-replayed after a restart rewrites its own version from the previous one, so
-nothing is counted twice, and the merge is order-independent, so any split
-of the input into batches gives the same final tables.
+The merges read each feed in the order of its load times, a few loads in every
+micro-batch, into bucketed tables of current records with a ledger of the loads
+applied (see ``chargegrid.plans.refresh``).  The stream's checkpoint and the
+ledger together make sure that a restart neither skips a load nor counts it twice.
+The windowed counts read landed files as they come.
 """

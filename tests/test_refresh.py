@@ -30,7 +30,7 @@ def expected(spark, raw, data_root):
 
 def test_steps_stops_and_repeats(spark, raw, expected, tmp_path, monkeypatch):
     root = str(tmp_path / "mart")
-    cuts = refresh.load_steps(raw, None, 3)
+    cuts = refresh.load_steps([raw.vehicles, raw.stations], None, 3)
     state = refresh.apply_loads(spark, raw, root, cuts[0])
     # A stop before the ledger is written leaves the state as it was.
     publish = refresh.publish_table
