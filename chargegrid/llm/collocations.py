@@ -39,9 +39,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargegrid.llm.texts import LOWER, Hasher, mixed, remove_made, utf8
+from chargegrid.llm.texts import LOWER, Hasher, mixed, utf8
 from chargegrid.operators.materialize import materialize
 from chargegrid.session import shared_dir
+from chargegrid.sources.publish import remove_made
 
 LONGEST = 5
 #: Bytes of text whose windows are counted together.

@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 _SPACES = np.frombuffer(b"\t\n\v\f\r ", np.uint8)
 _WORD = np.ones(256, bool)
@@ -121,9 +120,3 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         if len(split):
             start, stop = np.sort(np.concatenate([start, split])), np.sort(np.concatenate([stop, split]))
     return start, stop, np.searchsorted(bounds, start, "right") - 1
-
-
-def remove_made(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has made itself in this run."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.llm.texts import remove_made
 from chargegrid.operators.materialize import materialize
 from chargegrid.session import shared_dir
+from chargegrid.sources.publish import remove_made
 
 PARTS, ENTRIES, SCALE = 16, 64, 256
 #: Whole numbers beyond this are set to it, so that no distance overflows.
