@@ -195,6 +195,11 @@ def duplicate_region_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.duplicate_region_matches(Build(spark, data_dir).assignments())
 
 
+def region_boundary_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions that overlap, that border each other, or whose outline crosses itself."""
+    return regions.region_boundary_topology(Build(spark, data_dir).boundaries())
+
+
 # Vehicles
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.operators.spatial import covering_pairs
+from chargegrid.operators.topology import shape_relations
 
 REGION_FIELDS = ["tla_code", "tla_name", "tla_name_ascii", "tla_name_key", "boundary_year"]
 
@@ -78,3 +79,15 @@ def duplicate_region_matches(assignments: DataFrame) -> DataFrame:
             "region_keys",
         )
     )
+
+
+def region_boundary_topology(boundaries: DataFrame) -> DataFrame:
+    """Faults of the boundaries that stations are assigned by: regions that
+    overlap (a station there counts twice), regions that border each other and
+    regions whose outline crosses itself.
+
+    ``boundaries`` come from ``parse_region_boundaries``; all valid boundaries of
+    one key, of several years for instance, belong to one region.
+    """
+    valid = boundaries.where("is_valid_tla_geography")
+    return shape_relations(valid, "tla_name_key", "polygons")
