@@ -81,11 +81,16 @@ def _share_area(a: list, b: list, levels: list) -> bool:
     everything that lies between them.
     """
     for low, high in zip(levels, levels[1:]):
-        y, crossings = Fraction(low + high) / 2, []
-        for side, edges in enumerate((a, b)):
-            for ring, x1, y1, x2, y2 in edges:
-                if (y1 > y) != (y2 > y):
-                    crossings.append((x1 + (y - y1) * (x2 - x1) / (y2 - y1), side, ring))
+        here = [[e for e in edges if min(e[2], e[4]) <= low < max(e[2], e[4])] for edges in (a, b)]
+        if not all(here):
+            continue
+        west, east = [[pick(x for e in edges for x in (e[1], e[3])) for edges in here] for pick in (min, max)]
+        if max(west) > min(east):
+            continue
+        y = Fraction(low + high) / 2
+        crossings = [
+            (x1 + (y - y1) * (x2 - x1) / (y2 - y1), side, ring) for side, edges in enumerate(here) for ring, x1, y1, x2, y2 in edges
+        ]
         crossings.sort()
         odd: tuple[set, set] = (set(), set())
         for (x, side, ring), (following, *_) in zip(crossings, crossings[1:]):
@@ -181,7 +186,10 @@ def shape_relations(shapes: DataFrame, key: str, polygons: str) -> DataFrame:
             "a.band = b.band and a.column = b.column and a.column = greatest(a.first, b.first)"
             " and a.key < b.key and a.west <= b.east and b.west <= a.east"
         ),
-    ).select(F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b"), relation("a.edges", "b.edges", "a.band").alias("common"))
+    ).select(F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b"), "a.band", F.col("a.edges").alias("one"), F.col("b.edges").alias("other"))
+    # The sweeps cost far more than moving their rows, so they are dealt out evenly.
+    spread = pairs.repartition(int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pairs = spread.withColumn("common", relation("one", "other", "band"))
     related = pairs.groupBy("key_a", "key_b").agg(F.max("common").alias("common")).where("common > 0")
     rings = banded.groupBy("key", "poly", "ring", "edge_count", "band").agg(packed("number"))
     crossing = rings.where(crosses_itself("edges", "edge_count")).select("key").distinct()
