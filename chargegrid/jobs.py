@@ -313,42 +313,23 @@ def _feed_root(spark: SparkSession, data_dir: str) -> str:
     return _mart_root(spark, f"current-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
 
 
-def _previous(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    from chargegrid.sources.publish import latest_version
-
-    path = latest_version(spark, root, name)
-    return spark.read.parquet(path) if path else None
-
-
 def upsert_vehicle_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the register feed into the current vehicle table (the latest
-    record of each vehicle id) and publish the new version; rows without a
-    readable id go to their own quarantine table.  Merging the same feed
-    again publishes the same rows."""
-    b = Build(spark, data_dir)
-    root = _feed_root(spark, data_dir)
-    merged = feeds.merge_vehicles(_previous(spark, root, "vehicle_register"), b.feeds.vehicles)
-    current = published(merged, root, "vehicle_register")
-    publish_table(feeds.vehicle_quarantine(feeds.vehicle_versions(b.feeds.vehicles)), root, "vehicle_quarantine")
-    return current.select(*feeds.CURRENT_VEHICLE_COLUMNS)
+    record of each vehicle id); rows without a readable id go to a quarantine
+    table.  Only loads later than those merged before are read into it, and only
+    the buckets that their ids fall into are written."""
+    root = f"{_feed_root(spark, data_dir)}/merged_register"
+    state = refresh.apply_step(spark, {"vehicles": read_feeds(spark, data_dir).vehicles}, root)
+    return refresh.kept_vehicles(spark, state)
 
 
 def upsert_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the station feed into the current station table (the latest
-    readable record of each station id) and publish the new version;
-    unreadable records go to their own quarantine table."""
-    b = Build(spark, data_dir)
-    root = _feed_root(spark, data_dir)
-    merged = feeds.merge_stations(_previous(spark, root, "station_feed"), b.feeds.stations)
-    current = published(merged, root, "station_feed")
-    publish_table(
-        feeds.station_quarantine(feeds.station_versions(b.feeds.stations)).select(
-            "station_id", "station_cols", "loaded_at"
-        ),
-        root,
-        "station_quarantine",
-    )
-    return current.select(*feeds.CURRENT_STATION_COLUMNS)
+    readable record of each station id) in the same way; unreadable records go
+    to a quarantine table."""
+    root = f"{_feed_root(spark, data_dir)}/merged_stations"
+    state = refresh.apply_step(spark, {"stations": read_feeds(spark, data_dir).stations}, root)
+    return feeds.station_versions(refresh.kept_stations(spark, state)).select(*feeds.CURRENT_STATION_COLUMNS)
 
 
 def quarantine_station_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def vehicle_versions(raw: DataFrame) -> DataFrame:
 def current_vehicles(versions: DataFrame) -> DataFrame:
     """Latest record per vehicle id: greatest ``loaded_at``, then greatest raw
     values compared column by column as text (NULL lowest).  Rows without a
-    readable id are left out (see ``vehicle_quarantine``).
+    readable id are left out.
 
     Only the raw row travels through the shuffle (it is also the tie-break
     key); the kept row is staged again after the reduction.
@@ -60,20 +60,6 @@ def current_vehicles(versions: DataFrame) -> DataFrame:
     return parse_vehicle_feed(raw).select(*CURRENT_VEHICLE_COLUMNS)
 
 
-def merge_vehicles(current: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
-    """Merge one batch of raw register rows into a current vehicle table that
-    also keeps the raw tie-break columns (``vehicle_table`` form)."""
-    batch = vehicle_versions(raw_batch)
-    rows = batch if current is None else current.unionByName(batch)
-    order = ["loaded_at", *[f"raw_{c}" for c in VEHICLE_RAW_TEXT]]
-    return latest_per_key(rows, "vehicle_id", order, [c for c in rows.columns if c != "vehicle_id"])
-
-
-def vehicle_quarantine(versions: DataFrame) -> DataFrame:
-    """Register rows without a readable vehicle id."""
-    return versions.where(F.col("vehicle_id").isNull())
-
-
 def station_versions(raw: DataFrame) -> DataFrame:
     """Staged station rows keeping ``loaded_at``, the JSON text and whether
     the text parsed as a JSON object."""
@@ -90,23 +76,6 @@ def current_stations(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_stations(current: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
-    """Merge one batch of raw station rows into a current station table that
-    also keeps the JSON text (``station_cols``) for tie-breaks."""
-    batch = station_versions(raw_batch).where(F.col("json_ok")).select(
-        *CURRENT_STATION_COLUMNS, "station_cols"
-    )
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_key(
-        rows, "station_id", ["loaded_at", "station_cols"], [c for c in rows.columns if c != "station_id"]
-    )
-
-
-def station_quarantine(versions: DataFrame) -> DataFrame:
-    """Station rows that cannot be merged: not a JSON object or no id."""
-    return versions.where(~F.col("json_ok") | F.col("station_id").isNull())
-
-
 def quarantine_station_records(raw: DataFrame) -> DataFrame:
     """One row per (feed row, reason) for every reason that applies:
     bad_json (only reason tested for such rows), no_station_id, no_point,

@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargegrid.operators.latest import latest_per_key
 from chargegrid.operators.materialize import materialize
@@ -155,12 +156,21 @@ def load_steps(tables: list[DataFrame], after: dt.datetime | None, steps: int) -
     return sorted({*found["t"], found["last"]}) if found["last"] else []
 
 
+def kept_vehicles(spark: SparkSession, state: State) -> DataFrame:
+    """The current record of every vehicle, staged."""
+    kept = read_buckets(spark, state.folders["vehicles"], T.StructType([T.StructField("vehicle_id", T.LongType()), *RAW["vehicles"].fields]))
+    return staging.parse_vehicle_feed(kept.drop("vehicle_id")).select(*feeds.CURRENT_VEHICLE_COLUMNS)
+
+
+def kept_stations(spark: SparkSession, state: State) -> DataFrame:
+    """The current record of every station, as it came."""
+    return read_buckets(spark, state.folders["stations"], "station_id long, station_cols string, loaded_at timestamp").drop("station_id")
+
+
 def current_comparison(spark: SparkSession, state: State, boundaries: DataFrame) -> DataFrame:
     """The comparison from the current records alone."""
     shapes = staging.parse_region_boundaries(boundaries)
-    stations = materialize(
-        staging.stage_charging_stations(read_buckets(spark, state.folders["stations"], "station_id long, station_cols string, loaded_at timestamp").drop("station_id"))
-    )
+    stations = materialize(staging.stage_charging_stations(kept_stations(spark, state)))
     assigned = materialize(regions.assign_station_regions(stations, shapes))
     output = materialize(supply.monthly_supply(connectors.explode_connector_groups(stations), stations, assigned))
     return rate.supply_demand_rate(shapes, materialize(demand.demand_from_registrations(state.counts, stations)), output)

@@ -6,22 +6,25 @@ import os
 from pyspark.sql import functions as F
 
 from chargegrid import jobs
-from chargegrid.plans import feeds
+from chargegrid.plans import feeds, refresh
 from tests.compare import multiset
 
 
-def test_vehicle_merge_is_split_and_rerun_invariant(spark, data_root):
-    raw = jobs.Build(spark, os.path.join(data_root, "odd")).feeds.vehicles
-    whole = feeds.merge_vehicles(None, raw)
+def merged(spark, table, raw, root):
+    """State after merging the loads before and after the middle one, then all again."""
     dates = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
-    mid = dates[len(dates) // 2]
-    first = feeds.merge_vehicles(None, raw.where(F.col("loaded_at") < mid))
-    second = feeds.merge_vehicles(first, raw.where(F.col("loaded_at") >= mid))
-    again = feeds.merge_vehicles(second, raw)
-    cols = feeds.CURRENT_VEHICLE_COLUMNS
-    a = multiset(whole.select(*cols).collect())
-    assert multiset(second.select(*cols).collect()) == a
-    assert multiset(again.select(*cols).collect()) == a
+    early = F.col("loaded_at") < dates[len(dates) // 2]
+    for part in (raw.where(early), raw.where(~early), raw):
+        state = refresh.apply_step(spark, {table: part}, root)
+    return state
+
+
+def test_vehicle_merge_is_split_and_rerun_invariant(spark, data_root, tmp_path):
+    raw = jobs.Build(spark, os.path.join(data_root, "odd")).feeds.vehicles
+    want = multiset(feeds.current_vehicles(feeds.vehicle_versions(raw)).collect())
+    assert multiset(refresh.kept_vehicles(spark, merged(spark, "vehicles", raw, str(tmp_path))).collect()) == want
+    for _ in range(2):
+        assert multiset(jobs.upsert_vehicle_register(spark, os.path.join(data_root, "odd")).collect()) == want
 
 
 def test_current_vehicles_match_python_choice(spark, data_root):
@@ -43,15 +46,13 @@ def test_current_vehicles_match_python_choice(spark, data_root):
         assert got[vid].loaded_at == r.loaded_at
 
 
-def test_station_merge_is_split_invariant(spark, data_root):
+def test_station_merge_is_split_and_rerun_invariant(spark, data_root, tmp_path):
     raw = jobs.Build(spark, os.path.join(data_root, "odd")).feeds.stations
-    whole = feeds.current_stations(feeds.station_versions(raw))
-    dates = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
-    mid = dates[len(dates) // 2]
-    first = feeds.merge_stations(None, raw.where(F.col("loaded_at") < mid))
-    second = feeds.merge_stations(first, raw.where(F.col("loaded_at") >= mid))
-    cols = feeds.CURRENT_STATION_COLUMNS
-    assert multiset(second.select(*cols).collect()) == multiset(whole.collect())
+    want = multiset(feeds.current_stations(feeds.station_versions(raw)).collect())
+    kept = refresh.kept_stations(spark, merged(spark, "stations", raw, str(tmp_path)))
+    assert multiset(feeds.station_versions(kept).select(*feeds.CURRENT_STATION_COLUMNS).collect()) == want
+    for _ in range(2):
+        assert multiset(jobs.upsert_station_feed(spark, os.path.join(data_root, "odd")).collect()) == want
 
 
 def test_quarantine_reasons(spark):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargegrid import jobs
+from chargegrid.operators.latest import latest_per_key
 from chargegrid.plans import feeds, refresh
 from chargegrid.sources.feeds import RawFeeds
 from tests.compare import multiset
@@ -20,9 +21,11 @@ def raw(spark, data_root):
 @pytest.fixture(scope="module")
 def expected(spark, raw, data_root):
     """The plain models over one raw row for each id."""
-    kept = feeds.merge_vehicles(None, raw.vehicles)
+    order = ["loaded_at", *[f"raw_{c}" for c in feeds.VEHICLE_RAW_TEXT]]
+    kept = latest_per_key(feeds.vehicle_versions(raw.vehicles), "vehicle_id", order, [])
     vehicles = kept.select(*[F.col(f"raw_{c}").alias(c) for c in feeds.VEHICLE_RAW_TEXT], "loaded_at")
-    stations = feeds.merge_stations(None, raw.stations).select("station_cols", "loaded_at")
+    readable = feeds.station_versions(raw.stations).where("json_ok")
+    stations = latest_per_key(readable, "station_id", ["loaded_at", "station_cols"], []).select("station_cols", "loaded_at")
     build = jobs.Build(spark, os.path.join(data_root, "odd"))
     build.feeds = RawFeeds(vehicles, stations, raw.boundaries)
     return multiset(build.rate().collect())
