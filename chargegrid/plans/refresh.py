@@ -6,10 +6,11 @@ and type.  A load rewrites the buckets that its ids fall into; the counts lose
 what those buckets held before and gain what they hold now, so neither the
 register nor its history is read again.
 
-Each step ends by writing its ledger: the load time it reached, the folders of
-both tables and the counts.  A run starts from the newest ledger that was written
-whole.  So a stop half-way costs one step, and a load that the ledger covers is
-not applied again; if one came anyway, the merge would change nothing.
+Each step ends by writing its ledger: the load time it reached in each feed, the
+folders of both tables and the counts.  A run starts from the newest ledger that was
+written whole.  So a stop half-way costs one step, and a load that the ledger covers
+is not applied again; if one came anyway, the merge would change nothing.  A feed
+that lags behind the other one is taken up where it stopped.
 """
 
 from __future__ import annotations
@@ -39,9 +40,9 @@ LEDGER = "through timestamp, table string, bucket int, folder string"
 
 
 class State(NamedTuple):
-    """What one ledger says: loads up to ``through`` are applied."""
+    """What one ledger says: the loads of a table up to its ``through`` are applied."""
 
-    through: dt.datetime | None
+    through: dict[str, dt.datetime]
     folders: dict[str, dict[int, str]]
     counts: DataFrame
 
@@ -79,12 +80,17 @@ def read_state(spark: SparkSession, root: str) -> State:
     ledger = latest_version(spark, root, "ledger")
     if ledger is None:
         nothing = _counts(spark.createDataFrame([], RAW["vehicles"]).withColumn("vehicle_id", F.lit(0)), 1)
-        return State(None, {t: {} for t in KEYS}, nothing)
-    # One row for each bucket.
+        return State({}, {t: {} for t in KEYS}, nothing)
+    # One row for each bucket, one for each table and one for the counts.
     rows = spark.read.schema(LEDGER).parquet(ledger).collect()
-    folders = {t: {r["bucket"]: r["folder"] for r in rows if r["table"] == t} for t in KEYS}
+    folders = {t: {r["bucket"]: r["folder"] for r in rows if r["table"] == t and r["folder"]} for t in KEYS}
     counts = next(r["folder"] for r in rows if r["table"] == "counts")
-    return State(rows[0]["through"], folders, spark.read.parquet(counts))
+    return State({r["table"]: r["through"] for r in rows if r["through"] and r["table"] in KEYS}, folders, spark.read.parquet(counts))
+
+
+def _waiting(raw: dict[str, DataFrame], state: State) -> dict[str, DataFrame]:
+    """The rows of each feed that are loaded after those applied."""
+    return {t: df.where(F.col("loaded_at") > F.lit(state.through[t])) if t in state.through else df for t, df in raw.items()}
 
 
 def apply_loads(spark: SparkSession, raw: RawFeeds, root: str, through: dt.datetime | None = None) -> State:
@@ -98,16 +104,13 @@ def apply_step(spark: SparkSession, raw: dict[str, DataFrame], root: str, throug
     ``stations`` or both.  Rows without a readable id are published as quarantine
     tables."""
     state = read_state(spark, root)
-    new, last = {}, []
-    for table, df in raw.items():
-        if state.through is not None:
-            df = df.where(F.col("loaded_at") > F.lit(state.through))
+    new, reached = {}, {}
+    for table, df in _waiting(raw, state).items():
         if through is not None:
             df = df.where(F.col("loaded_at") <= F.lit(through))
-        new[table] = df
-        last.append(df.agg(F.max("loaded_at")).first()[0])
-    reached = max((t for t in last if t is not None), default=None)
-    if reached is None:
+        if last := df.agg(F.max("loaded_at")).first()[0]:
+            new[table], reached[table] = df, last
+    if not new:
         return state
     folders, merges = dict(state.folders), {}
     for table, df in new.items():
@@ -122,8 +125,9 @@ def apply_step(spark: SparkSession, raw: dict[str, DataFrame], root: str, throug
     if moved := merges.get("vehicles"):
         changed = counts.unionByName(_counts(moved.before, -1)).unionByName(_counts(moved.after, 1))
         counts = changed.groupBy("tla_name", "month", "ev_type").agg(F.sum("n").alias("n")).where("n <> 0")
-    rows = [(reached, "counts", None, publish_table(counts, root, "counts"))]
-    rows += [(reached, t, k, f) for t, held in folders.items() for k, f in held.items()]
+    rows = [(None, "counts", None, publish_table(counts, root, "counts"))]
+    rows += [(t, table, None, None) for table, t in (state.through | reached).items()]
+    rows += [(None, t, k, f) for t, held in folders.items() for k, f in held.items()]
     publish_table(spark.createDataFrame(rows, LEDGER).coalesce(1), root, "ledger")
     return read_state(spark, root)
 
@@ -180,7 +184,8 @@ def refresh_charging_mart(spark: SparkSession, raw: RawFeeds, root: str, steps:
     """Apply the loads that have come since the last run, oldest first, and
     publish the comparison of the records that are then current."""
     state, superseded = read_state(spark, root), Superseded()
-    for through in load_steps([raw.vehicles, raw.stations], state.through, steps):
+    waiting = _waiting({"vehicles": raw.vehicles, "stations": raw.stations}, state)
+    for through in load_steps(list(waiting.values()), None, steps):
         before, state = state, apply_loads(spark, raw, root, through)
         superseded.after_step(spark, before, state)
     return published(current_comparison(spark, state, raw.boundaries), root, "supply_demand_rate")

@@ -46,7 +46,7 @@ def test_steps_stops_and_repeats(spark, raw, expected, tmp_path, monkeypatch):
     # Nothing is new now; applied by force, the same loads change nothing.
     done = refresh.read_state(spark, root)
     assert refresh.apply_loads(spark, raw, root)[:2] == done[:2]
-    monkeypatch.setattr(refresh, "read_state", lambda *_: done._replace(through=None))
+    monkeypatch.setattr(refresh, "read_state", lambda *_: done._replace(through={}))
     refresh.apply_loads(spark, raw, root)
     monkeypatch.undo()
     assert multiset(refresh.read_state(spark, root).counts.collect()) == multiset(done.counts.collect())
@@ -62,6 +62,18 @@ def test_untouched_buckets_keep_their_files(spark, raw, tmp_path):
     assert len(changed) == 1 and second.folders["stations"] == first.folders["stations"]
 
 
+def test_a_feed_that_lags_behind_the_other_is_not_skipped(spark, raw, tmp_path):
+    """Newer station loads are applied before older loads of the register."""
+    root, late = str(tmp_path / "mart"), str(tmp_path / "late")
+    middle = refresh.load_steps([raw.vehicles], None, 2)[0]
+    refresh.apply_loads(spark, RawFeeds(raw.vehicles.where(F.col("loaded_at") <= middle), raw.stations, raw.boundaries), late)
+    lagging = refresh.apply_loads(spark, raw, late)
+    whole = refresh.apply_loads(spark, raw, root)
+    assert lagging.through == whole.through
+    assert multiset(lagging.counts.collect()) == multiset(whole.counts.collect())
+    assert refresh.kept_vehicles(spark, lagging).count() == refresh.kept_vehicles(spark, whole).count()
+
+
 def test_no_loads(spark, raw, tmp_path):
     empty = RawFeeds(raw.vehicles.limit(0), raw.stations.limit(0), raw.boundaries)
     assert refresh.refresh_charging_mart(spark, empty, str(tmp_path / "mart")).count() == 0
