@@ -64,8 +64,8 @@ def beside_next(docs: DataFrame, id_col: str, buckets: int) -> tuple[DataFrame,
     ``lead`` finds the next document (after the last one: the first).
 
     The first document of each range is also put, as a guest, at the end of
-    the range before.  So texts are shuffled once, and no range depends on
-    another.  The columns ``range`` and ``guest`` are added; drop guests at
+    the range before.  So texts are shuffled once, each range to a task of its
+    own, and no range depends on another.  The columns ``range`` and ``guest`` are added; drop guests at
     the end.  A null id comes first; equal ids are ordered by text.
     """
     key = F.coalesce(F.col(id_col), F.lit(-(1 << 63)))
@@ -85,7 +85,7 @@ def beside_next(docs: DataFrame, id_col: str, buckets: int) -> tuple[DataFrame,
     own, guest = F.struct(F.col("range"), F.lit(0).alias("guest")), F.struct(F.pmod(F.col("range") - 1, F.lit(len(cuts) + 1)).alias("range"), F.lit(1).alias("guest"))
     docs = docs.withColumn("place", F.explode(F.when(opens, F.array(own, guest)).otherwise(F.array(own))))
     docs = docs.withColumns({"range": F.col("place.range"), "guest": F.col("place.guest")}).drop("place")
-    return docs, Window.partitionBy("range").orderBy("guest", F.asc_nulls_first(id_col), "text hash")
+    return docs.repartitionById(len(cuts) + 1, F.col("range")), Window.partitionBy("range").orderBy("guest", F.asc_nulls_first(id_col), "text hash")
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
