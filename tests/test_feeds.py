@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargegrid import jobs
 from chargegrid.plans import feeds, refresh
+from chargegrid.sources.schemas import MOTOR_VEHICLE_RAW
 from tests.compare import multiset
 
 
@@ -78,3 +79,15 @@ def test_quarantine_reasons(spark):
         (rows[2][0][:8], "no_first_date"),
         (rows[2][0][:8], "no_connector_list"),
     ])
+
+
+def _steps_before_shuffle(df):
+    """The part of the plan that runs where the files are read."""
+    return df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+
+
+def test_current_vehicles_are_sorted_after_the_shuffle(spark):
+    """A compressed file holds far more rows than a task can sort in memory."""
+    raw = spark.createDataFrame([], MOTOR_VEHICLE_RAW)
+    read = _steps_before_shuffle(feeds.current_vehicles(feeds.vehicle_versions(raw)))
+    assert "Scan" in read and "Sort" not in read and "Aggregate" not in read
