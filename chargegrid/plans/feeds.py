@@ -101,8 +101,12 @@ def quarantine_station_records(raw: DataFrame) -> DataFrame:
 
 def vehicle_duplicate_report(raw: DataFrame) -> DataFrame:
     """Vehicle ids found in two or more register rows, with the number of
-    distinct versions (all raw columns but ``loaded_at``; NULLs equal)."""
+    distinct versions (all raw columns but ``loaded_at``; NULLs equal).
+
+    Rows are dealt out by id first: nearly all of them differ, and counting them
+    where they are read would keep a whole part of the register in memory."""
     v = vehicle_versions(raw).where(F.col("vehicle_id").isNotNull())
+    v = v.select("vehicle_id", "loaded_at", *[f"raw_{c}" for c in VEHICLE_RAW_TEXT]).repartition("vehicle_id")
     version = F.struct(*[F.col(f"raw_{c}") for c in VEHICLE_RAW_TEXT])
     return (
         v.groupBy("vehicle_id")
