@@ -1,9 +1,9 @@
 """What the feeds' earlier loads said: versions of vehicle records, revisions
 of EV counts and the time that connectors spent in each status.
 
-Every model first keeps one record per id and load time, an aggregate that
-combines before the shuffle.  The windows then see one row per load in which an
-id came, however often its rows repeat.
+Every model first keeps one record per id and load time.  The windows then see
+one row per load in which an id came, however often its rows repeat.  Vehicle
+records are dealt out by id once, for that step and for the windows.
 """
 
 from __future__ import annotations
@@ -33,9 +33,13 @@ def _last_of(raw: DataFrame, span: Column) -> DataFrame:
     """The preferred register row of each vehicle in each ``span`` of load
     times, staged, with the span: the latest, then the greatest raw values."""
     versions = parse_vehicle_feed(raw, keep_raw=True).where(F.col("vehicle_id").isNotNull())
+    raw_text = [f"raw_{c}" for c in VEHICLE_RAW_TEXT]
+    rows = versions.select("vehicle_id", "loaded_at", *raw_text).repartition("vehicle_id")
     order = F.struct("loaded_at", *[F.col(f"raw_{c}").alias(c) for c in VEHICLE_RAW_TEXT])
-    kept = versions.groupBy("vehicle_id", span.alias("span")).agg(F.max(order).alias("r"))
-    return parse_vehicle_feed(kept.select("r.*", "span"), keep_raw=True).withColumnRenamed("raw_span", "span")
+    kept = rows.groupBy("vehicle_id", span.alias("span")).agg(F.max(order).alias("r"))
+    staged = parse_vehicle_feed(kept.select("r.*", "span", "vehicle_id"), keep_raw=True)
+    # The id that the rows were dealt out by, so that the windows need no other shuffle.
+    return staged.drop("vehicle_id").withColumnsRenamed({"raw_span": "span", "raw_vehicle_id": "vehicle_id"})
 
 
 def vehicle_register_history(raw: DataFrame) -> DataFrame:
