@@ -93,3 +93,8 @@ def test_hours_in_each_status(spark):
     got = {r.operator_key: tuple(r)[1:] for r in found}
     assert got == {"VOLT": (16.0, 4.0, 5.0, 0.8), "UNKNOWN": (0.0, 0.0, 1.0, None)}
     assert history.connector_availability_by_operator(spark.createDataFrame([], CHARGING_STATION)).count() == 0
+
+
+def test_history_shuffles_the_records_once(spark):
+    found = history.vehicle_register_history(spark.createDataFrame([], MOTOR_VEHICLE_RAW))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
