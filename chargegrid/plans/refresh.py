@@ -62,7 +62,7 @@ def _keyed(raw: DataFrame, table: str) -> DataFrame:
 
 def _latest(table: str):
     order = ["loaded_at", *[f.name for f in RAW[table].fields if f.name != "loaded_at"]]
-    return lambda rows: latest_per_key(rows, KEYS[table], order, []).select(*rows.columns)
+    return lambda rows: latest_per_key(rows, KEYS[table], order, [], within="bucket").select(*rows.columns)
 
 
 def _counts(vehicles: DataFrame, sign: int) -> DataFrame:

@@ -40,7 +40,9 @@ def merge_buckets(
     rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame], root: str, folders: dict[int, str], buckets: int
 ) -> Merge:
     """Merge ``rows`` into a table: ``merge`` reduces old and new rows of the
-    touched buckets together.  ``folders`` maps bucket numbers to folders."""
+    touched buckets together.  It gets them with their ``bucket``, those of one
+    bucket in one partition, and keeps that column, so rows are shuffled once.
+    ``folders`` maps bucket numbers to folders."""
     spark, bucket = rows.sparkSession, bucket_of(key, buckets)
     # At most one row for each bucket reaches the driver.
     touched = {r[0] for r in rows.select(bucket).distinct().collect()}
@@ -48,7 +50,7 @@ def merge_buckets(
     if not touched:
         return Merge(before, before, folders)
     target = f"{root}/{uuid.uuid4().hex}"
-    merged = merge(before.unionByName(rows)).withColumn("bucket", bucket)
-    merged.repartition(len(touched), "bucket").write.partitionBy("bucket").parquet(target)
+    dealt = before.unionByName(rows).withColumn("bucket", bucket).repartition("bucket")
+    merge(dealt).write.partitionBy("bucket").parquet(target)
     new = {k: f"{target}/bucket={k}" for k in touched}
     return Merge(before, read_buckets(spark, new, rows.schema), folders | new)

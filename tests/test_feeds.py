@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargegrid import jobs
 from chargegrid.plans import feeds, refresh
+from chargegrid.sources.buckets import bucket_of
 from chargegrid.sources.schemas import MOTOR_VEHICLE_RAW
 from tests.compare import multiset
 
@@ -91,3 +92,16 @@ def test_current_vehicles_are_sorted_after_the_shuffle(spark):
     raw = spark.createDataFrame([], MOTOR_VEHICLE_RAW)
     read = _steps_before_shuffle(feeds.current_vehicles(feeds.vehicle_versions(raw)))
     assert "Scan" in read and "Sort" not in read and "Aggregate" not in read
+
+
+def test_duplicate_report_counts_after_one_shuffle(spark):
+    found = feeds.vehicle_duplicate_report(spark.createDataFrame([], MOTOR_VEHICLE_RAW))
+    assert "Aggregate" not in _steps_before_shuffle(found)
+
+
+def test_bucket_merge_keeps_the_rows_where_they_are(spark):
+    """Rows dealt out by bucket are reduced without a second shuffle."""
+    rows = refresh._keyed(spark.createDataFrame([], MOTOR_VEHICLE_RAW), "vehicles")
+    dealt = rows.withColumn("bucket", bucket_of("vehicle_id", 4)).repartition("bucket")
+    plan = refresh._latest("vehicles")(dealt)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
