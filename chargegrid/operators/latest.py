@@ -7,6 +7,7 @@ rules for free.
 
 Such a ``max`` sorts its rows.  They are dealt out by key before it, so that a
 task sorts one shuffle partition and not all that it reads of a compressed file.
+The number of partitions follows from the number of rows, which is counted first.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargegrid.operators.partitions import dealt_by
+
 
 def latest_per_key(
     df: DataFrame, key: str, order: list[str], payload: list[str] | None = None, within: str | None = None
@@ -30,7 +33,7 @@ def latest_per_key(
     fields = [F.col(c).alias(c) for c in order] + [F.col(c).alias(c) for c in extra]
     rows, keys = df.where(F.col(key).isNotNull()), [key]
     if within is None:
-        rows = rows.select(key, *[c for c in [*order, *extra] if c != key]).repartition(key)
+        rows = dealt_by(rows.select(key, *[c for c in [*order, *extra] if c != key]), key, df.count())
     else:
         keys = [within, key]
     best = rows.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("b"))

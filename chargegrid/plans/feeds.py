@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.functions.timeutil import utc_date, utc_month
 from chargegrid.operators.latest import latest_per_key
+from chargegrid.operators.partitions import dealt_by
 from chargegrid.plans.connectors import explode_connector_groups
 from chargegrid.plans.staging import VEHICLE_COLUMNS, parse_station_feed, parse_vehicle_feed
 from chargegrid.plans.vehicles import EV_POWERS
@@ -69,7 +70,8 @@ def station_versions(raw: DataFrame) -> DataFrame:
 def current_stations(versions: DataFrame) -> DataFrame:
     """Latest readable record per station id: greatest ``loaded_at``, then
     greatest JSON text."""
-    ok = versions.where(F.col("json_ok"))
+    # Without an id, so that counting the rows need not read the JSON text.
+    ok = versions.withColumn("station_id", F.when(F.col("json_ok"), F.col("station_id")))
     payload = [c for c in CURRENT_STATION_COLUMNS if c != "station_id"] + ["station_cols"]
     return latest_per_key(ok, "station_id", ["loaded_at", "station_cols"], payload).select(
         *CURRENT_STATION_COLUMNS
@@ -106,7 +108,7 @@ def vehicle_duplicate_report(raw: DataFrame) -> DataFrame:
     Rows are dealt out by id first: nearly all of them differ, and counting them
     where they are read would keep a whole part of the register in memory."""
     v = vehicle_versions(raw).where(F.col("vehicle_id").isNotNull())
-    v = v.select("vehicle_id", "loaded_at", *[f"raw_{c}" for c in VEHICLE_RAW_TEXT]).repartition("vehicle_id")
+    v = dealt_by(v.select("vehicle_id", "loaded_at", *[f"raw_{c}" for c in VEHICLE_RAW_TEXT]), "vehicle_id", raw.count())
     version = F.struct(*[F.col(f"raw_{c}") for c in VEHICLE_RAW_TEXT])
     return (
         v.groupBy("vehicle_id")
