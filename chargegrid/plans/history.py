@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargegrid.functions.timeutil import utc_month
+from chargegrid.operators.partitions import dealt_by
 from chargegrid.operators.timeseries import running_sum
 from chargegrid.plans.analytics import operator_key
 from chargegrid.plans.connectors import explode_connector_groups
@@ -34,7 +35,7 @@ def _last_of(raw: DataFrame, span: Column) -> DataFrame:
     times, staged, with the span: the latest, then the greatest raw values."""
     versions = parse_vehicle_feed(raw, keep_raw=True).where(F.col("vehicle_id").isNotNull())
     raw_text = [f"raw_{c}" for c in VEHICLE_RAW_TEXT]
-    rows = versions.select("vehicle_id", "loaded_at", *raw_text).repartition("vehicle_id")
+    rows = dealt_by(versions.select("vehicle_id", "loaded_at", *raw_text), "vehicle_id", raw.count())
     order = F.struct("loaded_at", *[F.col(f"raw_{c}").alias(c) for c in VEHICLE_RAW_TEXT])
     kept = rows.groupBy("vehicle_id", span.alias("span")).agg(F.max(order).alias("r"))
     staged = parse_vehicle_feed(kept.select("r.*", "span", "vehicle_id"), keep_raw=True)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from chargegrid.operators import partitions
-from chargegrid.plans import feeds
+from chargegrid.plans import feeds, history
 from chargegrid.sources.schemas import MOTOR_VEHICLE_RAW
 
 
@@ -21,3 +21,8 @@ def register(spark, monkeypatch):
 def test_current_vehicles(register):
     current = feeds.current_vehicles(feeds.vehicle_versions(register))
     assert current.rdd.getNumPartitions() == 20 and current.count() == 100
+
+
+def test_history_and_duplicates(register):
+    assert history.vehicle_register_history(register).rdd.getNumPartitions() == 20
+    assert feeds.vehicle_duplicate_report(register.union(register)).rdd.getNumPartitions() == 40
