@@ -6,6 +6,7 @@ import pytest
 
 from chargegrid.operators import partitions
 from chargegrid.plans import feeds, history
+from chargegrid.sources import publish
 from chargegrid.sources.schemas import MOTOR_VEHICLE_RAW
 
 
@@ -26,3 +27,11 @@ def test_current_vehicles(register):
 def test_history_and_duplicates(register):
     assert history.vehicle_register_history(register).rdd.getNumPartitions() == 20
     assert feeds.vehicle_duplicate_report(register.union(register)).rdd.getNumPartitions() == 40
+
+
+def test_sorted_ranges(register, tmp_path, monkeypatch):
+    ranges, write = [], publish.materialize
+    monkeypatch.setattr(publish, "materialize", lambda df: ranges.append(write(df)) or ranges[-1])
+    files = publish.publish_sorted(register, str(tmp_path), "register", ["objectid"], 30, at_most=100)
+    assert sorted(r.row_count for r in files.collect()) == [10, 30, 30, 30]
+    assert ranges[0].select("range").distinct().count() == 20
