@@ -35,3 +35,15 @@ def test_sorted_ranges(register, tmp_path, monkeypatch):
     files = publish.publish_sorted(register, str(tmp_path), "register", ["objectid"], 30, at_most=100)
     assert sorted(r.row_count for r in files.collect()) == [10, 30, 30, 30]
     assert ranges[0].select("range").distinct().count() == 20
+
+
+def test_no_more_partitions_than_are_written_directly(spark, register, monkeypatch):
+    """Beyond that number, tasks would sort all that they read in memory."""
+    monkeypatch.setattr(partitions, "DIRECT", 10)
+    current = feeds.current_vehicles(feeds.vehicle_versions(register))
+    assert current.rdd.getNumPartitions() == 10 and current.count() == 100
+    assert partitions.partitions_for(spark, 5) == partitions.partitions_for(spark, 40) == []
+    monkeypatch.setattr(partitions, "DIRECT", 6)  # fewer than the session's own number
+    assert partitions.partitions_for(spark, 10) == [6]
+    monkeypatch.setattr(partitions, "MOST_ROWS", 10)
+    assert partitions.partitions_for(spark, 100) == [10]
