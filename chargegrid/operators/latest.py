@@ -19,14 +19,14 @@ from chargegrid.operators.partitions import dealt_by
 
 
 def latest_per_key(
-    df: DataFrame, key: str, order: list[str], payload: list[str] | None = None, within: str | None = None
+    df: DataFrame, key: str, order: list[str], payload: list[str] | None = None, within: list[str] | None = None
 ) -> DataFrame:
     """One row per non-NULL ``key``: the row greatest by ``order`` (compared
     left to right, NULL lowest).  Returns ``key``, the ``order`` columns and
     the ``payload`` columns (default: all other columns).
 
-    Rows that are already dealt out by a column are reduced where they are if
-    ``within`` names it; it is then returned too."""
+    Rows that are already dealt out by some columns are reduced where they are if
+    ``within`` names them; they are then returned too."""
     if payload is None:
         payload = [c for c in df.columns if c != key]
     extra = [c for c in payload if c not in order]
@@ -35,6 +35,6 @@ def latest_per_key(
     if within is None:
         rows = dealt_by(rows.select(key, *[c for c in [*order, *extra] if c != key]), key, df.count())
     else:
-        keys = [within, key]
+        keys = [*within, key]
     best = rows.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("b"))
     return best.select(*keys, *[F.col(f"b.{c}").alias(c) for c in [*order, *extra]])

@@ -62,7 +62,12 @@ def _keyed(raw: DataFrame, table: str) -> DataFrame:
 
 def _latest(table: str):
     order = ["loaded_at", *[f.name for f in RAW[table].fields if f.name != "loaded_at"]]
-    return lambda rows: latest_per_key(rows, KEYS[table], order, [], within="bucket").select(*rows.columns)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        dealt_by = [c for c in ("bucket", "part") if c in rows.columns]
+        return latest_per_key(rows, KEYS[table], order, [], within=dealt_by).drop("part")
+
+    return merge
 
 
 def _counts(vehicles: DataFrame, sign: int) -> DataFrame:
