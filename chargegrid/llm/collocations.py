@@ -46,7 +46,7 @@ from chargegrid.sources.publish import remove_made
 
 LONGEST = 5
 #: Bytes of text whose windows are counted together.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 #: Distinct windows that a task counts together.
 MERGED = 1 << 19
 #: Bits of a hash that choose a place in the sieves.

@@ -92,7 +92,10 @@ class Hasher:
         if len(data) >= len(self._up):
             self._up, self._down = powers(len(data) + (len(data) >> 2) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self._up[: len(data)], out=self._sums[1:])
+        terms = self._sums[1:]
+        np.add(data, np.uint64(1), out=terms)
+        terms *= self._up[: len(data)]
+        np.cumsum(terms, out=terms)
 
     def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """Hash of each ``data[start:stop]``; equal bytes have equal hashes."""
