@@ -16,6 +16,7 @@ that lags behind the other one is taken up where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 from typing import NamedTuple
 
@@ -36,6 +37,8 @@ from chargegrid.sources.schemas import CHARGING_STATION, MOTOR_VEHICLE_RAW
 BUCKETS = {"vehicles": 64, "stations": 8}
 KEYS = {"vehicles": "vehicle_id", "stations": "station_id"}
 RAW = {"vehicles": MOTOR_VEHICLE_RAW, "stations": CHARGING_STATION}
+#: Raw rows with their id.
+KEYED = {t: T.StructType([T.StructField(KEYS[t], T.LongType()), *RAW[t].fields]) for t in KEYS}
 LEDGER = "through timestamp, table string, bucket int, folder string"
 
 
@@ -119,13 +122,17 @@ def apply_step(spark: SparkSession, raw: dict[str, DataFrame], root: str, throug
         return state
     folders, merges = dict(state.folders), {}
     for table, df in new.items():
-        keyed = materialize(_keyed(df, table))
+        loads = f"{root}/loads-{uuid.uuid4().hex}"
+        # As Parquet: a checkpoint of these rows is many times larger.
+        _keyed(df, table).write.parquet(loads)
+        keyed = spark.read.schema(KEYED[table]).parquet(loads)
         known = F.col(KEYS[table]).isNotNull()
         merges[table] = merge_buckets(
             keyed.where(known), KEYS[table], _latest(table), f"{root}/{table}", state.folders[table], BUCKETS[table]
         )
         folders[table] = merges[table].folders
         publish_table(keyed.where(~known).drop(KEYS[table]), root, f"quarantine_{table}")
+        remove_made(spark, loads)
     counts = state.counts
     if moved := merges.get("vehicles"):
         changed = counts.unionByName(_counts(moved.before, -1)).unionByName(_counts(moved.after, 1))
@@ -167,7 +174,7 @@ def load_steps(tables: list[DataFrame], after: dt.datetime | None, steps: int) -
 
 def kept_vehicles(spark: SparkSession, state: State) -> DataFrame:
     """The current record of every vehicle, staged."""
-    kept = read_buckets(spark, state.folders["vehicles"], T.StructType([T.StructField("vehicle_id", T.LongType()), *RAW["vehicles"].fields]))
+    kept = read_buckets(spark, state.folders["vehicles"], KEYED["vehicles"])
     return staging.parse_vehicle_feed(kept.drop("vehicle_id")).select(*feeds.CURRENT_VEHICLE_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """The comparison kept up to date by loads equals one computation over the
 reduced feeds, whatever the steps, stops and repeats."""
 
+import glob
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from chargegrid import jobs
 from chargegrid.operators.latest import latest_per_key
 from chargegrid.plans import feeds, refresh
+from chargegrid.session import shared_dir
 from chargegrid.sources.feeds import RawFeeds
 from tests.compare import multiset
 
@@ -77,3 +79,12 @@ def test_a_feed_that_lags_behind_the_other_is_not_skipped(spark, raw, tmp_path):
 def test_no_loads(spark, raw, tmp_path):
     empty = RawFeeds(raw.vehicles.limit(0), raw.stations.limit(0), raw.boundaries)
     assert refresh.refresh_charging_mart(spark, empty, str(tmp_path / "mart")).count() == 0
+
+
+def test_loads_are_not_kept_as_checkpoints(spark, raw, tmp_path):
+    """A checkpoint of the register takes many times the room of the register."""
+    root, kept = tmp_path / "mart", os.path.join(shared_dir(spark), "*", "rdd-*")
+    before = set(glob.glob(kept))
+    refresh.apply_step(spark, {"vehicles": raw.vehicles, "stations": raw.stations}, str(root))
+    assert set(glob.glob(kept)) <= before
+    assert not list(root.glob("loads-*"))
